@@ -46,3 +46,44 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
         .withColumn("bad_field", first_bad_field())
         .where(F.col("bad_field").isNotNull())
     )
+
+
+def _typed_number_sql(column: str, sql_type: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({column}, '[\\t\\n\\v\\f\\r ]*[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)[\\t\\n\\v\\f\\r ]*') "
+        f"THEN TRY_CAST(trunc(TRY_CAST(regexp_replace({column}, '^[\\t\\n\\v\\f\\r ]+|[\\t\\n\\v\\f\\r ]+$', '', 'g') "
+        f"AS DECIMAL(38, 9))) AS {sql_type}) END"
+    )
+
+
+# Reference SQL (DuckDB) of the typed salary dataset, over the raw table ``salary_history``.
+TYPED_HISTORY_SQL = f"""
+SELECT {_typed_number_sql('work_year', 'INTEGER')} AS work_year,
+       experience_level, employment_type, job_title,
+       {_typed_number_sql('salary', 'BIGINT')} AS salary,
+       salary_currency,
+       {_typed_number_sql('salary_in_usd', 'BIGINT')} AS salary_in_usd,
+       employee_residence,
+       {_typed_number_sql('remote_ratio', 'INTEGER')} AS remote_ratio,
+       company_location, company_size
+FROM salary_history
+"""
+
+def _fails_sql(column: str, sql_type: str) -> str:
+    return f"({column} IS NOT NULL AND ({_typed_number_sql(column, sql_type)}) IS NULL)"
+
+
+# Reference SQL (DuckDB) of the quarantined raw rows and their first failing field.
+HISTORY_QUARANTINE_SQL = f"""
+SELECT *,
+       CASE WHEN {_fails_sql('work_year', 'INTEGER')} THEN 'work_year'
+            WHEN {_fails_sql('salary', 'BIGINT')} THEN 'salary'
+            WHEN {_fails_sql('salary_in_usd', 'BIGINT')} THEN 'salary_in_usd'
+            WHEN {_fails_sql('remote_ratio', 'INTEGER')} THEN 'remote_ratio' END AS bad_field
+FROM salary_history
+WHERE {_fails_sql('work_year', 'INTEGER')} OR {_fails_sql('salary', 'BIGINT')}
+   OR {_fails_sql('salary_in_usd', 'BIGINT')} OR {_fails_sql('remote_ratio', 'INTEGER')}
+"""
+
+# Reference SQL (DuckDB) of the bronze table.
+BRONZE_TYPED_LOAD_SQL = TYPED_HISTORY_SQL

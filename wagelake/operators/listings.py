@@ -266,3 +266,99 @@ def unknown_listing_titles(listings: DataFrame, history: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("rows"), F.count_distinct("url").alias("distinct_urls")
     )
     return per_title.join(known, "job_title", "left_anti")
+
+
+# Reference SQL (DuckDB) of the listing jobs above, over the table ``job_listings``
+# (and ``salary_history`` for unknown titles).
+_REQUIRED_SQL = ("url IS NOT NULL AND company_name IS NOT NULL AND location IS NOT NULL "
+                 "AND job_title IS NOT NULL AND job_description IS NOT NULL")
+_FIRST_NUMBER_SQL = "TRY_CAST(nullif(regexp_extract(regexp_replace({c}, '[^0-9-]', '', 'g'), '[0-9]+', 0), '') AS BIGINT)"
+
+LISTING_REQUIRED_FIELDS_SQL = f"SELECT * FROM job_listings WHERE {_REQUIRED_SQL}"
+
+LISTING_REJECTS_SQL = f"""
+SELECT *, list_filter([CASE WHEN url IS NULL THEN 'url' END, CASE WHEN company_name IS NULL THEN 'company_name' END,
+                       CASE WHEN location IS NULL THEN 'location' END, CASE WHEN job_title IS NULL THEN 'job_title' END,
+                       CASE WHEN job_description IS NULL THEN 'job_description' END], lambda x: x IS NOT NULL)
+       AS missing_fields
+FROM job_listings WHERE NOT ({_REQUIRED_SQL})"""
+
+FIRST_LISTING_PER_URL_SQL = """
+SELECT run_id, url, card_pos, fetched_at, job_title, salary_estimate, job_description, rating, company_name, location
+FROM job_listings WHERE url IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY run_id, url ORDER BY card_pos) = 1"""
+
+RUN_QUOTA_LISTINGS_SQL = f"""
+WITH firsts AS (SELECT run_id, url, min(card_pos) AS card_pos FROM job_listings WHERE {_REQUIRED_SQL} GROUP BY 1, 2)
+SELECT run_id, url, card_pos, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY card_pos, url) AS rank FROM firsts)
+WHERE rank <= 10"""
+
+LISTING_BATCH_CONFORM_SQL = f"""
+WITH runs AS (SELECT run_id, max(fetched_at) AS last_fetch FROM job_listings GROUP BY 1),
+firsts AS (SELECT * FROM job_listings WHERE {_REQUIRED_SQL}
+           QUALIFY row_number() OVER (PARTITION BY run_id, url ORDER BY card_pos) = 1),
+kept AS (SELECT * FROM firsts QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY card_pos, url) <= 10)
+SELECT CAST(year(timezone('UTC', r.last_fetch)) AS INTEGER) AS work_year,
+       CAST(NULL AS VARCHAR) AS experience_level, CAST(NULL AS VARCHAR) AS employment_type, k.job_title,
+       {_FIRST_NUMBER_SQL.format(c='k.salary_estimate')} AS salary, 'EUR' AS salary_currency,
+       CAST(NULL AS BIGINT) AS salary_in_usd, CAST(NULL AS VARCHAR) AS employee_residence,
+       CAST(NULL AS INTEGER) AS remote_ratio, k.location AS company_location, CAST(NULL AS VARCHAR) AS company_size
+FROM kept k JOIN runs r USING (run_id)
+WHERE {_FIRST_NUMBER_SQL.format(c='k.salary_estimate')} IS NOT NULL"""
+
+CLEAN_SALARY_TEXT_SQL = f"""
+SELECT salary_estimate, {_FIRST_NUMBER_SQL.format(c='salary_estimate')} AS salary, count(*) AS rows
+FROM job_listings GROUP BY salary_estimate"""
+
+UNSEEN_LISTINGS_SQL = """
+WITH runs AS (SELECT run_id, max(fetched_at) AS last_fetch FROM job_listings GROUP BY 1)
+SELECT run_id, url, card_pos AS first_card_pos FROM job_listings JOIN runs USING (run_id)
+WHERE url IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY last_fetch, run_id, card_pos) = 1"""
+
+LISTING_CURRENT_STATE_SQL = """
+WITH agg AS (SELECT url, min(fetched_at) AS first_seen, count(*) AS sightings FROM job_listings
+             WHERE url IS NOT NULL GROUP BY 1),
+latest AS (SELECT * FROM job_listings WHERE url IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, run_id DESC, card_pos DESC) = 1)
+SELECT url, run_id, fetched_at, card_pos, job_title, salary_estimate, job_description, rating, company_name,
+       location, first_seen, sightings
+FROM latest JOIN agg USING (url)"""
+
+LISTING_SALARY_CHANGES_SQL = """
+WITH o AS (
+  SELECT url, run_id, card_pos, fetched_at, salary_estimate,
+         lag(salary_estimate) OVER w AS old_salary_estimate, row_number() OVER w AS rn
+  FROM job_listings WHERE url IS NOT NULL
+  WINDOW w AS (PARTITION BY url ORDER BY fetched_at, run_id, card_pos))
+SELECT url, run_id, card_pos, fetched_at, old_salary_estimate, salary_estimate AS new_salary_estimate
+FROM o WHERE rn > 1 AND old_salary_estimate IS DISTINCT FROM salary_estimate"""
+
+LISTING_LIFETIMES_SQL = """
+SELECT url, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, count(DISTINCT run_id) AS runs,
+       count(*) AS sightings
+FROM job_listings WHERE url IS NOT NULL GROUP BY url"""
+
+DAILY_LISTING_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS rows, count(DISTINCT url) AS distinct_urls,
+       count(DISTINCT run_id) AS runs
+FROM job_listings GROUP BY 1 ORDER BY 1"""
+
+_RATING_SQL = ("CASE WHEN regexp_full_match(rating, '[\\t\\n\\v\\f\\r ]*[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)"
+               "[\\t\\n\\v\\f\\r ]*') THEN nullif(TRY_CAST(trim(rating, ' \t\n\r') AS DOUBLE), -1) END")
+
+COMPANY_RATING_SUMMARY_SQL = f"""
+SELECT company_name, count(DISTINCT url) AS listings, count({_RATING_SQL}) AS rated_rows,
+       avg({_RATING_SQL}) AS avg_rating
+FROM job_listings WHERE company_name IS NOT NULL GROUP BY 1"""
+
+LISTING_SALARY_BY_LOCATION_SQL = f"""
+SELECT location, count(*) AS rows, count({_FIRST_NUMBER_SQL.format(c='salary_estimate')}) AS priced_rows,
+       count(DISTINCT url) AS distinct_urls, avg({_FIRST_NUMBER_SQL.format(c='salary_estimate')}) AS avg_parsed_salary
+FROM job_listings GROUP BY 1"""
+
+UNKNOWN_LISTING_TITLES_SQL = """
+SELECT job_title, count(*) AS rows, count(DISTINCT url) AS distinct_urls FROM job_listings
+WHERE job_title IS NOT NULL AND job_title NOT IN (SELECT job_title FROM salary_history WHERE job_title IS NOT NULL)
+GROUP BY 1"""

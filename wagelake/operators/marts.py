@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wagelake.operators.bronze import TYPED_HISTORY_SQL
+
 _SUM = T.DecimalType(38, 0)
 
 
@@ -168,3 +170,35 @@ def sort_mart(df: DataFrame, name: str) -> DataFrame:
     if kind == "key":
         return order_by_key_asc(df, key)
     return order_by_measure_desc(df, measure, key)
+
+
+# Reference SQL (DuckDB) of the five marts over the raw table ``salary_history``.  It
+# materializes the many-to-many joins, so it checks the eager aggregation above
+# independently.
+_SILVER = f"""WITH typed AS ({TYPED_HISTORY_SQL}),
+jobs AS (SELECT DISTINCT job_title, employment_type, remote_ratio, company_location, company_size FROM typed),
+employees AS (SELECT DISTINCT employee_residence, experience_level FROM typed)"""
+
+AVG_SALARY_BY_JOB_TITLE_SQL = f"""{_SILVER}
+SELECT j.job_title, avg(s.salary) AS avg_salary
+FROM typed s JOIN jobs j ON s.job_title = j.job_title
+GROUP BY j.job_title ORDER BY avg_salary DESC NULLS LAST, job_title ASC"""
+
+SALARY_DISTRIBUTION_BY_EXPERIENCE_SQL = f"""{_SILVER}
+SELECT e.experience_level, avg(s.salary) AS avg_salary, count(s.salary) AS count
+FROM typed s JOIN employees e ON s.employee_residence = e.employee_residence
+GROUP BY e.experience_level ORDER BY avg_salary DESC NULLS LAST, experience_level ASC NULLS LAST"""
+
+SALARY_TRENDS_OVER_YEARS_SQL = f"""{_SILVER}
+SELECT work_year, avg(salary) AS avg_salary, count(salary) AS count
+FROM typed GROUP BY work_year ORDER BY work_year ASC NULLS LAST"""
+
+AVG_SALARY_BY_COMPANY_SIZE_SQL = f"""{_SILVER}
+SELECT j.company_size, avg(s.salary) AS avg_salary, count(s.salary) AS count
+FROM typed s JOIN jobs j ON s.job_title = j.job_title
+GROUP BY j.company_size ORDER BY avg_salary DESC NULLS LAST, company_size ASC NULLS LAST"""
+
+AVG_SALARY_BY_REMOTE_RATIO_SQL = f"""{_SILVER}
+SELECT j.remote_ratio, avg(s.salary) AS avg_salary, count(s.salary) AS count
+FROM typed s JOIN jobs j ON s.job_title = j.job_title
+GROUP BY j.remote_ratio ORDER BY avg_salary DESC NULLS LAST, remote_ratio ASC NULLS LAST"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wagelake.functions.numbers import is_bad_number
 from wagelake.functions.text import normalize_text
+from wagelake.operators.bronze import _fails_sql
 from wagelake.schema import NUMERIC_TYPES, RAW_COLUMNS
 
 
@@ -79,3 +80,20 @@ def title_variants(raw: DataFrame) -> DataFrame:
         .where(F.col("_n") >= 2)
         .select("normalized_title", "variants", F.col("rows").cast("long").alias("rows"))
     )
+
+
+# Reference SQL (DuckDB) of the profile and the repeated lines, over ``salary_history``.
+_SQL_TYPES = {"work_year": "INTEGER", "salary": "BIGINT", "salary_in_usd": "BIGINT", "remote_ratio": "INTEGER"}
+
+HISTORY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+       count(*) FILTER (WHERE regexp_full_match({c}, '\\s*')) AS blanks,
+       count(DISTINCT {c}) AS distinct_values,
+       {f"count(*) FILTER (WHERE {_fails_sql(c, _SQL_TYPES[c])})" if c in _SQL_TYPES else "CAST(NULL AS BIGINT)"}
+         AS bad_numbers
+FROM salary_history"""
+    for c in RAW_COLUMNS
+)
+
+DUPLICATE_HISTORY_ROWS_SQL = """
+SELECT *, count(*) AS copies FROM salary_history GROUP BY ALL HAVING count(*) >= 2"""

@@ -59,3 +59,9 @@ def approx_salary_quantiles_by_experience(typed: DataFrame, accuracy: int = 1000
         F.col("_q")[2].alias("p_75"),
         F.col("_q")[3].alias("p_90"),
     )
+
+
+# Reference SQL (DuckDB) of the frequent titles at support 0.01, counted exactly.
+FREQUENT_TITLES_SQL = """
+WITH c AS (SELECT job_title, count(*) AS est_rows FROM job_listings WHERE job_title IS NOT NULL GROUP BY 1)
+SELECT job_title, est_rows FROM c WHERE est_rows >= 0.01 * (SELECT sum(est_rows) FROM c)"""

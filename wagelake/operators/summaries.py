@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wagelake.operators.bronze import TYPED_HISTORY_SQL
 from wagelake.operators.marts import order_by_key_asc, order_by_measure_desc, summarize
 from wagelake.schema import JOB_COLUMNS
 
@@ -196,3 +197,101 @@ def residence_fanout(typed: DataFrame) -> DataFrame:
     return rows.join(levels, "employee_residence").select(
         "employee_residence", "salary_rows", "levels", (F.col("salary_rows") * F.col("levels")).alias("pairs")
     )
+
+
+# Reference SQL (DuckDB) of the reports above, over the raw table ``salary_history``.
+_TYPED = f"WITH typed AS ({TYPED_HISTORY_SQL})"
+
+RAW_SALARY_BY_TITLE_SQL = f"""{_TYPED}
+SELECT job_title, count(*) AS rows, avg(salary) AS avg_salary, count(salary) AS count
+FROM typed GROUP BY job_title"""
+
+RAW_SALARY_BY_EXPERIENCE_SQL = f"""{_TYPED}
+SELECT experience_level, avg(salary) AS avg_salary, count(salary) AS count FROM typed GROUP BY 1"""
+
+RAW_SALARY_BY_COMPANY_SIZE_SQL = f"""{_TYPED}
+SELECT company_size, avg(salary) AS avg_salary, count(salary) AS count FROM typed GROUP BY 1"""
+
+RAW_SALARY_BY_REMOTE_RATIO_SQL = f"""{_TYPED}
+SELECT remote_ratio, avg(salary) AS avg_salary, count(salary) AS count FROM typed GROUP BY 1"""
+
+AVG_SALARY_USD_BY_JOB_TITLE_SQL = f"""{_TYPED}
+SELECT job_title, avg(salary_in_usd) AS avg_salary_in_usd, count(salary_in_usd) AS count
+FROM typed WHERE job_title IS NOT NULL GROUP BY 1
+ORDER BY avg_salary_in_usd DESC NULLS LAST, job_title ASC"""
+
+SALARY_BY_TITLE_AND_YEAR_SQL = f"""{_TYPED}
+SELECT job_title, work_year, avg(salary) AS avg_salary, count(salary) AS count
+FROM typed GROUP BY 1, 2 ORDER BY job_title ASC NULLS LAST, work_year ASC NULLS LAST"""
+
+SALARY_YOY_CHANGE_BY_TITLE_SQL = f"""{_TYPED},
+yearly AS (
+  SELECT job_title, work_year, avg(salary) AS avg_salary FROM typed
+  WHERE job_title IS NOT NULL AND work_year IS NOT NULL AND salary IS NOT NULL GROUP BY 1, 2)
+SELECT a.job_title, a.work_year, a.avg_salary, p.avg_salary AS prev_avg_salary,
+       CASE WHEN p.avg_salary <> 0 THEN 100 * (a.avg_salary - p.avg_salary) / p.avg_salary END AS change_pct
+FROM yearly a LEFT JOIN yearly p ON p.job_title = a.job_title AND p.work_year = a.work_year - 1"""
+
+TOP_TITLES_PER_YEAR_SQL = f"""{_TYPED},
+yearly AS (
+  SELECT work_year, job_title, avg(salary) AS avg_salary, count(salary) AS count FROM typed
+  WHERE job_title IS NOT NULL AND work_year IS NOT NULL GROUP BY 1, 2 HAVING count(salary) >= 30),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY work_year ORDER BY avg_salary DESC, job_title ASC) AS rank
+  FROM yearly)
+SELECT work_year, CAST(rank AS INTEGER) AS rank, job_title, avg_salary, count FROM ranked
+WHERE rank <= 5 ORDER BY work_year, rank"""
+
+SALARY_USD_BY_RESIDENCE_LEVEL_SQL = f"""{_TYPED}
+SELECT employee_residence, experience_level, avg(salary_in_usd) AS avg_salary_in_usd,
+       count(salary_in_usd) AS count
+FROM typed GROUP BY 1, 2"""
+
+CURRENCY_MIX_BY_YEAR_SQL = f"""{_TYPED}
+SELECT work_year, salary_currency, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY work_year) AS share
+FROM typed GROUP BY 1, 2"""
+
+REMOTE_SHARE_BY_YEAR_SQL = f"""{_TYPED}
+SELECT work_year, count(remote_ratio) AS rows_with_ratio,
+       CASE WHEN count(remote_ratio) > 0 THEN count(*) FILTER (WHERE remote_ratio = 0) / count(remote_ratio) END
+         AS onsite_share,
+       CASE WHEN count(remote_ratio) > 0 THEN count(*) FILTER (WHERE remote_ratio = 50) / count(remote_ratio) END
+         AS hybrid_share,
+       CASE WHEN count(remote_ratio) > 0 THEN count(*) FILTER (WHERE remote_ratio = 100) / count(remote_ratio) END
+         AS remote_share
+FROM typed GROUP BY 1"""
+
+SALARY_BAND_HISTOGRAM_SQL = f"""{_TYPED}
+SELECT experience_level, CAST(floor(salary_in_usd / 10000) * 10000 AS BIGINT) AS band_start, count(*) AS rows
+FROM typed WHERE salary_in_usd IS NOT NULL GROUP BY 1, 2
+ORDER BY experience_level ASC NULLS LAST, band_start ASC"""
+
+SALARY_BY_SIZE_AND_REMOTE_SQL = f"""{_TYPED}
+SELECT company_size, remote_ratio, avg(salary) AS avg_salary, count(salary) AS count FROM typed GROUP BY 1, 2"""
+
+MEDIAN_SALARY_USD_BY_TITLE_SQL = f"""{_TYPED},
+ranked AS (
+  SELECT job_title, salary_in_usd,
+         row_number() OVER (PARTITION BY job_title ORDER BY salary_in_usd) AS pos,
+         count(*) OVER (PARTITION BY job_title) AS n
+  FROM typed WHERE job_title IS NOT NULL AND salary_in_usd IS NOT NULL)
+SELECT job_title, n, salary_in_usd AS median_salary_in_usd FROM ranked WHERE pos = CAST(ceil(n / 2) AS BIGINT)"""
+
+TITLE_FANOUT_SQL = f"""{_TYPED},
+profiles AS (
+  SELECT job_title, count(*) AS profiles FROM (
+    SELECT DISTINCT job_title, employment_type, remote_ratio, company_location, company_size
+    FROM typed WHERE job_title IS NOT NULL) GROUP BY 1),
+rows AS (SELECT job_title, count(*) AS salary_rows FROM typed WHERE job_title IS NOT NULL GROUP BY 1)
+SELECT job_title, salary_rows, profiles, salary_rows * profiles AS pairs FROM rows JOIN profiles USING (job_title)"""
+
+RESIDENCE_FANOUT_SQL = f"""{_TYPED},
+levels AS (
+  SELECT employee_residence, count(*) AS levels FROM (
+    SELECT DISTINCT employee_residence, experience_level FROM typed WHERE employee_residence IS NOT NULL)
+  GROUP BY 1),
+rows AS (SELECT employee_residence, count(*) AS salary_rows FROM typed
+         WHERE employee_residence IS NOT NULL GROUP BY 1)
+SELECT employee_residence, salary_rows, levels, salary_rows * levels AS pairs
+FROM rows JOIN levels USING (employee_residence)"""

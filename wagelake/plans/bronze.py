@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake.functions.timeparts import utc_year
-from wagelake.operators.bronze import quarantine_rows, type_history
+from wagelake.operators.bronze import TYPED_HISTORY_SQL, quarantine_rows, type_history
 from wagelake.operators.enrich import enrich
-from wagelake.operators.listings import conform_cards, listing_batch_conform
+from wagelake.operators.listings import LISTING_BATCH_CONFORM_SQL, conform_cards, listing_batch_conform
 from wagelake.plans import inputs
 from wagelake.schema import RAW_COLUMNS, RAW_TEXT_SCHEMA, TYPED_SCHEMA
 from wagelake.sources.html_cards import extract_cards
@@ -76,3 +76,14 @@ def scrape_pages_to_dataset(spark: SparkSession, data_dir: str, out: str | None
     batch = page_cards_conformed(inputs.search_pages(spark, data_dir))
     history = inputs.typed_history(spark, data_dir)
     return write_dataset(enrich(history, batch), out or run_folder(spark, "dataset"))
+
+
+# Reference SQL (DuckDB): the CSV round trip gives back the raw table unchanged.
+CSV_ROUND_TRIP_SQL = "SELECT * FROM salary_history"
+
+# Reference SQL (DuckDB) of the enriched dataset: conformed runs plus the typed history,
+# minus rows without a salary.
+ENRICH_DATASET_SQL = f"""
+SELECT * FROM ({LISTING_BATCH_CONFORM_SQL})
+UNION ALL
+SELECT * FROM ({TYPED_HISTORY_SQL}) WHERE salary IS NOT NULL AND salary <> -1"""

@@ -245,3 +245,11 @@ def keyword_listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ["pages", "cards", "distinct_urls", "incomplete_cards"]],
     )
+
+
+# Reference SQL (DuckDB) of the search URLs with the default template.
+SEARCH_SEED_URLS_SQL = """
+SELECT keyword_id, keyword,
+       'https://jobs.example.com/Job/' || keyword || '-jobs-SRCH_KO0,' || CAST(length(keyword) AS VARCHAR) || '.htm'
+         AS url
+FROM search_keywords"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelake.operators.bronze import TYPED_HISTORY_SQL
 from wagelake.operators.dimensions import dim_employees, dim_jobs, fact_salaries
 from wagelake.operators.marts import build_marts, sort_mart
 from wagelake.plans import inputs
@@ -177,3 +178,28 @@ def overwrite_with_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame
     inputs.prior_salaries(spark, data_dir).write.parquet(target)
     fresh = fact_salaries(inputs.typed_history(spark, data_dir))
     return overwrite_table(fresh, target, merge_schema=True)
+
+
+# Reference SQL (DuckDB) of the row counts the jobs above report, over ``salary_history``.
+_COUNTS = f"""WITH typed AS ({TYPED_HISTORY_SQL}),
+jobs AS (SELECT DISTINCT job_title, employment_type, remote_ratio, company_location, company_size FROM typed),
+employees AS (SELECT DISTINCT employee_residence, experience_level FROM typed)"""
+
+_SILVER_COUNTS = """SELECT 'employees' AS table_name, count(*) AS row_count FROM employees
+UNION ALL SELECT 'jobs', count(*) FROM jobs
+UNION ALL SELECT 'salaries', count(*) FROM typed"""
+
+_MART_COUNTS = """SELECT 'avg_salary_by_job_title' AS table_name, count(*) AS row_count
+  FROM (SELECT DISTINCT job_title FROM jobs WHERE job_title IS NOT NULL)
+UNION ALL SELECT 'salary_distribution_by_experience', count(*) FROM (
+  SELECT DISTINCT e.experience_level FROM employees e
+  WHERE e.employee_residence IN (SELECT employee_residence FROM typed))
+UNION ALL SELECT 'salary_trends_over_years', count(*) FROM (SELECT DISTINCT work_year FROM typed)
+UNION ALL SELECT 'avg_salary_by_company_size', count(*) FROM (
+  SELECT DISTINCT company_size FROM jobs WHERE job_title IS NOT NULL)
+UNION ALL SELECT 'avg_salary_by_remote_ratio', count(*) FROM (
+  SELECT DISTINCT remote_ratio FROM jobs WHERE job_title IS NOT NULL)"""
+
+NORMALIZE_SILVER_COUNTS_SQL = f"{_COUNTS}\n{_SILVER_COUNTS}"
+PUBLISH_MARTS_COUNTS_SQL = f"{_COUNTS}\n{_MART_COUNTS}"
+MEDALLION_REFRESH_COUNTS_SQL = f"{_COUNTS}\n{_SILVER_COUNTS}\nUNION ALL\n{_MART_COUNTS}"
