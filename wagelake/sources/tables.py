@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Marker that no field holds, so that only empty unquoted fields read as NULL.
+NO_NULL_TEXT = "\u0000"
+
+
 class SelfOverwriteError(ValueError):
     """A write would replace files that the written plan itself reads."""
 
@@ -65,7 +69,9 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType,
 
     Quotes inside fields are doubled (``escape='"'``), the text ``NA`` stays
     text (it is a country code), and an empty unquoted field is NULL while a
-    quoted empty string stays empty.  ``multi_line`` reads fields with line
+    quoted empty string stays empty: no text is declared the NULL marker
+    (``nullValue`` is a control character that text fields do not hold), so
+    only a field with nothing in it reads as NULL.  ``multi_line`` reads fields with line
     breaks but stops Spark from splitting a file across tasks.
     """
     return (
@@ -76,7 +82,7 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType,
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", "")
+        .option("nullValue", NO_NULL_TEXT)
         .csv(path)
     )
 
