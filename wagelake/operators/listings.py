@@ -362,3 +362,10 @@ UNKNOWN_LISTING_TITLES_SQL = """
 SELECT job_title, count(*) AS rows, count(DISTINCT url) AS distinct_urls FROM job_listings
 WHERE job_title IS NOT NULL AND job_title NOT IN (SELECT job_title FROM salary_history WHERE job_title IS NOT NULL)
 GROUP BY 1"""
+
+# Reference SQL (DuckDB) of the final daily windows of the card stream.
+STREAM_DAILY_LISTING_COUNTS_SQL = """
+SELECT CAST(date_trunc('day', timezone('UTC', fetched_at)) AS TIMESTAMP) AS window_start,
+       CAST(date_trunc('day', timezone('UTC', fetched_at)) AS TIMESTAMP) + INTERVAL 1 DAY AS window_end,
+       count(*) AS rows, count(DISTINCT url) AS distinct_urls, count(DISTINCT run_id) AS runs
+FROM job_listings GROUP BY 1, 2 ORDER BY 1"""
