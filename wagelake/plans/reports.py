@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake.functions.urls import DEFAULT_SEARCH_TEMPLATE, search_url
-from wagelake.operators import components, listings, quality, sketches, summaries
+from wagelake.operators import components, listings, models, quality, sketches, summaries, titles
 from wagelake.plans import inputs
 from wagelake.schema import REQUIRED_LISTING_FIELDS
 from wagelake.sources.html_cards import extract_cards
@@ -211,6 +211,23 @@ def company_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.company_alias_groups(inputs.listings(spark, data_dir))
 
 
+def listing_title_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing title with the canonical salary-dataset title it maps to."""
+    return titles.match_titles(inputs.listings(spark, data_dir), inputs.raw_history(spark, data_dir))
+
+
+# Models over the typed dataset.
+
+def salary_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows lacking a US-dollar salary, scored by a model trained on the rows that have one."""
+    return models.score_unlabelled_salaries(inputs.typed_history(spark, data_dir))
+
+
+def experience_level_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row with NULL experience levels filled by a model of title and salary."""
+    return models.impute_experience_level(inputs.typed_history(spark, data_dir))
+
+
 # Search pages and keywords.
 
 def search_seed_urls(spark: SparkSession, data_dir: str, template: str = DEFAULT_SEARCH_TEMPLATE) -> DataFrame:
