@@ -2,10 +2,10 @@
 
 A run's rows depend on all of its cards (first card per URL, ten cards per
 run, the run's last fetch year), and its cards may land in several micro-
-batches.  So each micro-batch first lands its raw cards (one partition per
-batch, replay-safe), then conforms and appends the runs that are closed: those
-whose last fetch lies more than ``horizon`` behind the latest fetch seen, a
-horizon longer than the lateness of the scraper's rows.  A ledger records
+batches.  So each micro-batch first lands its raw cards (its own partitions,
+replay-safe), then conforms and appends the runs that are closed: those whose
+last fetch lies more than ``horizon`` behind the latest fetch seen, a horizon
+longer than the lateness of the scraper's rows.  A ledger records
 which batch emitted which run, so no run is emitted twice and a replayed batch
 rebuilds exactly its own output.  When the job runs once over all landed files,
 the runs still open at the end are emitted by a final flush.
@@ -33,36 +33,60 @@ from wagelake.streaming.common import (
 # Rows arrive at most 11 days behind their run; runs close after this horizon.
 DEFAULT_HORIZON = "12 days"
 _LEDGER = T.StructType([T.StructField("run_id", T.LongType(), True)])
+_PROGRESS = T.StructType([T.StructField("max_seen", T.TimestampType(), True)])
 
 
 class ListingIngest:
-    """Lands card batches and appends the conformed rows of closed runs to a dataset folder."""
+    """Lands card batches and appends the conformed rows of closed runs to a dataset folder.
+
+    The job keeps the cards of runs still open in a pending table, one version
+    per batch: version N is version N-1 without the runs emitted since, plus
+    batch N's cards.  Work per batch is therefore proportional to the open
+    runs, not to everything landed.  A card of a run that was already emitted
+    (one arriving later than the horizon allows) cannot change appended rows;
+    it is kept in a ``late`` table instead of being dropped or emitted twice.
+    """
 
     def __init__(self, spark: SparkSession, root: str, horizon: str = DEFAULT_HORIZON):
         self.spark = spark
-        self.landed = f"{root}/landed"
+        self.pending = f"{root}/pending"
+        self.late = f"{root}/late"
         self.ledger = f"{root}/ledger"
+        self.progress = f"{root}/progress"
         self.dataset = f"{root}/dataset"
         self.checkpoint = f"{root}/checkpoint"
         self.horizon = horizon
 
-    def emit(self, batch_id: int, close_all: bool = False) -> None:
-        """Conform and append every closed run not yet emitted by an earlier batch."""
-        landed = read_partitioned(self.spark, self.landed, LISTING_SCHEMA).where(F.col("batch_id") <= batch_id)
-        landed = landed.drop("batch_id")
+    def _latest_before(self, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        versions = read_partitioned(self.spark, path, schema).where(F.col("batch_id") < batch_id)
+        last = versions.agg(F.max("batch_id")).scalar()
+        return versions.where(F.col("batch_id") == last).drop("batch_id")
+
+    def emit(self, batch_id: int, batch: DataFrame | None = None, close_all: bool = False) -> None:
+        """Add ``batch`` to the open runs, then conform and append every run that is closed."""
         emitted = read_partitioned(self.spark, self.ledger, _LEDGER).where(F.col("batch_id") < batch_id)
-        runs = landed.groupBy("run_id").agg(F.max("fetched_at").alias("_last"))
+        carried = self._latest_before(self.pending, LISTING_SCHEMA, batch_id)
+        arriving = carried if batch is None else carried.unionByName(batch.select(*LISTING_SCHEMA.fieldNames()))
+        write_batch_partition(arriving.join(emitted, "run_id", "left_semi"), self.late, batch_id)
+        write_batch_partition(arriving.join(emitted, "run_id", "left_anti"), self.pending, batch_id)
+        rows = read_partitioned(self.spark, self.pending, LISTING_SCHEMA).where(
+            F.col("batch_id") == batch_id).drop("batch_id")
+
+        prev_seen = self._latest_before(self.progress, _PROGRESS, batch_id)
+        seen = rows.agg(F.max("fetched_at").alias("max_seen")).unionByName(prev_seen).agg(
+            F.max("max_seen").alias("max_seen"))
+        write_batch_partition(seen, self.progress, batch_id)
+        runs = rows.groupBy("run_id").agg(F.max("fetched_at").alias("_last"))
         if not close_all:
-            cut = landed.agg(F.max("fetched_at")).scalar() - F.expr(f"INTERVAL {self.horizon}")
+            cut = read_partitioned(self.spark, self.progress, _PROGRESS).where(
+                F.col("batch_id") == batch_id).agg(F.max("max_seen")).scalar() - F.expr(f"INTERVAL {self.horizon}")
             runs = runs.where(F.col("_last") < cut)
-        closed = runs.select("run_id").join(emitted.select("run_id"), "run_id", "left_anti")
-        rows = landed.join(closed, "run_id", "left_semi")
-        write_batch_partition(listing_batch_conform(rows), self.dataset, batch_id)
+        closed = runs.select("run_id")
+        write_batch_partition(listing_batch_conform(rows.join(closed, "run_id", "left_semi")), self.dataset, batch_id)
         write_batch_partition(closed, self.ledger, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, self.landed, batch_id)
-        self.emit(batch_id)
+        self.emit(batch_id, batch)
 
     def start(self, cards: DataFrame, once: bool = True):
         writer = cards.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
@@ -71,6 +95,9 @@ class ListingIngest:
     def result(self) -> DataFrame:
         return read_partitioned(self.spark, self.dataset, TYPED_SCHEMA).drop("batch_id")
 
+    def late_cards(self) -> DataFrame:
+        return read_partitioned(self.spark, self.late, LISTING_SCHEMA).drop("batch_id")
+
 
 def ingest_folder(spark: SparkSession, folder: str, root: str, pattern: str = "*.parquet",
                   max_files_per_trigger: int | None = None, horizon: str = DEFAULT_HORIZON) -> DataFrame:
