@@ -96,10 +96,17 @@ def conform_cards(cards: DataFrame, run: str, pos: str, as_of: Column, n: int =
     the currency ``EUR``; parses the salary text literally and drops cards
     whose salary does not parse.  The six columns a card lacks are NULL.
     """
-    stamped = cards.withColumn("_as_of", as_of)
-    complete = stamped.where(has_required_fields())
+    # Parse and check before anything is shuffled: long descriptions and salary
+    # text never leave the scan's task.
+    slim = cards.select(
+        run, "url", pos, "fetched_at", "job_title", "location",
+        first_number(F.col("salary_estimate")).alias("_salary"),
+        has_required_fields().alias("_complete"),
+    )
+    stamped = slim.withColumn("_as_of", as_of)
+    complete = stamped.where(F.col("_complete"))
     firsts = first_per_key(
-        complete.select(run, "url", pos, "_as_of", "job_title", "location", "salary_estimate"),
+        complete.select(run, "url", pos, "_as_of", "job_title", "location", "_salary"),
         [run, "url"],
         [pos],
     )
@@ -108,7 +115,7 @@ def conform_cards(cards: DataFrame, run: str, pos: str, as_of: Column, n: int =
     values = {
         "work_year": F.col("_as_of"),
         "job_title": F.col("job_title"),
-        "salary": first_number(F.col("salary_estimate")),
+        "salary": F.col("_salary"),
         "salary_currency": F.lit("EUR"),
         "company_location": F.col("location"),
     }
@@ -175,37 +182,32 @@ def listing_salary_changes(listings: DataFrame) -> DataFrame:
     URL seen in a large share of all rows from landing in one task, the
     ordering is split by UTC day: ``lag`` runs within each (url, day), and the
     first sighting of a day is compared with the last sighting of the URL's
-    previous day that has one, found over per-(url, day) aggregates.
+    previous day that has one, found by a second ``lag`` over the last
+    sightings of each day (one row per URL and day).
     """
     rows = listings.where(F.col("url").isNotNull()).select(
         "url", "run_id", "card_pos", "fetched_at", "salary_estimate", utc_date("fetched_at").alias("_day")
     )
     w = Window.partitionBy("url", "_day").orderBy(*CURRENT_ORDER)
-    rows = rows.withColumn("_prev", F.lag("salary_estimate").over(w)).withColumn(
-        "_rn", F.row_number().over(w)
-    )
-    last_of_day = rows.groupBy("url", "_day").agg(
-        F.max(F.struct(*CURRENT_ORDER, "salary_estimate")).alias("_last")
+    rows = (
+        rows.withColumn("_prev", F.lag("salary_estimate").over(w))
+        .withColumn("_rn", F.row_number().over(w))
+        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
     )
     w_days = Window.partitionBy("url").orderBy("_day")
-    boundary = last_of_day.select(
+    boundary = rows.where("_is_last").select(
         "url", "_day",
-        F.lag("_last.salary_estimate").over(w_days).alias("_prev_day"),
-        (F.lag("_day").over(w_days).isNotNull()).alias("_has_prev_day"),
+        F.lag("salary_estimate").over(w_days).alias("_prev_day"),
+        F.lag("_day").over(w_days).isNotNull().alias("_has_prev_day"),
     )
-    inner = rows.where(F.col("_rn") > 1).select(
-        "url", "run_id", "card_pos", "fetched_at", F.col("_prev").alias("old_salary_estimate"),
+    joined = rows.join(boundary, ["url", "_day"])
+    first_of_day = F.col("_rn") == 1
+    old = F.when(first_of_day, F.col("_prev_day")).otherwise(F.col("_prev"))
+    has_prev = ~first_of_day | F.col("_has_prev_day")
+    return joined.where(has_prev & ~old.eqNullSafe(F.col("salary_estimate"))).select(
+        "url", "run_id", "card_pos", "fetched_at", old.alias("old_salary_estimate"),
         F.col("salary_estimate").alias("new_salary_estimate"),
     )
-    firsts = (
-        rows.where(F.col("_rn") == 1)
-        .join(boundary, ["url", "_day"])
-        .where(F.col("_has_prev_day"))
-        .select("url", "run_id", "card_pos", "fetched_at", F.col("_prev_day").alias("old_salary_estimate"),
-                F.col("salary_estimate").alias("new_salary_estimate"))
-    )
-    both = inner.unionByName(firsts)
-    return both.where(~F.col("old_salary_estimate").eqNullSafe(F.col("new_salary_estimate")))
 
 
 def listing_lifetimes(listings: DataFrame) -> DataFrame:
