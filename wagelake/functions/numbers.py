@@ -17,25 +17,22 @@ from pyspark.sql import types as T
 
 # A plain decimal number surrounded by optional white space.
 PLAIN_DECIMAL = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
-# Sign and integral digits of a plain decimal.
-_SIGN = r"^\s*([-+]?)"
-_INTEGRAL = r"^\s*[-+]?([0-9]*)"
-
-
 def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def typed_number(c: Column | str, data_type: T.DataType) -> Column:
-    """Type numeric text to ``data_type`` (an integral type), NULL when it is no plain decimal."""
+    """Type numeric text to ``data_type`` (an integral type), NULL when it is no plain decimal.
+
+    One regular expression validates the text; the integral part is then the
+    text before the decimal point, which a cast reads (surrounding white
+    space and a sign included) and checks against the type's range.
+    """
     c = _as_column(c)
-    sign = F.regexp_extract(c, _SIGN, 1)
-    digits = F.regexp_extract(c, _INTEGRAL, 1)
-    integral = F.concat(
-        F.when(sign == F.lit("-"), F.lit("-")).otherwise(F.lit("")),
-        F.when(digits == F.lit(""), F.lit("0")).otherwise(digits),
-    )
-    return F.when(c.rlike(PLAIN_DECIMAL), integral.try_cast(data_type)).cast(data_type)
+    integral = F.substring_index(c, ".", 1)
+    bare = F.trim(integral, F.lit(" \t\n\u000b\f\r"))
+    value = F.when(bare.isin("", "+", "-"), F.lit(0).cast(data_type)).otherwise(integral.try_cast(data_type))
+    return F.when(c.rlike(PLAIN_DECIMAL), value).cast(data_type)
 
 
 def is_bad_number(c: Column | str, data_type: T.DataType) -> Column:
