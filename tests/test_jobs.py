@@ -132,3 +132,28 @@ def test_listing_rejects_and_required_cover_every_row_once(spark):
     assert ok + rejected.count() == listings.count()
     counts = Counter(tuple(r.missing_fields) for r in rejected.collect())
     assert all(len(k) >= 1 for k in counts)
+
+
+def test_append_or_bootstrap_and_alignment(spark):
+    from wagelake.operators.enrich import align_to_schema, append_or_bootstrap
+    from wagelake.schema import TYPED_SCHEMA
+
+    batch = spark.createDataFrame([("T", 5, "Berlin", "Firm")],
+                                  "job_title string, salary bigint, company_location string, company_name string")
+    assert append_or_bootstrap(None, batch).columns == batch.columns
+    empty = spark.createDataFrame([], TYPED_SCHEMA)
+    assert append_or_bootstrap(empty, batch).columns == batch.columns
+    history = spark.createDataFrame([(2024, None, None, "H", 7, "USD", 7, "US", 0, "US", "M")], TYPED_SCHEMA)
+    both = append_or_bootstrap(history, batch)
+    assert both.columns == TYPED_SCHEMA.fieldNames()
+    assert sorted(r.salary for r in both.collect()) == [5, 7]
+    aligned = align_to_schema(batch).first()
+    assert aligned.company_location == "Berlin" and aligned.work_year is None
+
+
+def test_drop_seen_urls(spark):
+    from wagelake.operators.listings import drop_seen_urls
+
+    batch = spark.createDataFrame([("a",), ("b",), (None,)], "url string")
+    seen = spark.createDataFrame([("a",), (None,)], "url string")
+    assert sorted(r.url or "" for r in drop_seen_urls(batch, seen).collect()) == ["", "b"]

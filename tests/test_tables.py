@@ -12,6 +12,7 @@ from wagelake.sources.tables import (
     audit_tables,
     overwrite_table,
     publish_table,
+    read_csv_inferred,
     read_csv_text,
     read_optional_csv,
     run_folder,
@@ -92,3 +93,12 @@ def test_publish_and_audit(spark):
 def test_publish_rejects_nothing_silently(spark):
     df = spark.createDataFrame([], T.StructType([T.StructField("a", T.IntegerType())]))
     assert publish_table(df, "empty_probe").count() == 0
+
+
+def test_inferred_csv_drifts_to_double(spark):
+    # Made-up lines: the empty field makes a later tool write 100.0, which infers as double.
+    base = run_folder(spark, "test-infer")
+    df = spark.createDataFrame([("2024", "100.0"), ("2023", None)], "work_year string, remote_ratio string")
+    write_csv(df, base)
+    inferred = read_csv_inferred(spark, base)
+    assert dict(inferred.dtypes) == {"work_year": "int", "remote_ratio": "double"}

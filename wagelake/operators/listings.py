@@ -131,6 +131,15 @@ def listing_batch_conform(listings: DataFrame, n: int = 10) -> DataFrame:
     return conform_cards(listings, "run_id", "card_pos", utc_year(run_last), n)
 
 
+def drop_seen_urls(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Cards of ``batch`` whose URL is not among the ``url`` values of ``seen`` (an anti-join).
+
+    Use it to skip listings processed by earlier runs; by default a listing
+    seen again in a later run is appended again, as the scraper did.
+    """
+    return batch.join(seen.select("url").where(F.col("url").isNotNull()).distinct(), "url", "left_anti")
+
+
 def clean_salary_text(listings: DataFrame) -> DataFrame:
     """Each distinct salary text (NULL included) with its literally parsed salary and row count."""
     return (

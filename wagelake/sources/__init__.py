@@ -6,9 +6,11 @@ from wagelake.sources.tables import (
     SchemaConflictError,
     audit_tables,
     catalog_database,
+    catalog_table,
     load_snapshot,
     overwrite_table,
     publish_table,
+    read_csv_inferred,
     read_csv_text,
     read_optional_csv,
     read_table,
@@ -25,9 +27,11 @@ __all__ = [
     "SchemaConflictError",
     "audit_tables",
     "catalog_database",
+    "catalog_table",
     "load_snapshot",
     "overwrite_table",
     "publish_table",
+    "read_csv_inferred",
     "read_csv_text",
     "read_optional_csv",
     "read_table",

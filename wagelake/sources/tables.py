@@ -87,6 +87,31 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType,
     )
 
 
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read CSV with a header, inferring column types from the data.
+
+    Inference scans the data once more before the job and drifts with the
+    data: once an integer column holds an empty field, a CSV rewritten by
+    another tool carries ``100.0`` and the column infers as double.  Jobs use
+    ``read_csv_text`` with a declared schema instead; this reader is for
+    exploring unknown files.
+    """
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", True)
+        .option("escape", '"')
+        .option("multiLine", multi_line)
+        .option("nullValue", NO_NULL_TEXT)
+        .csv(path)
+    )
+
+
+def catalog_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
+    """Open a published table lazily by name."""
+    db = database or catalog_database(spark)
+    return spark.table(f"`{db}`.`{name}`")
+
+
 def read_optional_csv(spark: SparkSession, path: str, schema: T.StructType,
                       multi_line: bool = False) -> DataFrame:
     """Read the CSV if the path exists, else an empty table with the schema."""
