@@ -45,6 +45,7 @@ CASES = [
     ("median_salary_usd_by_title", reports.median_salary_usd_by_title, summaries.MEDIAN_SALARY_USD_BY_TITLE_SQL),
     ("title_fanout", reports.title_fanout, summaries.TITLE_FANOUT_SQL),
     ("residence_fanout", reports.residence_fanout, summaries.RESIDENCE_FANOUT_SQL),
+    ("mart_fanout_effect", reports.mart_fanout_effect, summaries.MART_FANOUT_EFFECT_SQL),
     ("history_profile", reports.history_profile, quality.HISTORY_PROFILE_SQL),
     ("duplicate_history_rows", reports.duplicate_history_rows, quality.DUPLICATE_HISTORY_ROWS_SQL),
     ("listing_required_fields", reports.listing_required_fields, listings.LISTING_REQUIRED_FIELDS_SQL),

@@ -295,3 +295,64 @@ rows AS (SELECT employee_residence, count(*) AS salary_rows FROM typed
          WHERE employee_residence IS NOT NULL GROUP BY 1)
 SELECT employee_residence, salary_rows, levels, salary_rows * levels AS pairs
 FROM rows JOIN levels USING (employee_residence)"""
+
+
+def mart_fanout_effect(typed: DataFrame) -> DataFrame:
+    """How far the many-to-many joins move each mart group from its row-level figures.
+
+    One row per (dimension, group) of the experience-level, company-size and
+    remote-ratio marts: the mart's mean and pair count next to the plain mean
+    and salary count of the rows carrying that value, and their ratio.  A
+    ratio far from 1 shows a group whose mart figure is dominated by titles
+    or residences with many profiles.
+    """
+    from wagelake.operators.dimensions import dim_employees, dim_jobs, fact_salaries
+    from wagelake.operators.marts import summarize_through
+
+    facts, jobs, employees = fact_salaries(typed), dim_jobs(typed), dim_employees(typed)
+    parts = []
+    for dimension, dim, on in [
+        ("experience_level", employees, "employee_residence"),
+        ("company_size", jobs, "job_title"),
+        ("remote_ratio", jobs, "job_title"),
+    ]:
+        mart = summarize_through(facts, dim, on, dimension).select(
+            F.col(dimension).cast("string").alias("group_value"),
+            F.col("avg_salary").alias("mart_avg_salary"), F.col("count").alias("mart_count"))
+        raw = summarize(typed, dimension).select(
+            F.col(dimension).cast("string").alias("group_value"),
+            F.col("avg_salary").alias("raw_avg_salary"), F.col("count").alias("raw_count"))
+        joined = mart.join(raw, mart["group_value"].eqNullSafe(raw["group_value"]), "full_outer").select(
+            F.lit(dimension).alias("dimension"),
+            F.coalesce(mart["group_value"], raw["group_value"]).alias("group_value"),
+            "mart_avg_salary", "mart_count", "raw_avg_salary", "raw_count",
+        )
+        parts.append(joined)
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return out.withColumn("avg_ratio", F.try_divide(F.col("mart_avg_salary"), F.col("raw_avg_salary")))
+
+
+MART_FANOUT_EFFECT_SQL = f"""{_TYPED},
+jobs AS (SELECT DISTINCT job_title, employment_type, remote_ratio, company_location, company_size FROM typed),
+employees AS (SELECT DISTINCT employee_residence, experience_level FROM typed),
+m AS (
+  SELECT 'experience_level' AS dimension, CAST(e.experience_level AS VARCHAR) AS group_value,
+         avg(s.salary) AS mart_avg_salary, count(s.salary) AS mart_count
+  FROM typed s JOIN employees e ON s.employee_residence = e.employee_residence GROUP BY 1, 2
+  UNION ALL
+  SELECT 'company_size', CAST(j.company_size AS VARCHAR), avg(s.salary), count(s.salary)
+  FROM typed s JOIN jobs j ON s.job_title = j.job_title GROUP BY 1, 2
+  UNION ALL
+  SELECT 'remote_ratio', CAST(j.remote_ratio AS VARCHAR), avg(s.salary), count(s.salary)
+  FROM typed s JOIN jobs j ON s.job_title = j.job_title GROUP BY 1, 2),
+r AS (
+  SELECT 'experience_level' AS dimension, CAST(experience_level AS VARCHAR) AS group_value,
+         avg(salary) AS raw_avg_salary, count(salary) AS raw_count FROM typed GROUP BY 1, 2
+  UNION ALL
+  SELECT 'company_size', CAST(company_size AS VARCHAR), avg(salary), count(salary) FROM typed GROUP BY 1, 2
+  UNION ALL
+  SELECT 'remote_ratio', CAST(remote_ratio AS VARCHAR), avg(salary), count(salary) FROM typed GROUP BY 1, 2)
+SELECT coalesce(m.dimension, r.dimension) AS dimension, coalesce(m.group_value, r.group_value) AS group_value,
+       mart_avg_salary, mart_count, raw_avg_salary, raw_count,
+       CASE WHEN raw_avg_salary <> 0 THEN mart_avg_salary / raw_avg_salary END AS avg_ratio
+FROM m FULL OUTER JOIN r ON m.dimension = r.dimension AND m.group_value IS NOT DISTINCT FROM r.group_value"""

@@ -100,6 +100,11 @@ def residence_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.residence_fanout(inputs.typed_history(spark, data_dir))
 
 
+def mart_fanout_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart figures next to row-level figures for the experience, size and remote marts."""
+    return summaries.mart_fanout_effect(inputs.typed_history(spark, data_dir))
+
+
 def approx_salary_quantiles_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate US-dollar salary quartiles and 90th percentile per level."""
     return sketches.approx_salary_quantiles_by_experience(inputs.typed_history(spark, data_dir))
