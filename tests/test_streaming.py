@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 from pyspark.sql import functions as F
@@ -60,10 +61,11 @@ def test_upsert_equals_current_state_and_replay_is_harmless(spark):
     cols = ["url", "run_id", "fetched_at", "card_pos", "job_title", "salary_estimate", "job_description",
             "rating", "company_name", "location", "first_seen", "sightings"]
     assert_same_bag(job.current().select(*cols).collect(), want, "upsert")
-    # Replaying the last micro-batch rebuilds the same version of the table.
-    last = job._versions().agg(F.max("batch_id")).first()[0]
-    job.process(spark.read.parquet(landing).where("false"), last + 1)
-    assert_same_bag(job.current().select(*cols).collect(), want, "upsert after an empty batch")
+    # Replaying a micro-batch (here the last landed file as batch 3) leaves the table unchanged.
+    files = [f.removeprefix("file:") for f in spark.read.parquet(landing).inputFiles()]
+    last_file = max(files, key=os.path.getmtime)
+    job.process(spark.read.schema(LISTING_SCHEMA).parquet(last_file), 3)
+    assert_same_bag(job.current().select(*cols).collect(), want, "upsert after a replay")
 
 
 def test_dedup_keeps_one_row_per_url(spark):

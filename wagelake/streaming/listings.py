@@ -65,52 +65,82 @@ _STATE_SCHEMA = T.StructType(
 )
 
 
+_MANIFEST = T.StructType([T.StructField("bucket", T.IntegerType(), True)])
+
+
 class ListingUpsert:
     """Merges each micro-batch into a listings table keyed by URL.
 
-    The table is kept as one version per micro-batch (partition ``batch_id``).
-    Batch N reads the newest version before N, merges its own rows, and writes
-    version N; a replay of batch N recomputes the same version from the same
-    inputs, so the table is unchanged by it.  The merge keeps the latest
-    sighting by (fetched_at, run_id, card_pos), the least first_seen and the
-    sum of sightings, so a late row updates the counts but not the fields.
+    The table is split into ``buckets`` by a hash of the URL and stored as
+    (batch_id, bucket) partitions; a small manifest records which buckets each
+    batch rewrote.  Batch N merges its rows only into the buckets it touches:
+    for each, it reads that bucket's latest version before N, merges, and
+    writes version N of the bucket.  Untouched buckets are neither read nor
+    written, so a small micro-batch costs little however large the table is.
+    A replay of batch N recomputes the same versions from the same inputs,
+    so the table is unchanged by it.  The merge keeps the latest sighting by
+    (fetched_at, run_id, card_pos), the least first_seen and the sum of
+    sightings, so a late row updates the counts but not the fields.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 256):
         self.spark = spark
         self.table = f"{root}/listings"
+        self.manifest = f"{root}/manifest"
         self.checkpoint = f"{root}/checkpoint"
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("url"), F.lit(self.buckets)).cast("int")
 
-    def _versions(self) -> DataFrame:
-        return read_partitioned(self.spark, self.table, _STATE_SCHEMA)
+    def _state(self) -> DataFrame:
+        schema = T.StructType(_STATE_SCHEMA.fields + [T.StructField("bucket", T.IntegerType(), True)])
+        return read_partitioned(self.spark, self.table, schema)
+
+    def _live(self, before: int | None = None) -> DataFrame:
+        """(bucket, batch_id) of the newest version of each bucket, optionally before a batch."""
+        m = read_partitioned(self.spark, self.manifest, _MANIFEST)
+        if before is not None:
+            m = m.where(F.col("batch_id") < before)
+        return m.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = listing_current_state(batch)
-        versions = self._versions().where(F.col("batch_id") < batch_id)
-        prev = versions.where(F.col("batch_id") == versions.agg(F.max("batch_id")).scalar()).drop("batch_id")
+        fresh = listing_current_state(batch).withColumn("bucket", self._bucket())
+        touched = fresh.select("bucket").distinct()
+        live = self._live(before=batch_id).join(touched, "bucket", "left_semi")
+        prev = self._state().join(live, ["bucket", "batch_id"], "left_semi").drop("batch_id")
         order = CURRENT_ORDER + [c for c in LISTING_COLUMNS if c not in CURRENT_ORDER and c != "url"]
 
         def latest(df: DataFrame) -> DataFrame:
-            return df.select("url", F.struct(*order).alias("_l"), "first_seen", "sightings")
+            return df.select("url", "bucket", F.struct(*order).alias("_l"), "first_seen", "sightings")
 
-        merged = latest(prev).alias("p").join(latest(fresh).alias("f"), "url", "full_outer").select(
+        merged = latest(prev).alias("p").join(latest(fresh).alias("f"), ["url", "bucket"], "full_outer").select(
             "url",
+            "bucket",
             F.greatest(F.col("p._l"), F.col("f._l")).alias("_l"),
             F.least(F.col("p.first_seen"), F.col("f.first_seen")).alias("first_seen"),
             (F.coalesce(F.col("p.sightings"), F.lit(0)) + F.coalesce(F.col("f.sightings"), F.lit(0))).alias(
                 "sightings"
             ),
         )
-        out = merged.select("url", *[F.col(f"_l.{c}").alias(c) for c in order], "first_seen", "sightings")
-        write_batch_partition(out.select(*_STATE_SCHEMA.fieldNames()), self.table, batch_id)
+        out = merged.select("url", *[F.col(f"_l.{c}").alias(c) for c in order], "first_seen", "sightings",
+                            "bucket")
+        (
+            out.select(*_STATE_SCHEMA.fieldNames(), "bucket")
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id", "bucket")
+            .parquet(self.table)
+        )
+        write_batch_partition(touched, self.manifest, batch_id)
 
     def start(self, cards: DataFrame, once: bool = True):
         writer = cards.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
         return with_trigger(writer, once).start()
 
     def current(self) -> DataFrame:
-        versions = self._versions()
-        return versions.where(F.col("batch_id") == versions.agg(F.max("batch_id")).scalar()).drop("batch_id")
+        return self._state().join(self._live(), ["bucket", "batch_id"], "left_semi").drop("batch_id", "bucket")
 
 
 def stream_listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
