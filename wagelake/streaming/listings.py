@@ -83,7 +83,7 @@ class ListingUpsert:
     sightings, so a late row updates the counts but not the fields.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 256):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.table = f"{root}/listings"
         self.manifest = f"{root}/manifest"
@@ -127,6 +127,7 @@ class ListingUpsert:
                             "bucket")
         (
             out.select(*_STATE_SCHEMA.fieldNames(), "bucket")
+            .repartition("bucket")
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
