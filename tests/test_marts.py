@@ -74,3 +74,15 @@ def test_eager_equals_plain_join(spark, rows):
         a = sorted(_rounded(eager[name]), key=repr)
         b = sorted(_rounded(plain[name]), key=repr)
         assert a == b, name
+
+
+def test_marts_from_rollup_equal_marts_from_rows(spark):
+    from tests.conftest import data_root
+    from wagelake.plans import inputs
+
+    typed = inputs.typed_history(spark, str(data_root() / "odd"))
+    salaries, jobs, employees = fact_salaries(typed), dim_jobs(typed), dim_employees(typed)
+    from_rows = marts.build_marts(salaries, jobs, employees)
+    from_rollup = marts.build_marts(marts.salary_rollup(salaries), jobs, employees)
+    for name in from_rows:
+        assert _rounded(from_rows[name]) == _rounded(from_rollup[name]), name

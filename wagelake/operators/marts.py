@@ -28,6 +28,9 @@ from pyspark.sql import types as T
 from wagelake.operators.bronze import TYPED_HISTORY_SQL
 
 _SUM = T.DecimalType(38, 0)
+# Columns of a pre-aggregated roll-up of the fact table.
+ROLLUP_SUM = "salary_sum"
+ROLLUP_COUNT = "salary_count"
 
 
 def _mean(total: Column, count: Column) -> Column:
@@ -46,15 +49,38 @@ def order_by_key_asc(df: DataFrame, key: str | list[str]) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
 
 
+def totals(df: DataFrame, by: str | list[str], measure: str = "salary") -> DataFrame:
+    """Per group: ``_s``, the sum of ``measure``, and ``_n``, its non-NULL count.
+
+    ``df`` is either rows carrying ``measure`` or a roll-up that already holds
+    ``_s`` and ``_n`` per finer group (see ``salary_rollup``); sums and
+    counts add up the same either way.
+    """
+    keys = [by] if isinstance(by, str) else list(by)
+    if ROLLUP_SUM in df.columns:
+        return df.groupBy(*keys).agg(
+            F.sum(ROLLUP_SUM).cast(_SUM).alias("_s"), F.sum(ROLLUP_COUNT).cast("long").alias("_n"))
+    return df.groupBy(*keys).agg(F.sum(F.col(measure).cast(_SUM)).alias("_s"), F.count(measure).alias("_n"))
+
+
+def salary_rollup(salaries: DataFrame, measure: str = "salary") -> DataFrame:
+    """Salary sums and counts per (title, residence, year): every mart's input in one small table.
+
+    The marts group the fact table by title, by residence and by year.  One
+    scan of the fact table into this roll-up (partial aggregation inside each
+    task, then one shuffle) replaces five scans, and its size is bounded by
+    the distinct combinations, not by the rows.
+    """
+    return salaries.groupBy("job_title", "employee_residence", "work_year").agg(
+        F.sum(F.col(measure).cast(_SUM)).alias(ROLLUP_SUM), F.count(measure).alias(ROLLUP_COUNT)
+    )
+
+
 def summarize(df: DataFrame, by: str | list[str], measure: str = "salary",
               avg_name: str = "avg_salary", count_name: str | None = "count") -> DataFrame:
     """Mean and non-NULL count of ``measure`` per group; a NULL key forms its own group."""
     keys = [by] if isinstance(by, str) else list(by)
-    aggs = [
-        F.sum(F.col(measure).cast(_SUM)).alias("_s"),
-        F.count(measure).alias("_n"),
-    ]
-    out = df.groupBy(*keys).agg(*aggs)
+    out = totals(df, keys, measure)
     cols = [*keys, _mean(F.col("_s"), F.col("_n")).alias(avg_name)]
     if count_name:
         cols.append(F.col("_n").alias(count_name))
@@ -74,11 +100,7 @@ def summarize_through(fact: DataFrame, dim: DataFrame, on: str, by: str,
         joined = fact.select(on, measure).join(dim.select(on, by) if by != on else dim.select(on), on, "inner")
         return summarize(joined, by, measure, avg_name, count_name)
 
-    per_key = (
-        fact.where(F.col(on).isNotNull())
-        .groupBy(on)
-        .agg(F.sum(F.col(measure).cast(_SUM)).alias("_s"), F.count(measure).alias("_n"))
-    )
+    per_key = totals(fact.where(F.col(on).isNotNull()), on, measure)
     if by == on:
         weights = dim.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_m"))
         joined = per_key.join(weights, on, "inner")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wagelake.operators.bronze import TYPED_HISTORY_SQL
 from wagelake.operators.dimensions import dim_employees, dim_jobs, fact_salaries
-from wagelake.operators.marts import build_marts, sort_mart
+from wagelake.operators.marts import build_marts, salary_rollup, sort_mart
 from wagelake.plans import inputs
 from wagelake.plans.bronze import land_bronze
 from wagelake.schema import MART_NAMES, SILVER_NAMES
@@ -76,13 +76,18 @@ def publish(spark: SparkSession, silver_paths: dict[str, str], fmt: str = "parqu
 
     The silver tables are first loaded as named snapshots (replacing older
     copies), so the marts of one run all read the same version of silver.
-    Returns the catalog database.
+    The fact snapshot is then scanned once into a roll-up of salary sums and
+    counts per (title, residence, year), written as a table, and all five
+    marts are computed from that roll-up and the two dimensions.  Returns the
+    catalog database.
     """
     db = database or catalog_database(spark)
     for name in SILVER_NAMES:
         load_snapshot(spark, silver_paths[name], name, fmt, db)
+    rollup_path = run_folder(spark, "salary-rollup")
+    salary_rollup(spark.table(f"`{db}`.`salaries`")).write.parquet(rollup_path)
     marts = build_marts(
-        spark.table(f"`{db}`.`salaries`"), spark.table(f"`{db}`.`jobs`"), spark.table(f"`{db}`.`employees`")
+        spark.read.parquet(rollup_path), spark.table(f"`{db}`.`jobs`"), spark.table(f"`{db}`.`employees`")
     )
     for name in MART_NAMES:
         publish_table(marts[name], name, db)
