@@ -24,15 +24,18 @@ def _as_column(c: Column | str) -> Column:
 def typed_number(c: Column | str, data_type: T.DataType) -> Column:
     """Type numeric text to ``data_type`` (an integral type), NULL when it is no plain decimal.
 
-    One regular expression validates the text; the integral part is then the
-    text before the decimal point, which a cast reads (surrounding white
-    space and a sign included) and checks against the type's range.
+    A plain integer is read by a cast alone.  Other text is validated by one
+    regular expression; its integral part is then the text before the decimal
+    point, which a cast reads (surrounding white space and a sign included)
+    and checks against the type's range.
     """
     c = _as_column(c)
     integral = F.substring_index(c, ".", 1)
     bare = F.trim(integral, F.lit(" \t\n\u000b\f\r"))
     value = F.when(bare.isin("", "+", "-"), F.lit(0).cast(data_type)).otherwise(integral.try_cast(data_type))
-    return F.when(c.rlike(PLAIN_DECIMAL), value).cast(data_type)
+    # Most fields are plain integers, which the cast alone reads; the regular
+    # expression runs only on the rest.
+    return F.coalesce(c.try_cast(data_type), F.when(c.rlike(PLAIN_DECIMAL), value).cast(data_type))
 
 
 def is_bad_number(c: Column | str, data_type: T.DataType) -> Column:

@@ -165,16 +165,25 @@ def avg_salary_by_remote_ratio(salaries: DataFrame, jobs: DataFrame, eager: bool
     return order_by_measure_desc(out, "avg_salary", "remote_ratio")
 
 
+MART_BUILDERS = {
+    "avg_salary_by_job_title": lambda s, j, e, eager: avg_salary_by_job_title(s, j, eager),
+    "salary_distribution_by_experience": lambda s, j, e, eager: salary_distribution_by_experience(s, e, eager),
+    "salary_trends_over_years": lambda s, j, e, eager: salary_trends_over_years(s),
+    "avg_salary_by_company_size": lambda s, j, e, eager: avg_salary_by_company_size(s, j, eager),
+    "avg_salary_by_remote_ratio": lambda s, j, e, eager: avg_salary_by_remote_ratio(s, j, eager),
+}
+
+
+def build_mart(name: str, salaries: DataFrame, jobs: DataFrame, employees: DataFrame,
+               eager: bool = True) -> DataFrame:
+    """One mart, by its published name, from the three silver tables."""
+    return MART_BUILDERS[name](salaries, jobs, employees, eager)
+
+
 def build_marts(salaries: DataFrame, jobs: DataFrame, employees: DataFrame,
                 eager: bool = True) -> dict[str, DataFrame]:
     """All five marts from the three silver tables, keyed by their published names."""
-    return {
-        "avg_salary_by_job_title": avg_salary_by_job_title(salaries, jobs, eager),
-        "salary_distribution_by_experience": salary_distribution_by_experience(salaries, employees, eager),
-        "salary_trends_over_years": salary_trends_over_years(salaries),
-        "avg_salary_by_company_size": avg_salary_by_company_size(salaries, jobs, eager),
-        "avg_salary_by_remote_ratio": avg_salary_by_remote_ratio(salaries, jobs, eager),
-    }
+    return {name: build_mart(name, salaries, jobs, employees, eager) for name in MART_BUILDERS}
 
 
 MART_ORDER = {

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wagelake.operators.bronze import TYPED_HISTORY_SQL
 from wagelake.operators.dimensions import dim_employees, dim_jobs, fact_salaries
-from wagelake.operators.marts import build_marts, salary_rollup, sort_mart
+from wagelake.operators.marts import build_mart, build_marts, salary_rollup, sort_mart
 from wagelake.plans import inputs
 from wagelake.plans.bronze import land_bronze
 from wagelake.schema import MART_NAMES, SILVER_NAMES
@@ -143,8 +143,7 @@ def salaries_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     _, jobs, employees, salaries = _typed_silver(spark, data_dir)
-    marts = build_marts(salaries, jobs, employees)
-    return sort_mart(publish_table(marts[name], name), name)
+    return sort_mart(publish_table(build_mart(name, salaries, jobs, employees), name), name)
 
 
 def avg_salary_by_job_title(spark: SparkSession, data_dir: str) -> DataFrame:
