@@ -16,6 +16,7 @@ from wagelake.plans import inputs
 from wagelake.schema import REQUIRED_LISTING_FIELDS
 from wagelake.sources.html_cards import extract_cards
 from wagelake.sources.tables import run_folder
+from wagelake.streaming.listings import ListingUpsert
 
 
 # Row-level salary summaries of the typed dataset.
@@ -166,9 +167,21 @@ def unseen_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.unseen_listings(inputs.listings(spark, data_dir))
 
 
-def listing_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest sighting per URL with first_seen and sightings."""
-    return listings.listing_current_state(inputs.listings(spark, data_dir))
+def listing_current_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Latest sighting per URL with first_seen and sightings, merged into a listings table.
+
+    The cards are merged into a URL-keyed table the way the streaming upsert
+    merges each micro-batch.  The merge (latest sighting, least first_seen,
+    summed sightings) is associative, so merging all runs at once gives the
+    table that merging them run by run would, and rerunning the merge after a
+    stop rewrites the same table version.
+    """
+    job = ListingUpsert(spark, root or run_folder(spark, "listings-table"))
+    job.process(inputs.listings(spark, data_dir), 0)
+    return job.current().select(
+        "url", "run_id", "fetched_at", "card_pos", "job_title", "salary_estimate", "job_description", "rating",
+        "company_name", "location", "first_seen", "sightings",
+    )
 
 
 def listing_salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
