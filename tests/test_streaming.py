@@ -105,3 +105,21 @@ def test_salary_trends_stream_equals_batch(spark):
     got = spark.read.parquet(f"{root}/mart")
     want = salary_trends_over_years(type_history(raw))
     assert_same_bag(got.collect(), want.collect(), "trends")
+
+
+def test_page_extraction_stream_equals_batch_across_restart(spark):
+    from wagelake.schema import SEARCH_PAGE_SCHEMA
+    from wagelake.sources.html_cards import extract_cards
+    from wagelake.streaming import pages
+
+    src_pages = spark.read.schema(SEARCH_PAGE_SCHEMA).parquet(str(data_root() / "sf0.01" / "search_pages.parquet"))
+    root = run_folder(spark, "test-extract")
+    landing = f"{root}/landing"
+    _land(src_pages.where(F.col("page_id") % 2 == 0), landing, 2, column="page_id")
+    run_to_end(pages.start_listing_extract(
+        landed_files(spark, landing, SEARCH_PAGE_SCHEMA, max_files_per_trigger=1), f"{root}/cards", f"{root}/ck"))
+    _land(src_pages.where(F.col("page_id") % 2 == 1), landing, 2, column="page_id")
+    run_to_end(pages.start_listing_extract(
+        landed_files(spark, landing, SEARCH_PAGE_SCHEMA, max_files_per_trigger=1), f"{root}/cards", f"{root}/ck"))
+    got = spark.read.parquet(f"{root}/cards").collect()
+    assert_same_bag(got, extract_cards(src_pages).collect(), "page extraction stream")

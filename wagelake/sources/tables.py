@@ -61,8 +61,10 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
     CPU-heavy parsing and typing on a few cores and leave the others idle.  A
     large input already arrives in many partitions and is left as it is, with
     no shuffle added; only the partition count is inspected, which plans the
-    scan but reads no data.
+    scan but reads no data.  A stream is left as it is.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
