@@ -123,3 +123,22 @@ def test_page_extraction_stream_equals_batch_across_restart(spark):
         landed_files(spark, landing, SEARCH_PAGE_SCHEMA, max_files_per_trigger=1), f"{root}/cards", f"{root}/ck"))
     got = spark.read.parquet(f"{root}/cards").collect()
     assert_same_bag(got, extract_cards(src_pages).collect(), "page extraction stream")
+
+
+def test_ingest_keeps_a_card_of_an_emitted_run_aside(spark):
+    import datetime as dt
+
+    # Made-up cards: run 1 closes once run 2 is 20 days later; a card of run 1 then arrives too late.
+    t0 = dt.datetime(2024, 1, 1, 12, 0)
+    card = ("Data Engineer", "50.000 €", "desc", "4.0", "Firm", "Berlin")
+    first = [(1, t0, 0, *card, "https://x/1"), (2, t0 + dt.timedelta(days=20), 0, *card, "https://x/2")]
+    late = [(1, t0, 1, *card, "https://x/3")]
+    root = run_folder(spark, "test-late")
+    job = ingest.ListingIngest(spark, root)
+    job.process(spark.createDataFrame(first, LISTING_SCHEMA), 0)
+    assert job.result().count() == 1
+    job.process(spark.createDataFrame(late, LISTING_SCHEMA), 1)
+    assert job.result().count() == 1
+    assert [r.url for r in job.late_cards().collect()] == ["https://x/3"]
+    job.emit(2, close_all=True)
+    assert job.result().count() == 2

@@ -34,6 +34,7 @@ from wagelake.streaming.common import (
 DEFAULT_HORIZON = "12 days"
 _LEDGER = T.StructType([T.StructField("run_id", T.LongType(), True)])
 _PROGRESS = T.StructType([T.StructField("max_seen", T.TimestampType(), True)])
+_PENDING = T.StructType(LISTING_SCHEMA.fields + [T.StructField("_late", T.BooleanType(), True)])
 
 
 class ListingIngest:
@@ -44,13 +45,13 @@ class ListingIngest:
     batch N's cards.  Work per batch is therefore proportional to the open
     runs, not to everything landed.  A card of a run that was already emitted
     (one arriving later than the horizon allows) cannot change appended rows;
-    it is kept in a ``late`` table instead of being dropped or emitted twice.
+    it is kept, flagged late, in the pending version of the batch it arrived
+    in, instead of being dropped or emitted twice.
     """
 
     def __init__(self, spark: SparkSession, root: str, horizon: str = DEFAULT_HORIZON):
         self.spark = spark
         self.pending = f"{root}/pending"
-        self.late = f"{root}/late"
         self.ledger = f"{root}/ledger"
         self.progress = f"{root}/progress"
         self.dataset = f"{root}/dataset"
@@ -65,12 +66,22 @@ class ListingIngest:
     def emit(self, batch_id: int, batch: DataFrame | None = None, close_all: bool = False) -> None:
         """Add ``batch`` to the open runs, then conform and append every run that is closed."""
         emitted = read_partitioned(self.spark, self.ledger, _LEDGER).where(F.col("batch_id") < batch_id)
-        carried = self._latest_before(self.pending, LISTING_SCHEMA, batch_id)
-        arriving = carried if batch is None else carried.unionByName(batch.select(*LISTING_SCHEMA.fieldNames()))
-        write_batch_partition(arriving.join(emitted, "run_id", "left_semi"), self.late, batch_id)
-        write_batch_partition(arriving.join(emitted, "run_id", "left_anti"), self.pending, batch_id)
-        rows = read_partitioned(self.spark, self.pending, LISTING_SCHEMA).where(
-            F.col("batch_id") == batch_id).drop("batch_id")
+        # Cards still open: the last pending version without the runs emitted since.
+        carried = (
+            self._latest_before(self.pending, _PENDING, batch_id)
+            .where(~F.col("_late"))
+            .join(emitted, "run_id", "left_anti")
+            .select(*LISTING_SCHEMA.fieldNames(), F.lit(False).alias("_late"))
+        )
+        flagged = carried
+        if batch is not None:
+            late = emitted.select("run_id", F.lit(True).alias("_late"))
+            arriving = batch.select(*LISTING_SCHEMA.fieldNames()).join(late, "run_id", "left").select(
+                *LISTING_SCHEMA.fieldNames(), F.coalesce(F.col("_late"), F.lit(False)).alias("_late"))
+            flagged = carried.unionByName(arriving)
+        write_batch_partition(flagged, self.pending, batch_id)
+        rows = read_partitioned(self.spark, self.pending, _PENDING).where(
+            (F.col("batch_id") == batch_id) & ~F.col("_late")).drop("batch_id", "_late")
 
         prev_seen = self._latest_before(self.progress, _PROGRESS, batch_id)
         seen = rows.agg(F.max("fetched_at").alias("max_seen")).unionByName(prev_seen).agg(
@@ -96,7 +107,9 @@ class ListingIngest:
         return read_partitioned(self.spark, self.dataset, TYPED_SCHEMA).drop("batch_id")
 
     def late_cards(self) -> DataFrame:
-        return read_partitioned(self.spark, self.late, LISTING_SCHEMA).drop("batch_id")
+        """Cards that arrived after their run was emitted; each is flagged only in the batch it arrived in."""
+        pending = read_partitioned(self.spark, self.pending, _PENDING)
+        return pending.where(F.col("_late")).drop("_late", "batch_id")
 
 
 def ingest_folder(spark: SparkSession, folder: str, root: str, pattern: str = "*.parquet",
