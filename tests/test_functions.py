@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from decimal import Decimal
+
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,3 +96,34 @@ def test_normalize_text(spark):
     df = spark.createDataFrame(rows, "t string")
     got = [r[0] for r in df.select(normalize_text("t")).collect()]
     assert got == ["data engineer", "data engineer", "data engineer", "strasse", None]
+
+
+_ALPHABET = "0123456789-.,  €$Kk\t٥٠x+e"
+
+
+def _py_first_number(text):
+    if text is None:
+        return None
+    runs = re.findall(r"[0-9]+", re.sub(r"[^0-9\-]", "", text))
+    if not runs or int(runs[0]) > 2**63 - 1:
+        return None
+    return int(runs[0])
+
+
+def _py_typed(text, bits=64):
+    if text is None or not re.fullmatch(r"[ \t\n\x0b\f\r]*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)[ \t\n\x0b\f\r]*", text):
+        return None
+    value = int(Decimal(text.strip(" \t\n\x0b\f\r")))
+    return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(st.one_of(st.none(), st.text(alphabet=_ALPHABET, max_size=24)), min_size=1, max_size=40))
+def test_parsers_agree_with_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    rows = df.select("v", first_number("v").alias("n"), typed_number("v", T.LongType()).alias("b"),
+                     typed_number("v", T.IntegerType()).alias("i")).collect()
+    for r in rows:
+        assert r.n == _py_first_number(r.v), r.v
+        assert r.b == _py_typed(r.v), r.v
+        assert r.i == _py_typed(r.v, 32), r.v
