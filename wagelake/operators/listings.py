@@ -81,9 +81,14 @@ def run_quota(df: DataFrame, run: str = "run_id", pos: str = "card_pos", url: st
 
 
 def run_quota_listings(listings: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` unique, complete cards of each run: run_id, url, card_pos, rank."""
+    """The first ``n`` unique, complete cards of each run: run_id, url, card_pos, rank.
+
+    The cards are shuffled once, by run: both the per-URL minimum and the
+    ranking then run inside each run's partition.  A run holds a few dozen
+    cards, so a map-side combine before the shuffle would save little.
+    """
     complete = listings.where(has_required_fields()).select("run_id", "url", "card_pos")
-    firsts = complete.groupBy("run_id", "url").agg(F.min("card_pos").alias("card_pos"))
+    firsts = complete.repartition("run_id").groupBy("run_id", "url").agg(F.min("card_pos").alias("card_pos"))
     return run_quota(firsts, n=n).select("run_id", "url", "card_pos", F.col("rank").cast("int"))
 
 
