@@ -157,3 +157,16 @@ def test_drop_seen_urls(spark):
     batch = spark.createDataFrame([("a",), ("b",), (None,)], "url string")
     seen = spark.createDataFrame([("a",), (None,)], "url string")
     assert sorted(r.url or "" for r in drop_seen_urls(batch, seen).collect()) == ["", "b"]
+
+
+def test_calendar_fields_do_not_depend_on_the_session_time_zone(spark):
+    folder = str(data_root() / "sf0.01")
+    jobs = [reports.daily_listing_counts, reports.listing_batch_conform, reports.listing_salary_changes]
+    utc = [sorted(j(spark, folder).collect(), key=repr) for j in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        other = [sorted(j(spark, folder).collect(), key=repr) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for a, b in zip(utc, other):
+        assert a == b
