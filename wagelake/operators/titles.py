@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelake.functions.text import normalize_text
+from wagelake.sources.tables import shared_root
 
 # Seniority words dropped by the loosest stage.
 SENIORITY_WORDS = ["senior", "sr", "junior", "jr", "lead", "principal", "staff", "head of", "chief"]
@@ -54,8 +55,11 @@ def match_titles(listings: DataFrame, history: DataFrame) -> DataFrame:
     canon = history.where(F.col("job_title").isNotNull()).groupBy("job_title").agg(
         F.count(F.lit(1)).alias("_weight")
     )
-    canon_keys = title_keys(canon)
-    out = title_keys(listed)
+    # Each side's keys feed four joins; checkpointing them runs the Unicode
+    # normalization once per distinct title instead of once per join.
+    shared_root(listings.sparkSession)
+    canon_keys = title_keys(canon).checkpoint()
+    out = title_keys(listed).checkpoint()
     for i, stage in enumerate(STAGES):
         best = canon_keys.where(F.col(stage).isNotNull() & (F.col(stage) != "")).groupBy(stage).agg(
             F.max(F.struct("_weight", F.col("job_title"))).alias("_best")
