@@ -65,15 +65,18 @@ _STATE_SCHEMA = T.StructType(
 )
 
 
-_MANIFEST = T.StructType([T.StructField("bucket", T.IntegerType(), True)])
+_MANIFEST = T.StructType([T.StructField("bucket", T.IntegerType(), True),
+                          T.StructField("buckets", T.IntegerType(), True)])
 
 
 class ListingUpsert:
     """Merges each micro-batch into a listings table keyed by URL.
 
-    The table is split into ``buckets`` by a hash of the URL and stored as
+    The table is split into buckets by a hash of the URL and stored as
     (batch_id, bucket) partitions; a small manifest records which buckets each
-    batch rewrote.  Batch N merges its rows only into the buckets it touches:
+    batch rewrote, and the bucket count, which stays fixed for the life of the
+    table (by default the session's shuffle partition count when the table is
+    first written).  Batch N merges its rows only into the buckets it touches:
     for each, it reads that bucket's latest version before N, merges, and
     writes version N of the bucket.  Untouched buckets are neither read nor
     written, so a small micro-batch costs little however large the table is.
@@ -83,15 +86,22 @@ class ListingUpsert:
     sightings, so a late row updates the counts but not the fields.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.table = f"{root}/listings"
         self.manifest = f"{root}/manifest"
         self.checkpoint = f"{root}/checkpoint"
         self.buckets = buckets
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("url"), F.lit(self.buckets)).cast("int")
+    def _bucket_count(self) -> int:
+        """The table's bucket count: as first written, else as asked, else the shuffle partition count."""
+        stored = read_partitioned(self.spark, self.manifest, _MANIFEST).agg(F.max("buckets")).collect()[0][0]
+        if stored:
+            return int(stored)
+        return int(self.buckets or self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _bucket(self, count: int) -> F.Column:
+        return F.pmod(F.xxhash64("url"), F.lit(count)).cast("int")
 
     def _state(self) -> DataFrame:
         schema = T.StructType(_STATE_SCHEMA.fields + [T.StructField("bucket", T.IntegerType(), True)])
@@ -105,7 +115,8 @@ class ListingUpsert:
         return m.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = listing_current_state(batch).withColumn("bucket", self._bucket())
+        count = self._bucket_count()
+        fresh = listing_current_state(batch).withColumn("bucket", self._bucket(count))
         touched = fresh.select("bucket").distinct()
         live = self._live(before=batch_id).join(touched, "bucket", "left_semi")
         prev = self._state().join(live, ["bucket", "batch_id"], "left_semi").drop("batch_id")
@@ -134,7 +145,7 @@ class ListingUpsert:
             .partitionBy("batch_id", "bucket")
             .parquet(self.table)
         )
-        write_batch_partition(touched, self.manifest, batch_id)
+        write_batch_partition(touched.withColumn("buckets", F.lit(count)), self.manifest, batch_id)
 
     def start(self, cards: DataFrame, once: bool = True):
         writer = cards.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
