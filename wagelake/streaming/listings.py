@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wagelake.functions.timeparts import utc_date
 from wagelake.operators.listings import CURRENT_ORDER, listing_current_state
 from wagelake.schema import LISTING_COLUMNS, LISTING_SCHEMA
 from wagelake.sources.tables import run_folder
