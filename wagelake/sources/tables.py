@@ -40,12 +40,12 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_wagelake_checkpoints"
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_wagelake_checkpoints"
+        # DataFrame.checkpoint() needs the folder set on the context as well.
+        sc.setCheckpointDir(base)
+        root = sc.getCheckpointDir() or base
     return root.rstrip("/")
 
 
