@@ -142,3 +142,36 @@ def test_ingest_keeps_a_card_of_an_emitted_run_aside(spark):
     assert [r.url for r in job.late_cards().collect()] == ["https://x/3"]
     job.emit(2, close_all=True)
     assert job.result().count() == 2
+
+
+def test_incremental_refresh_equals_batch_marts_and_ids_stay_unique(spark):
+    from wagelake.operators.dimensions import dim_employees, dim_jobs, fact_salaries
+    from wagelake.operators.marts import build_marts
+    from wagelake.sources.tables import catalog_table
+
+    raw = spark.read.schema(RAW_TEXT_SCHEMA).parquet(str(data_root() / "odd" / "salary_history.parquet"))
+    root = run_folder(spark, "test-refresh")
+    landing = f"{root}/landing"
+    for i in range(3):
+        raw.where(F.abs(F.hash(*raw.columns)) % 3 == i).coalesce(1).write.mode("append").parquet(landing)
+        time.sleep(1)
+    job = refresh.IncrementalRefresh(spark, f"{root}/job", database="refresh_probe")
+    spark.sql("CREATE DATABASE IF NOT EXISTS refresh_probe")
+    run_to_end(job.start(landed_files(spark, landing, RAW_TEXT_SCHEMA, max_files_per_trigger=1)))
+    typed = type_history(raw)
+    want = build_marts(fact_salaries(typed), dim_jobs(typed), dim_employees(typed))
+    for name, df in want.items():
+        assert_same_bag(catalog_table(spark, name, "refresh_probe").collect(), df.collect(), name)
+    silver = job.silver()
+    ids = [r.salary_id for r in silver["salaries"].select("salary_id").collect()]
+    assert sorted(ids) == list(range(raw.count()))
+    assert silver["jobs"].count() == dim_jobs(typed).count()
+    assert silver["employees"].count() == dim_employees(typed).count()
+    # Replaying the last batch leaves the tables as they are.
+    files = [f.removeprefix("file:") for f in spark.read.parquet(landing).inputFiles()]
+    last_file = max(files, key=os.path.getmtime)
+    last = spark.read.parquet(f"{root}/job/progress").agg(F.max("batch_id")).first()[0]
+    job.process(spark.read.schema(RAW_TEXT_SCHEMA).parquet(last_file), last)
+    assert sorted(r.salary_id for r in job.silver()["salaries"].select("salary_id").collect()) == sorted(ids)
+    for name, df in want.items():
+        assert_same_bag(catalog_table(spark, name, "refresh_probe").collect(), df.collect(), name)

@@ -27,6 +27,32 @@ def with_surrogate_id(df: DataFrame, id_col: str) -> DataFrame:
     return df.withColumn(id_col, F.monotonically_increasing_id())
 
 
+def with_dense_ids(df: DataFrame, id_col: str, base: int = 0) -> tuple[DataFrame, int]:
+    """Append ids ``base``, ``base + 1``, ... and return the rows with the number of rows.
+
+    Dense ids let a table grow batch by batch with ids that stay unique across
+    batches: each batch starts where the previous one ended.  One pass counts
+    the rows of each input partition; the per-partition start offsets (one row
+    per partition, so their size is bounded by the partition count) are then
+    broadcast and added to each row's position in its partition.  ``df`` must
+    scan the same rows in the same partitions on every evaluation, as a read
+    of written files does.
+    """
+    spark = df.sparkSession
+    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    counts = sorted((r[0], r[1]) for r in tagged.groupBy("_pid").count().collect())
+    offsets, running = [], base
+    for pid, n in counts:
+        offsets.append((pid, running))
+        running += n
+    starts = spark.createDataFrame(offsets, "_pid int, _start long")
+    position = F.col("_mono") - F.col("_pid").cast("long") * F.lit(1 << 33)
+    out = tagged.join(F.broadcast(starts), "_pid").select(
+        *df.columns, (F.col("_start") + position).alias(id_col)
+    )
+    return out, running - base
+
+
 def dimension(df: DataFrame, columns: list[str], id_col: str) -> DataFrame:
     """Distinct combinations of ``columns`` (NULL equal to NULL), each with an id.
 
