@@ -170,3 +170,16 @@ def test_calendar_fields_do_not_depend_on_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     for a, b in zip(utc, other):
         assert a == b
+
+
+def test_surrogate_and_dense_ids_are_unique_after_repartitioning(spark):
+    from wagelake.operators.dimensions import with_dense_ids, with_surrogate_id
+
+    df = spark.range(5000).repartition(7)
+    ids = [r.sid for r in with_surrogate_id(df, "sid").select("sid").collect()]
+    assert len(ids) == len(set(ids)) == 5000 and None not in ids
+    path = f"{run_folder(spark, 'test-dense')}/t"
+    df.write.parquet(path)
+    dense, n = with_dense_ids(spark.read.parquet(path), "did", base=100)
+    assert n == 5000
+    assert sorted(r.did for r in dense.select("did").collect()) == list(range(100, 5100))
