@@ -183,3 +183,13 @@ def test_surrogate_and_dense_ids_are_unique_after_repartitioning(spark):
     dense, n = with_dense_ids(spark.read.parquet(path), "did", base=100)
     assert n == 5000
     assert sorted(r.did for r in dense.select("did").collect()) == list(range(100, 5100))
+
+
+def test_scraper_field_names_are_renamed(spark):
+    from wagelake.operators.listings import from_scraper_fields
+
+    df = spark.createDataFrame([("T", "50.000 €", "x", "4.1", "Firm", "Berlin", "https://x/1")],
+                               "`Job Title` string, `Salary Estimate` string, `Job Description` string, "
+                               "Rating string, `Company Name` string, Location string, URL string")
+    assert from_scraper_fields(df).columns == ["job_title", "salary_estimate", "job_description", "rating",
+                                               "company_name", "location", "url"]

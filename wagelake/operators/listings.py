@@ -24,6 +24,23 @@ from wagelake.functions.timeparts import utc_date, utc_year
 from wagelake.schema import LISTING_COLUMNS, RAW_COLUMNS, REQUIRED_LISTING_FIELDS, TYPED_SCHEMA
 
 
+# Field names of a listing batch as the scraper emits it, and the column each becomes.
+SCRAPER_FIELD_NAMES = {
+    "Job Title": "job_title",
+    "Salary Estimate": "salary_estimate",
+    "Job Description": "job_description",
+    "Rating": "rating",
+    "Company Name": "company_name",
+    "Location": "location",
+    "URL": "url",
+}
+
+
+def from_scraper_fields(batch: DataFrame) -> DataFrame:
+    """Rename a batch with the scraper's field names to the listing column names."""
+    return batch.withColumnsRenamed({k: v for k, v in SCRAPER_FIELD_NAMES.items() if k in batch.columns})
+
+
 def has_required_fields(fields: list[str] = REQUIRED_LISTING_FIELDS) -> Column:
     """True when every required field is non-NULL; empty text counts as present."""
     cond = F.lit(True)
