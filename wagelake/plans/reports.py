@@ -176,8 +176,10 @@ def listing_current_state(spark: SparkSession, data_dir: str, root: str | None =
     table that merging them run by run would, and rerunning the merge after a
     stop rewrites the same table version.
     """
-    job = ListingUpsert(spark, root or run_folder(spark, "listings-table"))
-    job.process(inputs.listings(spark, data_dir), 0)
+    cards = inputs.listings(spark, data_dir)
+    # One bucket per input split keeps buckets near the split size at any scale.
+    job = ListingUpsert(spark, root or run_folder(spark, "listings-table"), buckets=cards.rdd.getNumPartitions())
+    job.process(cards, 0)
     return job.current().select(
         "url", "run_id", "fetched_at", "card_pos", "job_title", "salary_estimate", "job_description", "rating",
         "company_name", "location", "first_seen", "sightings",
