@@ -11,6 +11,7 @@ typed copy instead of re-parsing the raw text.
 
 from __future__ import annotations
 
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from wagelake.sources.tables import (
     overwrite_table,
     publish_table,
     run_folder,
+    run_together,
 )
 
 
@@ -56,10 +58,11 @@ def normalize(typed: DataFrame, silver_root: str, fmt: str = "parquet") -> dict[
         "jobs": dim_jobs(typed),
         "salaries": fact_salaries(typed),
     }
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{root}/{name}"
-        overwrite_table(df, paths[name], fmt=fmt, merge_schema=True)
+    paths = {name: f"{root}/{name}" for name in tables}
+    run_together({
+        name: (lambda df=df, path=paths[name]: overwrite_table(df, path, fmt=fmt, merge_schema=True))
+        for name, df in tables.items()
+    })
     return paths
 
 
@@ -82,15 +85,15 @@ def publish(spark: SparkSession, silver_paths: dict[str, str], fmt: str = "parqu
     catalog database.
     """
     db = database or catalog_database(spark)
-    for name in SILVER_NAMES:
-        load_snapshot(spark, silver_paths[name], name, fmt, db)
+    run_together({
+        name: (lambda name=name: load_snapshot(spark, silver_paths[name], name, fmt, db)) for name in SILVER_NAMES
+    })
     rollup_path = run_folder(spark, "salary-rollup")
     salary_rollup(spark.table(f"`{db}`.`salaries`")).write.parquet(rollup_path)
     marts = build_marts(
         spark.read.parquet(rollup_path), spark.table(f"`{db}`.`jobs`"), spark.table(f"`{db}`.`employees`")
     )
-    for name in MART_NAMES:
-        publish_table(marts[name], name, db)
+    run_together({name: (lambda name=name: publish_table(marts[name], name, db)) for name in MART_NAMES})
     return db
 
 

@@ -10,7 +10,8 @@ which on a cluster names storage every executor can reach.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,20 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def run_together(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions from parallel driver threads and return their results.
+
+    Spark schedules jobs from several threads side by side, so independent
+    writes share the cluster instead of queueing one after another; a small
+    write no longer leaves most executors idle.  The first failure is raised.
+    """
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
                schema: T.StructType | None = None) -> DataFrame:
     """Read a path-addressed table; with ``schema`` the stored columns are read under it."""

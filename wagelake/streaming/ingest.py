@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from wagelake.operators.listings import listing_batch_conform
 from wagelake.plans.inputs import table_path
 from wagelake.schema import LISTING_SCHEMA, TYPED_SCHEMA
-from wagelake.sources.tables import run_folder
+from wagelake.sources.tables import run_folder, run_together
 from wagelake.streaming.common import (
     landed_files,
     last_batch_id,
@@ -93,8 +93,11 @@ class ListingIngest:
                 F.col("batch_id") == batch_id).agg(F.max("max_seen")).scalar() - F.expr(f"INTERVAL {self.horizon}")
             runs = runs.where(F.col("_last") < cut)
         closed = runs.select("run_id")
-        write_batch_partition(listing_batch_conform(rows.join(closed, "run_id", "left_semi")), self.dataset, batch_id)
-        write_batch_partition(closed, self.ledger, batch_id)
+        run_together({
+            "dataset": lambda: write_batch_partition(
+                listing_batch_conform(rows.join(closed, "run_id", "left_semi")), self.dataset, batch_id),
+            "ledger": lambda: write_batch_partition(closed, self.ledger, batch_id),
+        })
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.emit(batch_id, batch)

@@ -21,7 +21,7 @@ from wagelake.schema import (
     SALARY_ID,
     TYPED_SCHEMA,
 )
-from wagelake.sources.tables import audit_tables, catalog_database, publish_table, run_folder
+from wagelake.sources.tables import audit_tables, catalog_database, publish_table, run_folder, run_together
 from wagelake.streaming.common import (
     landed_files,
     latest_version,
@@ -147,8 +147,8 @@ class IncrementalRefresh:
             latest_version(spark, self._path("jobs"), _JOBS),
             latest_version(spark, self._path("employees"), _EMPLOYEES),
         )
-        for name in MART_NAMES:
-            publish_table(marts[name], name, self.database)
+        run_together({name: (lambda name=name: publish_table(marts[name], name, self.database))
+                      for name in MART_NAMES})
 
     def start(self, raw: DataFrame, once: bool = True):
         writer = raw.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
