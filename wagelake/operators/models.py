@@ -1,10 +1,12 @@
 """Learned views of the salary dataset: salary prediction and experience-level imputation.
 
-Both are Spark ML pipelines, trained and applied on executors: categorical
-columns go through ``StringIndexer`` (NULL and unseen values get their own
-bucket, since scraped rows lack most of them) and ``OneHotEncoder`` into
-sparse vectors; the estimators optimize with distributed L-BFGS, one pass of
-``treeAggregate`` per iteration, so training never brings rows to the driver.
+Both are Spark ML pipelines, trained and applied on executors.  Categorical
+columns are hashed into one sparse vector (``FeatureHasher``), so there is no
+vocabulary of titles or locations to collect on the driver however many
+distinct values the data holds; a missing value is a category of its own,
+since scraped rows lack most columns.  The estimators optimize with
+distributed L-BFGS, one ``treeAggregate`` pass per iteration, so training
+never brings rows to the driver.
 Titles are matched after light normalization (lower case, collapsed white
 space) so that spelling variants share a category.
 """
@@ -14,7 +16,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +39,13 @@ def _categorical(df: DataFrame, columns: list[str]) -> DataFrame:
     return out
 
 
-def _encoders(columns: list[str]) -> list:
-    stages = []
-    for c in columns:
-        stages.append(StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_i", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"_{c}_i", outputCol=f"_{c}_v", handleInvalid="keep"))
-    return stages
+# Width of the hashed feature vector; collisions among a few thousand frequent values are rare.
+HASHED_FEATURES = 1 << 18
+
+
+def _hasher(columns: list[str]) -> FeatureHasher:
+    cols = [f"_{c}" for c in columns]
+    return FeatureHasher(inputCols=cols, categoricalCols=cols, outputCol="_features", numFeatures=HASHED_FEATURES)
 
 
 def salary_features(typed: DataFrame) -> DataFrame:
@@ -60,8 +63,8 @@ def train_salary_model(typed: DataFrame, reg_param: float = 0.01, max_iter: int
     labelled = salary_features(typed).where(F.col("salary_in_usd") > 0).withColumn(
         "_label", F.log(F.col("salary_in_usd").cast("double"))
     )
-    stages = _encoders(cats) + [
-        VectorAssembler(inputCols=[f"_{c}_v" for c in cats], outputCol="_features"),
+    stages = [
+        _hasher(cats),
         LinearRegression(featuresCol="_features", labelCol="_label", predictionCol="_log_pred",
                          regParam=reg_param, elasticNetParam=0.0, maxIter=max_iter),
     ]
@@ -111,8 +114,9 @@ def train_level_model(typed: DataFrame, reg_param: float = 0.01, max_iter: int =
     """Fit a multinomial logistic regression of experience level on title and salary band."""
     cats = ["_title", "_band"]
     labelled = level_features(typed.where(F.col("experience_level").isNotNull()))
-    stages = [StringIndexer(inputCol="experience_level", outputCol="_level_i")] + _encoders(cats) + [
-        VectorAssembler(inputCols=[f"_{c}_v" for c in cats], outputCol="_features"),
+    stages = [
+        StringIndexer(inputCol="experience_level", outputCol="_level_i"),
+        _hasher(cats),
         LogisticRegression(featuresCol="_features", labelCol="_level_i", predictionCol="_level_p",
                            family="multinomial", regParam=reg_param, maxIter=max_iter),
     ]
