@@ -294,7 +294,8 @@ def listing_salary_by_location(listings: DataFrame) -> DataFrame:
 
 def unknown_listing_titles(listings: DataFrame, history: DataFrame) -> DataFrame:
     """Listing titles that no salary row carries exactly, with rows and distinct URLs."""
-    known = history.select("job_title").where(F.col("job_title").isNotNull())
+    # Distinct first: a title held by a tenth of all rows is then one row in the join.
+    known = history.select("job_title").where(F.col("job_title").isNotNull()).distinct()
     per_title = listings.where(F.col("job_title").isNotNull()).groupBy("job_title").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("url").alias("distinct_urls")
     )
