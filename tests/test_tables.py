@@ -102,3 +102,16 @@ def test_inferred_csv_drifts_to_double(spark):
     write_csv(df, base)
     inferred = read_csv_inferred(spark, base)
     assert dict(inferred.dtypes) == {"work_year": "int", "remote_ratio": "double"}
+
+
+def test_register_table_names_files_without_copying_or_deleting(spark):
+    from wagelake.sources.tables import load_snapshot, register_table
+
+    first = f"{run_folder(spark, 'test-register')}/t"
+    second = f"{run_folder(spark, 'test-register')}/t"
+    spark.createDataFrame([(1,)], "a int").write.parquet(first)
+    spark.createDataFrame([(2,), (3,)], "a int").write.parquet(second)
+    assert register_table(spark, first, "register_probe").collect() == [(1,)]
+    assert sorted(register_table(spark, second, "register_probe").collect()) == [(2,), (3,)]
+    assert spark.read.parquet(first).collect() == [(1,)]
+    assert load_snapshot(spark, first, "snapshot_probe").collect() == [(1,)]

@@ -24,7 +24,7 @@ from wagelake.schema import MART_NAMES, SILVER_NAMES
 from wagelake.sources.tables import (
     audit_tables,
     catalog_database,
-    load_snapshot,
+    register_table,
     overwrite_table,
     publish_table,
     run_folder,
@@ -77,17 +77,18 @@ def publish(spark: SparkSession, silver_paths: dict[str, str], fmt: str = "parqu
             database: str | None = None) -> str:
     """Analyze job: silver tables to the five marts, each stored under its name.
 
-    The silver tables are first loaded as named snapshots (replacing older
-    copies), so the marts of one run all read the same version of silver.
+    The silver tables are first named in the catalog (replacing older
+    definitions) as external tables over this run's silver folders, so the
+    marts of one run all read the same version of silver and no table is
+    copied.
     The fact snapshot is then scanned once into a roll-up of salary sums and
     counts per (title, residence, year), written as a table, and all five
     marts are computed from that roll-up and the two dimensions.  Returns the
     catalog database.
     """
     db = database or catalog_database(spark)
-    run_together({
-        name: (lambda name=name: load_snapshot(spark, silver_paths[name], name, fmt, db)) for name in SILVER_NAMES
-    })
+    for name in SILVER_NAMES:
+        register_table(spark, silver_paths[name], name, fmt, db)
     rollup_path = run_folder(spark, "salary-rollup")
     salary_rollup(spark.table(f"`{db}`.`salaries`")).write.parquet(rollup_path)
     marts = build_marts(

@@ -15,6 +15,7 @@ from wagelake.sources.tables import (
     read_optional_csv,
     read_table,
     refuse_own_input,
+    register_table,
     run_folder,
     shared_root,
     write_csv,
@@ -36,6 +37,7 @@ __all__ = [
     "read_optional_csv",
     "read_table",
     "refuse_own_input",
+    "register_table",
     "run_folder",
     "shared_root",
     "write_csv",

@@ -269,6 +269,21 @@ def load_snapshot(spark: SparkSession, path: str, name: str, fmt: str = "parquet
     return publish_table(read_table(spark, path, fmt), name, database)
 
 
+def register_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
+                   database: str | None = None) -> DataFrame:
+    """Name the table stored at ``path`` in the catalog, replacing an earlier definition; no data is copied.
+
+    The catalog entry is external: dropping or replacing it never deletes
+    files.  Pointed at a folder that one run wrote and no later run
+    rewrites, it is a snapshot of that run without the cost of a copy.
+    """
+    db = database or catalog_database(spark)
+    qualified = f"`{db}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.catalog.createTable(f"{db}.{name}", path=path, source=fmt)
+    return spark.table(qualified)
+
+
 def audit_tables(spark: SparkSession, names: Iterable[str], database: str | None = None) -> DataFrame:
     """List stored catalog tables among ``names`` with the number of rows each holds."""
     db = database or catalog_database(spark)
