@@ -46,6 +46,7 @@ CASES = [
     ("title_fanout", reports.title_fanout, summaries.TITLE_FANOUT_SQL),
     ("residence_fanout", reports.residence_fanout, summaries.RESIDENCE_FANOUT_SQL),
     ("mart_fanout_effect", reports.mart_fanout_effect, summaries.MART_FANOUT_EFFECT_SQL),
+    ("implied_usd_rates", reports.implied_usd_rates, summaries.IMPLIED_USD_RATES_SQL),
     ("history_profile", reports.history_profile, quality.HISTORY_PROFILE_SQL),
     ("duplicate_history_rows", reports.duplicate_history_rows, quality.DUPLICATE_HISTORY_ROWS_SQL),
     ("listing_required_fields", reports.listing_required_fields, listings.LISTING_REQUIRED_FIELDS_SQL),

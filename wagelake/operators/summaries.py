@@ -356,3 +356,30 @@ SELECT coalesce(m.dimension, r.dimension) AS dimension, coalesce(m.group_value,
        mart_avg_salary, mart_count, raw_avg_salary, raw_count,
        CASE WHEN raw_avg_salary <> 0 THEN mart_avg_salary / raw_avg_salary END AS avg_ratio
 FROM m FULL OUTER JOIN r ON m.dimension = r.dimension AND m.group_value IS NOT DISTINCT FROM r.group_value"""
+
+
+def implied_usd_rates(typed: DataFrame) -> DataFrame:
+    """US dollars per unit of each currency and year, implied by rows that carry both salaries.
+
+    The marts average salaries across currencies; this rate (total
+    ``salary_in_usd`` over total ``salary`` of the rows where both are
+    positive) lets a reader convert a currency's salaries, scraped ``EUR``
+    rows included, to dollars.  The ratio of sums weights each row by its
+    salary, so a few rows with odd salaries move it little.
+    """
+    both = typed.where((F.col("salary") > 0) & (F.col("salary_in_usd") > 0))
+    out = both.groupBy("salary_currency", "work_year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("salary_in_usd").cast(T.DecimalType(38, 0))).alias("_usd"),
+        F.sum(F.col("salary").cast(T.DecimalType(38, 0))).alias("_local"),
+    )
+    return out.select(
+        "salary_currency", "work_year", "rows",
+        (F.col("_usd").cast("double") / F.col("_local").cast("double")).alias("usd_per_unit"),
+    )
+
+
+IMPLIED_USD_RATES_SQL = f"""{_TYPED}
+SELECT salary_currency, work_year, count(*) AS rows,
+       CAST(sum(salary_in_usd) AS DOUBLE) / CAST(sum(salary) AS DOUBLE) AS usd_per_unit
+FROM typed WHERE salary > 0 AND salary_in_usd > 0 GROUP BY 1, 2"""

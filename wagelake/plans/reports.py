@@ -106,6 +106,11 @@ def mart_fanout_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.mart_fanout_effect(inputs.typed_history(spark, data_dir))
 
 
+def implied_usd_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US dollars per unit of each currency and year, from rows carrying both salaries."""
+    return summaries.implied_usd_rates(inputs.typed_history(spark, data_dir))
+
+
 def approx_salary_quantiles_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate US-dollar salary quartiles and 90th percentile per level."""
     return sketches.approx_salary_quantiles_by_experience(inputs.typed_history(spark, data_dir))
