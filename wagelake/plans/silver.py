@@ -146,8 +146,11 @@ def salaries_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Publish one mart and return it, in order, as computed from the input (what was stored)."""
     _, jobs, employees, salaries = _typed_silver(spark, data_dir)
-    return sort_mart(publish_table(build_mart(name, salaries, jobs, employees), name), name)
+    mart = build_mart(name, salaries, jobs, employees)
+    publish_table(mart, name)
+    return sort_mart(mart, name)
 
 
 def avg_salary_by_job_title(spark: SparkSession, data_dir: str) -> DataFrame:

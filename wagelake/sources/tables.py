@@ -285,7 +285,12 @@ def register_table(spark: SparkSession, path: str, name: str, fmt: str = "parque
 
 
 def audit_tables(spark: SparkSession, names: Iterable[str], database: str | None = None) -> DataFrame:
-    """List stored catalog tables among ``names`` with the number of rows each holds."""
+    """List stored catalog tables among ``names`` with the number of rows each holds.
+
+    The counts are taken when the audit runs and returned as a small table of
+    their own, so the listing stays what was stored then even if a later job
+    replaces one of the tables.
+    """
     db = database or catalog_database(spark)
     stored = {t.name for t in spark.catalog.listTables(db)}
     parts = [
@@ -294,9 +299,10 @@ def audit_tables(spark: SparkSession, names: Iterable[str], database: str | None
         for n in names
         if n in stored
     ]
+    schema = "table_name string, row_count bigint"
     if not parts:
-        return spark.createDataFrame([], "table_name string, row_count bigint")
+        return spark.createDataFrame([], schema)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return spark.createDataFrame([tuple(r) for r in out.collect()], schema)
