@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -84,8 +85,9 @@ def _brute_components(names, links):
     return {n: (min(g), len(g)) for g in groups.values() for n in g}
 
 
-def test_company_alias_groups_match_union_find(spark):
-    listings = inputs.listings(spark, str(data_root() / "sf0.01"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_company_alias_groups_match_union_find(spark, folder):
+    listings = inputs.listings(spark, str(data_root() / folder))
     got = {r.company_name: (r.group_name, r.group_size)
            for r in components.company_alias_groups(listings).collect()}
     rows = listings.select("company_name", "url").where("company_name IS NOT NULL").collect()
