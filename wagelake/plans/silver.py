@@ -154,7 +154,7 @@ def _publish_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def avg_salary_by_job_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mart: mean salary per title over the title join, published and read back in order."""
+    """Mart: mean salary per title over the title join, published, and returned highest first."""
     return _publish_one(spark, data_dir, "avg_salary_by_job_title")
 
 
