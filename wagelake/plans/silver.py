@@ -146,15 +146,13 @@ def salaries_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Publish one mart and return it, in order, as computed from the input (what was stored)."""
+    """Publish one mart and return the stored rows in the mart's order."""
     _, jobs, employees, salaries = _typed_silver(spark, data_dir)
-    mart = build_mart(name, salaries, jobs, employees)
-    publish_table(mart, name)
-    return sort_mart(mart, name)
+    return sort_mart(publish_table(build_mart(name, salaries, jobs, employees), name), name)
 
 
 def avg_salary_by_job_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mart: mean salary per title over the title join, published, and returned highest first."""
+    """Mart: mean salary per title over the title join, published and read back highest first."""
     return _publish_one(spark, data_dir, "avg_salary_by_job_title")
 
 

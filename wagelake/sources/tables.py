@@ -255,12 +255,19 @@ def catalog_database(spark: SparkSession, name: str = "wagelake") -> str:
 
 
 def publish_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
-    """Store a result as a catalog table under ``name``, replacing an earlier version."""
+    """Store a result as a catalog table under ``name``, replacing an earlier version.
+
+    The rows go to a new folder of their own, and the catalog name is then
+    pointed at it.  A reader holding the earlier version keeps reading intact
+    files, and the published version never changes once written.  Returns
+    the stored rows.
+    """
     spark = df.sparkSession
     db = database or catalog_database(spark)
-    qualified = f"`{db}`.`{name}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
-    return spark.table(qualified)
+    path = run_folder(spark, f"table-{db}-{name}")
+    df.write.format("parquet").save(path)
+    register_table(spark, path, name, "parquet", db)
+    return spark.read.parquet(path)
 
 
 def load_snapshot(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
