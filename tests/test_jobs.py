@@ -193,3 +193,20 @@ def test_scraper_field_names_are_renamed(spark):
                                "Rating string, `Company Name` string, Location string, URL string")
     assert from_scraper_fields(df).columns == ["job_title", "salary_estimate", "job_description", "rating",
                                                "company_name", "location", "url"]
+
+
+def test_salary_changes_across_day_boundaries(spark):
+    import datetime as dt
+
+    from wagelake.operators.listings import listing_salary_changes
+    from wagelake.schema import LISTING_SCHEMA
+
+    # Made-up sightings of one URL over three days, with NULL salary texts and a run without sightings.
+    t = dt.datetime(2024, 5, 1, 23, 0)
+    def card(run, pos, hours, salary):
+        return (run, t + dt.timedelta(hours=hours), pos, "T", salary, "d", None, "F", "L", "https://x/1")
+    rows = [card(1, 0, 0, "50"), card(1, 1, 0.5, "50"), card(2, 0, 2, "60"), card(3, 0, 3, None),
+            card(4, 0, 30, None), card(5, 0, 50, "60"), card(5, 1, 50, "60")]
+    got = sorted((r.run_id, r.card_pos, r.old_salary_estimate, r.new_salary_estimate)
+                 for r in listing_salary_changes(spark.createDataFrame(rows, LISTING_SCHEMA)).collect())
+    assert got == [(2, 0, "50", "60"), (3, 0, "60", None), (5, 0, None, "60")]

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wagelake.operators.listings import listing_batch_conform
-from wagelake.plans.inputs import table_path
 from wagelake.schema import LISTING_SCHEMA, TYPED_SCHEMA
 from wagelake.sources.tables import run_folder, run_together
 from wagelake.streaming.common import (
@@ -128,4 +127,4 @@ def ingest_folder(spark: SparkSession, folder: str, root: str, pattern: str = "*
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the listing cards of ``data_dir`` into a new dataset folder and return its rows."""
     return ingest_folder(spark, data_dir, run_folder(spark, "stream-ingest"),
-                         pattern=table_path("", "job_listings").lstrip("/"))
+                         pattern="job_listings.parquet")
