@@ -306,10 +306,17 @@ def mart_fanout_effect(typed: DataFrame) -> DataFrame:
     ratio far from 1 shows a group whose mart figure is dominated by titles
     or residences with many profiles.
     """
-    from wagelake.operators.dimensions import dim_employees, dim_jobs, fact_salaries
-    from wagelake.operators.marts import summarize_through
-
-    facts, jobs, employees = fact_salaries(typed), dim_jobs(typed), dim_employees(typed)
+    from wagelake.operators.dimensions import dim_employees, dim_jobs
+    from wagelake.operators.marts import ROLLUP_COUNT, ROLLUP_SUM, salary_rollup, summarize_through
+
+    # Two small roll-ups serve all six sides: one by the join keys for the
+    # marts, one by the three mart dimensions for the row-level figures.
+    facts = salary_rollup(typed)
+    by_value = typed.groupBy("experience_level", "company_size", "remote_ratio").agg(
+        F.sum(F.col("salary").cast(T.DecimalType(38, 0))).alias(ROLLUP_SUM),
+        F.count("salary").alias(ROLLUP_COUNT),
+    )
+    jobs, employees = dim_jobs(typed), dim_employees(typed)
     parts = []
     for dimension, dim, on in [
         ("experience_level", employees, "employee_residence"),
@@ -319,7 +326,7 @@ def mart_fanout_effect(typed: DataFrame) -> DataFrame:
         mart = summarize_through(facts, dim, on, dimension).select(
             F.col(dimension).cast("string").alias("group_value"),
             F.col("avg_salary").alias("mart_avg_salary"), F.col("count").alias("mart_count"))
-        raw = summarize(typed, dimension).select(
+        raw = summarize(by_value, dimension).select(
             F.col(dimension).cast("string").alias("group_value"),
             F.col("avg_salary").alias("raw_avg_salary"), F.col("count").alias("raw_count"))
         joined = mart.join(raw, mart["group_value"].eqNullSafe(raw["group_value"]), "full_outer").select(
