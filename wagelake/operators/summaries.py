@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wagelake.operators.bronze import TYPED_HISTORY_SQL
-from wagelake.operators.marts import order_by_key_asc, order_by_measure_desc, summarize
+from wagelake.operators.dimensions import dim_employees, dim_jobs
+from wagelake.operators.marts import (
+    ROLLUP_COUNT,
+    ROLLUP_SUM,
+    order_by_key_asc,
+    order_by_measure_desc,
+    salary_rollup,
+    summarize,
+    summarize_through,
+)
 from wagelake.schema import JOB_COLUMNS
 
 
@@ -306,9 +315,6 @@ def mart_fanout_effect(typed: DataFrame) -> DataFrame:
     ratio far from 1 shows a group whose mart figure is dominated by titles
     or residences with many profiles.
     """
-    from wagelake.operators.dimensions import dim_employees, dim_jobs
-    from wagelake.operators.marts import ROLLUP_COUNT, ROLLUP_SUM, salary_rollup, summarize_through
-
     # Two small roll-ups serve all six sides: one by the join keys for the
     # marts, one by the three mart dimensions for the row-level figures.
     facts = salary_rollup(typed)
