@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import unicodedata
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from wagelake.operators import components, models, quality, sketches, titles
 from wagelake.plans import inputs
+from wagelake.sources.tables import land
 
 
 def test_level_model_beats_majority_class_on_held_out_rows(spark):
@@ -114,6 +116,19 @@ def test_chain_of_links_is_one_component(spark):
     assert got == {**{k: ("a", 6) for k in "abcdef"}, "x": ("X ", 2), "X ": ("X ", 2), "y": ("y", 1)}
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_long_chain_needs_few_rounds(spark, monkeypatch, shuffled):
+    names = list(range(1000))
+    if shuffled:
+        random.Random(3).shuffle(names)
+    landed = []
+    monkeypatch.setattr(components, "land", lambda df, name: landed.append(name) or land(df, name))
+    links = spark.createDataFrame(list(zip(names, names[1:])), "src long, dst long")
+    labels = components.connected_components(spark.range(1002).toDF("node"), links).collect()
+    assert {r.node: r.label for r in labels} == {**dict.fromkeys(range(1000), 0), 1000: 1000, 1001: 1001}
+    assert landed.count("picks") < 20
+
+
 def test_title_variants_match_python(spark):
     raw = inputs.raw_history(spark, str(data_root() / "odd"))
     got = {r.normalized_title: (tuple(r.variants), r.rows) for r in quality.title_variants(raw).collect()}

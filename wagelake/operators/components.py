@@ -6,14 +6,15 @@ space collapsing.  Links are built as stars (every name of a URL or of a
 normalized key links to that set's least name), never as all pairs, so a URL
 seen under thousands of names adds thousands of links, not millions.
 
-Components are found by iterative min-label propagation with pointer jumping
-over the link table: each round joins the links with the current labels and
-keeps, per name, the least label among its neighbours and its label's label.
-The number of rounds grows with the logarithm of the component diameter in
-practice, each round is a few shuffles over the link and label tables, and
-every round checkpoints its labels to the shared checkpoint folder, which
-keeps the lineage short and lets a lost executor cost one round at most.  The only
-value brought to the driver per round is the number of labels that changed.
+Components are found by contraction.  In each round every linked node picks,
+among itself and its neighbours, the one that comes first in an order that the
+round draws by hashing, and the links move to the picked nodes.  A random order
+removes a constant share of the remaining nodes per round whatever the shape of
+the graph, so a long chain takes a logarithmic number of rounds, and each round
+works on a smaller table than the one before.  The picks of all rounds are then
+followed back from the last to the first.  Every round's tables are written to
+the shared folder, so a lost executor costs one round at most; the driver only
+learns whether links remain.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelake.functions.text import normalize_text
-from wagelake.sources.tables import shared_root
+from wagelake.sources.tables import land
 
 
 def star_links(pairs: DataFrame, node: str, group: str) -> DataFrame:
@@ -32,40 +33,44 @@ def star_links(pairs: DataFrame, node: str, group: str) -> DataFrame:
     return members.join(least, "_g").select("src", "dst").where(F.col("src") != F.col("dst"))
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the least node of its component: (node, label).
 
-    ``nodes`` has a column ``node``; ``links`` has ``src`` and ``dst``.  The
-    loop ends when no label changes; ``max_rounds`` only guards against a
-    malformed input and raises instead of returning a partial result.
+    ``nodes`` has a column ``node``; ``links`` has ``src`` and ``dst``, in any
+    direction, with repeats or self-links.  Runs until no link is left.
     """
-    spark = nodes.sparkSession
-    shared_root(spark)
-    edges = links.select("src", "dst").unionByName(
-        links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    edges = edges.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    for rounds in range(1, max_rounds + 1):
-        # Least label among a node's neighbours.
-        via_edges = edges.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("_nl")
-        ).withColumnRenamed("src", "node")
-        step = labels.join(via_edges, "node", "left").select(
-            "node", F.least("label", F.coalesce("_nl", "label")).alias("label"), F.col("label").alias("_old")
+    def draw(node: str, turn: int):
+        """A node with its place in the order of round ``turn``."""
+        return F.struct(F.xxhash64(F.lit(turn), node).alias("place"), F.col(node).alias("node"))
+
+    edges = land(links.select("src", "dst").where("src <> dst").distinct(), "links")
+    picks: list[DataFrame] = []
+    while not edges.isEmpty():
+        turn = len(picks)
+        both = edges.union(edges.select("dst", "src"))
+        pick = land(
+            both.groupBy("src").agg(F.min(draw("dst", turn)).alias("near"))
+            .select(F.col("src").alias("node"), F.least("near", draw("src", turn))["node"].alias("root")),
+            "picks",
+        )
+        picks.append(pick)
+        edges = land(
+            edges.join(pick.toDF("src", "a"), "src").join(pick.toDF("dst", "b"), "dst")
+            .where("a <> b").select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct(),
+            "links",
         )
-        # Pointer jumping: take the label of the label.
-        jump = step.alias("a").join(
-            step.select(F.col("node").alias("_ln"), F.col("label").alias("_ll")),
-            F.col("a.label") == F.col("_ln"),
-            "left",
-        ).select("node", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old")
-        jump = jump.checkpoint()
-        changed = jump.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jump.select("node", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    if not picks:
+        return nodes.select("node", F.col("node").alias("label")).distinct()
+    roots = picks.pop()
+    while picks:
+        later = roots.toDF("root", "later")
+        roots = picks.pop().join(later, "root", "left").select("node", F.coalesce("later", "root").alias("root"))
+    roots = land(roots, "roots")
+    least = roots.groupBy("root").agg(F.min("node").alias("label"))
+    linked = roots.join(least, "root").select("node", "label")
+    return nodes.select("node").distinct().join(linked, "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label")
+    )
 
 
 def company_alias_groups(listings: DataFrame) -> DataFrame:

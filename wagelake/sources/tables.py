@@ -9,6 +9,7 @@ which on a cluster names storage every executor can reach.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -35,14 +36,17 @@ def shared_root(spark: SparkSession) -> str:
     """Folder for job outputs and lineage cuts, reachable from every executor.
 
     Uses the session's checkpoint folder.  Only where the session names none
-    (a local test session) a folder under the warehouse is set as the
-    checkpoint folder and used.
+    and runs in one process (a local master) a folder under the warehouse is
+    set as the checkpoint folder; a cluster without one is an error, since its
+    executors would write to their own disks.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         base = spark.conf.get("spark.checkpoint.dir", None)
         if not base:
+            if not re.match(r"local(\[|$)", sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_wagelake_checkpoints"
         # DataFrame.checkpoint() needs the folder set on the context as well.
         sc.setCheckpointDir(base)
@@ -70,6 +74,17 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def land(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a new folder under the shared root and read it back.
+
+    Cuts the lineage: a lost executor costs the tasks that read the result,
+    never the work behind it, and later plans see the true size.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_together(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
     """Run independent Spark actions from parallel driver threads and return their results.
 
