@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelake.llm.frames import without
@@ -167,7 +167,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
                             rows.append((int(owner[a]), rank, body, a, a + len(words), words.tobytes()))
                             continue
                         old, new = shared.setdefault(int(owner[a]), Shard(window)).take(rank, words.tolist())
-                        rows += [(int(owner[a]), rank, body, a + s, a + e, None) for s, e in old]
+                        rows += [(rank, rank, body, a + s, a + e, None) for s, e in old]  # needs no shard any more
                         rows += [(int(owner[a]), rank, body, a + s, a + e, words[s:e].tobytes()) for s, e in new]
             if rows:
                 yield _passages(rows)
@@ -187,10 +187,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
             if rows:
                 yield _passages(rows)
 
-    anchors = docs.select("rank", "text").mapInArrow(find_anchors, "anchor long, rank long").repartition("anchor")
-    held = anchors.groupBy("anchor").agg(F.min("rank").alias("owner"), F.max("rank").alias("last"), F.count("*").alias("n"))
-    repeated = held.where("owner < last").select("anchor", "owner", (F.col("n") >= SHARED).alias("many"))
-    known = anchors.join(repeated, "anchor").groupBy("rank").agg(F.collect_list(F.struct("anchor", "owner", "many")).alias("known"))
+    anchors = docs.select("rank", "text").mapInArrow(find_anchors, "anchor long, rank long")
+    same = Window.partitionBy("anchor")
+    held = anchors.withColumns({
+        "owner": F.min("rank").over(same), "last": F.max("rank").over(same), "many": F.count("*").over(same) >= SHARED})
+    known = held.where("owner < last").groupBy("rank").agg(F.collect_list(F.struct("anchor", "owner", "many")).alias("known"))
     passages = docs.join(known, "rank").select("rank", "body", "text", "known").sortWithinPartitions("rank").mapInArrow(cut_passages, PASSAGE)
     return passages.repartition("owner").sortWithinPartitions("owner", "rank").mapInArrow(match, PASSAGE).select("rank", "body", "start", "end")
 
