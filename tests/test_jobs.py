@@ -14,7 +14,7 @@ from wagelake.operators.listings import listing_batch_conform
 from wagelake.plans import bronze, inputs, reports, silver
 from wagelake.schema import RAW_TEXT_SCHEMA
 from wagelake.sources.html_cards import parse_cards
-from wagelake.sources.tables import run_folder
+from wagelake.sources.tables import run_folder, write_csv
 
 REQUIRED = ["url", "company_name", "location", "job_title", "job_description"]
 
@@ -83,6 +83,18 @@ def test_enrich_cold_start_gives_batch_rows_in_dataset_columns(spark):
     assert_same_bag(out.collect(), batch.where("salary <> -1").collect(), "cold start")
 
 
+def test_enriched_dataset_is_the_next_history(spark):
+    folder = str(data_root() / "sf0.001")
+    # A made-up title with a line break, which the written CSV keeps inside quotes.
+    raw = inputs.raw_history(spark, folder).limit(50).withColumn("job_title", F.lit("Data\nEngineer"))
+    history = write_csv(raw, run_folder(spark, "test-history"))
+    first, second = f"{run_folder(spark, 'test-next')}/a", f"{run_folder(spark, 'test-next')}/b"
+    once = bronze.enrich_dataset(spark, folder, history, first)
+    twice = bronze.enrich_dataset(spark, folder, first, second)
+    batch = listing_batch_conform(inputs.listings(spark, folder)).where("salary <> -1")
+    assert_same_bag(twice.collect(), once.union(batch.select(once.columns)).collect(), "second run")
+
+
 def test_enrich_cleans_numeric_history_as_numbers(spark):
     # Made-up history rows: a float salary, a sentinel and a zero.
     history = spark.createDataFrame(

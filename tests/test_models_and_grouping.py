@@ -143,7 +143,7 @@ def test_title_variants_match_python(spark):
 
 
 def test_approx_distinct_and_quantiles_within_bounds(spark):
-    folder = str(data_root() / "sf0.01")
+    folder = str(data_root() / "sf0.1")
     listings = inputs.listings(spark, folder)
     est = {r.company_name: r.est_urls for r in sketches.approx_distinct_urls_by_company(listings).collect()}
     exact = {r.company_name: r.n for r in listings.where("company_name IS NOT NULL").groupBy("company_name")
@@ -151,7 +151,7 @@ def test_approx_distinct_and_quantiles_within_bounds(spark):
     assert est.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(est[k] - n) <= 0.05 * n, k
-    typed = inputs.typed_history(spark, folder)
+    typed = inputs.typed_history(spark, str(data_root() / "sf0.01"))
     for r in sketches.approx_salary_quantiles_by_experience(typed).collect():
         values = sorted(x[0] for x in typed.where(
             F.col("salary_in_usd").isNotNull() & F.col("experience_level").eqNullSafe(F.lit(r.experience_level))

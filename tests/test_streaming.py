@@ -13,8 +13,8 @@ from wagelake.operators.marts import salary_trends_over_years
 from wagelake.operators.bronze import type_history
 from wagelake.schema import LISTING_SCHEMA, RAW_TEXT_SCHEMA
 from wagelake.sources.tables import run_folder
-from wagelake.streaming import ingest, listings, refresh
-from wagelake.streaming.common import landed_files, last_batch_id, run_to_end
+from wagelake.streaming import ingest, listings, pages, refresh
+from wagelake.streaming.common import landed_files, run_to_end
 
 
 def _cards(spark):
@@ -33,21 +33,39 @@ def _land(df, folder, parts, column="run_id"):
 
 
 def test_ingest_split_batches_and_restart_equal_batch(spark):
+    """The cards of each run are spread over all files, before and after a restart."""
     cards = _cards(spark)
     root = run_folder(spark, "test-ingest")
     landing = f"{root}/landing"
-    first = cards.where(F.col("run_id") % 2 == 0)
-    second = cards.where(F.col("run_id") % 2 == 1)
-    _land(first, landing, 3)
+    spread = cards.withColumn("part", F.pmod(F.xxhash64("url", "card_pos", "fetched_at"), F.lit(6))).cache()
+
+    def land(parts):
+        for part in parts:
+            spread.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(landing)
+
+    land(range(3))
+    run_to_end(ingest.ListingIngest(spark, f"{root}/job").start(
+        landed_files(spark, landing, LISTING_SCHEMA, max_files_per_trigger=1)))
+    land(range(3, 6))
     job = ingest.ListingIngest(spark, f"{root}/job")
-    src = landed_files(spark, landing, LISTING_SCHEMA, max_files_per_trigger=1)
-    run_to_end(job.start(src))
-    # Stop, land more files (cards of runs split across batches), restart from the checkpoint.
-    _land(second, landing, 3)
-    job2 = ingest.ListingIngest(spark, f"{root}/job")
-    query = run_to_end(job2.start(landed_files(spark, landing, LISTING_SCHEMA, max_files_per_trigger=2)))
-    job2.emit(last_batch_id(query) + 1, close_all=True)
-    assert_same_bag(job2.result().collect(), listing_batch_conform(cards).collect(), "stream ingest")
+    run_to_end(job.start(landed_files(spark, landing, LISTING_SCHEMA, max_files_per_trigger=1)))
+    job.emit(close_all=True)
+    want = listing_batch_conform(cards).collect()
+    assert_same_bag(job.result().collect(), want, "stream ingest")
+    written = sorted(job.result().inputFiles())
+    job.emit(close_all=True)
+    assert sorted(job.result().inputFiles()) == written
+
+
+def test_streams_read_a_table_stored_as_a_file_or_a_folder(spark):
+    source = data_root() / "sf0.001"
+    root = run_folder(spark, "test-forms").removeprefix("file:")
+    for name in ("job_listings", "salary_history", "search_pages"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    for stream in (ingest.stream_ingest, refresh.stream_refresh, refresh.stream_salary_trends, listings.stream_dedup,
+                   listings.stream_daily_listing_counts, listings.stream_listing_upsert, pages.stream_listing_extract):
+        counts = [stream(spark, str(folder)).count() for folder in (source, root)]
+        assert counts[0] == counts[1] > 0, stream.__name__
 
 
 def test_upsert_equals_current_state_and_replay_is_harmless(spark):
@@ -110,7 +128,6 @@ def test_salary_trends_stream_equals_batch(spark):
 def test_page_extraction_stream_equals_batch_across_restart(spark):
     from wagelake.schema import SEARCH_PAGE_SCHEMA
     from wagelake.sources.html_cards import extract_cards
-    from wagelake.streaming import pages
 
     src_pages = spark.read.schema(SEARCH_PAGE_SCHEMA).parquet(str(data_root() / "sf0.01" / "search_pages.parquet"))
     root = run_folder(spark, "test-extract")
@@ -135,12 +152,12 @@ def test_ingest_keeps_a_card_of_an_emitted_run_aside(spark):
     late = [(1, t0, 1, *card, "https://x/3")]
     root = run_folder(spark, "test-late")
     job = ingest.ListingIngest(spark, root)
-    job.process(spark.createDataFrame(first, LISTING_SCHEMA), 0)
+    job.land_and_emit(spark.createDataFrame(first, LISTING_SCHEMA), 0)
     assert job.result().count() == 1
-    job.process(spark.createDataFrame(late, LISTING_SCHEMA), 1)
+    job.land_and_emit(spark.createDataFrame(late, LISTING_SCHEMA), 1)
     assert job.result().count() == 1
     assert [r.url for r in job.late_cards().collect()] == ["https://x/3"]
-    job.emit(2, close_all=True)
+    job.emit(close_all=True)
     assert job.result().count() == 2
 
 

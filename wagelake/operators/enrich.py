@@ -67,10 +67,6 @@ def enrich(history: DataFrame | None, conformed_batch: DataFrame) -> DataFrame:
     history has, so a cold start (no history) yields a dataset the normalize
     job can read.
     """
-    parts = [align_to_schema(conformed_batch)]
-    if history is not None:
-        parts.insert(0, align_to_schema(clean_history_salary(history)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return drop_unparsed_salary(out)
+    if history is None:
+        return drop_unparsed_salary(align_to_schema(conformed_batch))
+    return drop_unparsed_salary(append_rows(clean_history_salary(history), conformed_batch))

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_urls_by_company(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_urls_by_company(listings: DataFrame, lg_registers: int = 14) -> DataFrame:
     """Per employer: its rows and an estimate of its distinct non-NULL URLs.
 
-    ``rsd`` is the HyperLogLog++ relative standard deviation; at 0.01 the
-    sketch holds 16K registers and small counts are exact (sparse encoding).
+    The sketch lists the hashes themselves while they are few, so the many
+    employers with few URLs need little memory and get their exact number;
+    from a few thousand on it is off by about 1% (2^14 registers).
     """
     return listings.where(F.col("company_name").isNotNull()).groupBy("company_name").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("url", rsd).alias("est_urls"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("url", lg_registers)), F.lit(0)).alias("est_urls"),
     )
 
 

@@ -12,7 +12,7 @@ from wagelake.operators.listings import LISTING_BATCH_CONFORM_SQL, conform_cards
 from wagelake.plans import inputs
 from wagelake.schema import RAW_COLUMNS, RAW_TEXT_SCHEMA, TYPED_SCHEMA
 from wagelake.sources.html_cards import extract_cards
-from wagelake.sources.tables import read_csv_text, refuse_own_input, run_folder, write_csv
+from wagelake.sources.tables import read_csv_text, read_optional_csv, refuse_own_input, run_folder, write_csv
 
 
 def land_bronze(raw: DataFrame, path: str) -> DataFrame:
@@ -58,9 +58,7 @@ def enrich_dataset(spark: SparkSession, data_dir: str, history_path: str | None
     if history_path is None:
         history = inputs.typed_history(spark, data_dir)
     else:
-        from wagelake.sources.tables import read_optional_csv
-
-        history = type_history(read_optional_csv(spark, history_path, RAW_TEXT_SCHEMA))
+        history = type_history(read_optional_csv(spark, history_path, RAW_TEXT_SCHEMA, multi_line=True))
     batch = listing_batch_conform(inputs.listings(spark, data_dir))
     return write_dataset(enrich(history, batch), out or run_folder(spark, "dataset"))
 

@@ -59,21 +59,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/wagelake/{name}-{uuid.uuid4().hex}"
 
 
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than there are cores over all of them.
-
-    A few large files (a file splits only at row-group boundaries) would run
-    CPU-heavy parsing and typing on a few cores and leave the others idle.  A
-    large input already arrives in many partitions and is left as it is, with
-    no shuffle added; only the partition count is inspected, which plans the
-    scan but reads no data.  A stream is left as it is.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def land(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result to a new folder under the shared root and read it back.
 

@@ -34,38 +34,6 @@ from wagelake.streaming.common import (
 _PATTERN = "salary_history.parquet"
 
 
-class MedallionRefresh:
-    """After each micro-batch, rebuilds silver and the five marts from every row received.
-
-    The simple form: its cost grows with everything received so far, so it
-    suits small datasets; ``IncrementalRefresh`` keeps the same tables with
-    work proportional to each micro-batch.
-
-    Each batch lands its rows, typed, as its own bronze partition (replacing
-    that partition on a replay), then overwrites silver from all bronze
-    partitions up to this batch and republishes the marts from that silver.
-    Marts are recomputed, never patched: one new job profile re-weights the
-    earlier salaries of its title.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
-        self.spark = spark
-        self.bronze = f"{root}/bronze"
-        self.silver = f"{root}/silver"
-        self.checkpoint = f"{root}/checkpoint"
-        self.database = database
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(type_history(batch), self.bronze, batch_id)
-        received = read_partitioned(self.spark, self.bronze, TYPED_SCHEMA).where(F.col("batch_id") <= batch_id)
-        paths = normalize(received.drop("batch_id"), self.silver)
-        publish(self.spark, paths, database=self.database)
-
-    def start(self, raw: DataFrame, once: bool = True):
-        writer = raw.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
-        return with_trigger(writer, once).start()
-
-
 _ROWS = T.StructType([T.StructField("rows", T.LongType(), True)])
 _EMPLOYEES = T.StructType([T.StructField(c, TYPED_SCHEMA[c].dataType, True) for c in EMPLOYEE_COLUMNS]
                           + [T.StructField(EMPLOYEE_ID, T.LongType(), True)])
