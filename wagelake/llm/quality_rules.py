@@ -87,9 +87,12 @@ def measure(docs: DataFrame, text: str = "text", repeat_window: int = 5) -> Data
     split = docs.select(row, text_or_empty(text).alias("body")).withColumn("words", words(F.col("body")))
     last = F.size("words") - repeat_window
     starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    hashed = split.withColumn("windows", F.sort_array(F.transform(starts, lambda i: F.struct(
-        F.xxhash64(*[F.get("words", i + k) for k in range(repeat_window)]).alias("hash"), i.alias("start")
-    ))))
+    word_hashes = split.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    window_hashes = word_hashes.withColumn("windows", F.transform(
+        starts, lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(repeat_window)])))
+    # Most texts repeat no window; only the others sort theirs to find which.
+    placed = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))
+    hashed = window_hashes.withColumn("windows", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), placed))
     lines = F.filter(F.split("body", "\n"), lambda line: line.rlike(r"[^ \t\x0B\f\r]"))
     counted = hashed.withColumn("repeats", _repeat_positions(F.col("windows"))).withColumn("lines", lines).select(
         "row",
@@ -97,7 +100,7 @@ def measure(docs: DataFrame, text: str = "text", repeat_window: int = 5) -> Data
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _count_of(F.col("body"), SYMBOLS).alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _covered(F.col("repeats"), repeat_window).alias("n_repeat_words"),
+        F.coalesce(_covered(F.col("repeats"), repeat_window), F.lit(0)).alias("n_repeat_words"),
         F.size("lines").alias("n_lines"),
         F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).alias("n_stop_words"),
         _count_of(F.col("body"), "A-Z").alias("n_upper"),
