@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_bag, data_root, duck_for
@@ -14,7 +15,8 @@ from wagelake.operators.listings import listing_batch_conform
 from wagelake.plans import bronze, inputs, reports, silver
 from wagelake.schema import RAW_TEXT_SCHEMA
 from wagelake.sources.html_cards import parse_cards
-from wagelake.sources.tables import run_folder, write_csv
+from wagelake.sources.tables import catalog_table, publish_table, run_folder, write_csv
+from wagelake.streaming import refresh
 
 REQUIRED = ["url", "company_name", "location", "job_title", "job_description"]
 
@@ -106,12 +108,11 @@ def test_enrich_cleans_numeric_history_as_numbers(spark):
 
 def test_normalize_twice_gives_same_rows_and_unique_ids(spark):
     folder = str(data_root() / "sf0.01")
-    root = run_folder(spark, "test-normalize")
-    first = {r.table_name: r.row_count for r in silver.normalize_silver(spark, folder, root).collect()}
-    second = {r.table_name: r.row_count for r in silver.normalize_silver(spark, folder, root).collect()}
+    first = {r.table_name: r.row_count for r in silver.normalize_silver(spark, folder).collect()}
+    second = {r.table_name: r.row_count for r in silver.normalize_silver(spark, folder).collect()}
     assert first == second
     for name, id_col in [("employees", "employee_id"), ("jobs", "job_id"), ("salaries", "salary_id")]:
-        t = spark.read.parquet(f"{root}/{name}")
+        t = catalog_table(spark, name)
         assert t.count() == first[name]
         assert t.where(F.col(id_col).isNull()).count() == 0
         assert t.select(id_col).distinct().count() == first[name]
@@ -121,6 +122,22 @@ def test_normalize_twice_gives_same_rows_and_unique_ids(spark):
                                          "company_size").distinct().count()
 
 
+def test_silver_tables_stand_between_runs(spark):
+    folder = str(data_root() / "sf0.001")
+    want = silver.employees_table(spark, folder).columns
+    refresh.stream_refresh(spark, folder)
+    assert silver.employees_table(spark, folder).columns == want
+    # A column of an older version stays; a type change and a failing write leave the old table readable.
+    publish_table(catalog_table(spark, "employees").withColumn("note", F.lit("x")), "employees")
+    again = silver.employees_table(spark, folder)
+    assert again.columns == [*want, "note"] and again.where("note IS NOT NULL").count() == 0
+    for bad in (again.withColumn("note", F.lit(1)), again.withColumn("note", F.raise_error(F.lit("made to fail")).cast("string"))):
+        with pytest.raises(Exception, match="note is string|made to fail"):
+            publish_table(bad, "employees", merge_schema=True)
+        assert catalog_table(spark, "employees").count() == again.count()
+    publish_table(again.drop("note"), "employees")
+
+
 def test_overwrite_with_schema_merge_keeps_old_columns(spark):
     folder = data_root() / "sf0.01"
     out = silver.overwrite_with_schema_merge(spark, str(folder))

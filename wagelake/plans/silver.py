@@ -1,9 +1,9 @@
 """The normalize and analyze jobs: raw salary data to silver tables to published marts.
 
 ``normalize`` splits the typed dataset into the ``employees`` and ``jobs``
-dimensions and the ``salaries`` fact table and overwrites each, merging
-schemas.  ``publish`` loads the silver tables as named catalog snapshots,
-computes the five marts from them and stores each under its name.
+dimensions and the ``salaries`` fact table and replaces the rows of these
+standing tables, merging schemas.  ``publish`` computes the five marts from them
+and stores each under its name.
 ``medallion_refresh`` runs both in one application, landing the raw data once
 as a typed bronze table so that the three silver writes read a columnar,
 typed copy instead of re-parsing the raw text.
@@ -11,9 +11,7 @@ typed copy instead of re-parsing the raw text.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wagelake.operators.bronze import TYPED_HISTORY_SQL
 from wagelake.operators.dimensions import dim_employees, dim_jobs, fact_salaries
@@ -24,7 +22,7 @@ from wagelake.schema import MART_NAMES, SILVER_NAMES
 from wagelake.sources.tables import (
     audit_tables,
     catalog_database,
-    register_table,
+    land,
     overwrite_table,
     publish_table,
     run_folder,
@@ -32,76 +30,44 @@ from wagelake.sources.tables import (
 )
 
 
-def table_counts(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet") -> DataFrame:
-    """(table_name, row_count) for path-addressed tables, counted from what is stored."""
-    parts = [
-        spark.read.format(fmt).load(p).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("table_name"), "row_count")
-        for name, p in paths.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
+def normalize(typed: DataFrame, database: str | None = None) -> str:
+    """Replace the rows of the standing tables employees, jobs and salaries; returns their catalog database.
 
-def normalize(typed: DataFrame, silver_root: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write employees, jobs and salaries under ``silver_root``, replacing old rows.
-
-    Each write merges schemas: columns the stored table has and the write
-    lacks are kept as NULL, new columns are added, a type change is refused
-    before anything is written.  Returns the table paths.
+    Each version goes to a folder of its own before the name points to it, so a
+    failed write leaves the old table as it was.  Columns that the old table
+    has and the write lacks are kept as NULL, new ones are added, and a type
+    change is refused before anything is written.
     """
-    root = silver_root.rstrip("/")
-    tables = {
-        "employees": dim_employees(typed),
-        "jobs": dim_jobs(typed),
-        "salaries": fact_salaries(typed),
-    }
-    paths = {name: f"{root}/{name}" for name in tables}
+    db = database or catalog_database(typed.sparkSession)
+    tables = {"employees": dim_employees(typed), "jobs": dim_jobs(typed), "salaries": fact_salaries(typed)}
     run_together({
-        name: (lambda df=df, path=paths[name]: overwrite_table(df, path, fmt=fmt, merge_schema=True))
-        for name, df in tables.items()
+        name: (lambda df=df, name=name: publish_table(df, name, db, merge_schema=True)) for name, df in tables.items()
     })
-    return paths
+    return db
 
 
-def normalize_silver(spark: SparkSession, data_dir: str, silver_root: str | None = None,
-                     fmt: str = "parquet") -> DataFrame:
+def normalize_silver(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Normalize job: raw salary data to the three silver tables; returns their row counts."""
-    paths = normalize(inputs.typed_history(spark, data_dir), silver_root or run_folder(spark, "silver"), fmt)
-    return table_counts(spark, paths, fmt)
-
-
-def publish(spark: SparkSession, silver_paths: dict[str, str], fmt: str = "parquet",
-            database: str | None = None) -> str:
-    """Analyze job: silver tables to the five marts, each stored under its name.
-
-    The silver tables are first named in the catalog (replacing older
-    definitions) as external tables over this run's silver folders, so the
-    marts of one run all read the same version of silver and no table is
-    copied.
-    The fact snapshot is then scanned once into a roll-up of salary sums and
-    counts per (title, residence, year), written as a table, and all five
-    marts are computed from that roll-up and the two dimensions.  Returns the
-    catalog database.
+    return audit_tables(spark, SILVER_NAMES, normalize(inputs.typed_history(spark, data_dir), database))
+
+
+def publish(spark: SparkSession, db: str) -> None:
+    """Analyze job: the silver tables of a catalog database to the five marts, each stored under its name there.
+
+    Each silver table is opened once, so all marts read the version that its
+    name points to now; a later run writes elsewhere.  The facts are scanned
+    once into a roll-up of salary sums and counts per (title, residence, year),
+    and all five marts are computed from it and the two dimensions.
     """
-    db = database or catalog_database(spark)
-    for name in SILVER_NAMES:
-        register_table(spark, silver_paths[name], name, fmt, db)
-    rollup_path = run_folder(spark, "salary-rollup")
-    salary_rollup(spark.table(f"`{db}`.`salaries`")).write.parquet(rollup_path)
-    marts = build_marts(
-        spark.read.parquet(rollup_path), spark.table(f"`{db}`.`jobs`"), spark.table(f"`{db}`.`employees`")
-    )
+    employees, jobs, salaries = (spark.table(f"`{db}`.`{name}`") for name in ("employees", "jobs", "salaries"))
+    marts = build_marts(land(salary_rollup(salaries), "salary-rollup"), jobs, employees)
     run_together({name: (lambda name=name: publish_table(marts[name], name, db)) for name in MART_NAMES})
-    return db
 
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize, then publish the five marts; returns (table_name, row_count) per mart."""
-    paths = normalize(inputs.typed_history(spark, data_dir), run_folder(spark, "silver"))
-    db = publish(spark, paths)
+    db = normalize(inputs.typed_history(spark, data_dir))
+    publish(spark, db)
     return audit_tables(spark, MART_NAMES, db)
 
 
@@ -115,8 +81,8 @@ def medallion_refresh(spark: SparkSession, data_dir: str, work_root: str | None
     """
     root = (work_root or run_folder(spark, "medallion")).rstrip("/")
     bronze = land_bronze(inputs.raw_history(spark, data_dir), f"{root}/bronze")
-    paths = normalize(bronze, f"{root}/silver")
-    db = publish(spark, paths)
+    db = normalize(bronze)
+    publish(spark, db)
     return audit_tables(spark, SILVER_NAMES + MART_NAMES, db)
 
 
@@ -126,8 +92,8 @@ def _typed_silver(spark: SparkSession, data_dir: str):
 
 
 def _silver_write(df: DataFrame, name: str) -> DataFrame:
-    spark = df.sparkSession
-    return overwrite_table(df, f"{run_folder(spark, 'silver')}/{name}", merge_schema=True)
+    """Replace the rows of one standing silver table and return what is stored."""
+    return publish_table(df, name, merge_schema=True)
 
 
 def employees_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -200,40 +200,41 @@ def write_csv(df: DataFrame, path: str) -> str:
 def _existing_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType | None:
     try:
         return spark.read.format(fmt).load(path).schema
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def merged_with(df: DataFrame, old: T.StructType, table: str) -> DataFrame:
+    """``df`` with the columns of a table that it replaces: those it lacks as NULL, its new ones at the end.
+
+    A column whose type would change is refused.
+    """
+    new_fields = {f.name: f for f in df.schema.fields}
+    for f in old.fields:
+        g = new_fields.get(f.name)
+        if g is not None and g.dataType != f.dataType:
+            raise SchemaConflictError(
+                f"column {f.name} is {f.dataType.simpleString()} in {table}, "
+                f"the write has {g.dataType.simpleString()}"
+            )
+    kept = [F.col(f.name) if f.name in new_fields else F.lit(None).cast(f.dataType).alias(f.name) for f in old.fields]
+    return df.select(*kept, *[F.col(n) for n in new_fields if n not in old.fieldNames()])
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", merge_schema: bool = True,
                     partition_by: Iterable[str] | None = None) -> DataFrame:
-    """Replace all rows of a path-addressed table, merging schemas.
+    """Replace all rows of a path-addressed table in place, merging schemas as ``merged_with`` does.
 
-    With ``merge_schema`` the table keeps the columns it has that ``df`` lacks
-    (as NULL, in their old place) and gains ``df``'s new columns at the end.
-    A column whose type would change is refused before anything is written.
-    The written table is returned, read back from ``path``.
+    Formats without transactions lose the old rows if the write fails half-way;
+    ``publish_table`` keeps them readable.  The written table is returned,
+    read back from ``path``.
     """
     spark = df.sparkSession
     refuse_own_input(df, path)
     old = _existing_schema(spark, path, fmt) if merge_schema else None
-    out = df
-    if old is not None:
-        new_fields = {f.name: f for f in df.schema.fields}
-        for f in old.fields:
-            g = new_fields.get(f.name)
-            if g is not None and g.dataType != f.dataType:
-                raise SchemaConflictError(
-                    f"column {f.name} is {f.dataType.simpleString()} in {path}, "
-                    f"the write has {g.dataType.simpleString()}"
-                )
-        cols = [
-            F.col(f.name) if f.name in new_fields else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in old.fields
-        ]
-        old_names = {f.name for f in old.fields}
-        cols += [F.col(f.name) for f in df.schema.fields if f.name not in old_names]
-        out = df.select(*cols)
-    writer = out.write.format(fmt).mode("overwrite")
+    writer = (df if old is None else merged_with(df, old, path)).write.format(fmt).mode("overwrite")
     if fmt == "delta" and merge_schema:
         writer = writer.option("mergeSchema", "true")
     if partition_by:
@@ -254,9 +255,11 @@ def catalog_database(spark: SparkSession, name: str = "wagelake") -> str:
     return name
 
 
-def publish_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
+def publish_table(df: DataFrame, name: str, database: str | None = None, merge_schema: bool = False) -> DataFrame:
     """Store a result as a catalog table under ``name``, replacing an earlier version.
 
+    With ``merge_schema`` the columns of that version are kept, see ``merged_with``.
+
     The rows go to a new folder of their own, and the catalog name is then
     pointed at it.  A reader holding the earlier version keeps reading intact
     files, and the published version never changes once written.  Returns
@@ -265,6 +268,8 @@ def publish_table(df: DataFrame, name: str, database: str | None = None) -> Data
     spark = df.sparkSession
     db = database or catalog_database(spark)
     path = run_folder(spark, f"table-{db}-{name}")
+    if merge_schema and spark.catalog.tableExists(f"{db}.{name}"):
+        df = merged_with(df, spark.table(f"`{db}`.`{name}`").schema, name)
     df.write.format("parquet").save(path)
     register_table(spark, path, name, "parquet", db)
     return spark.read.parquet(path)
