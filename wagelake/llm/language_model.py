@@ -34,7 +34,7 @@ from wagelake.sources.tables import run_folder
 #: Text per shard in bytes; one task merges one shard in memory.
 SHARD_BYTES = 24_000_000
 #: Tokens counted or scored together.
-GROUP_TOKENS = 1_500_000
+GROUP_TOKENS = 700_000
 #: First words above this share of all tokens are spread over the shards; a sample of about so many documents finds them.
 FREQUENT, FREQUENT_SAMPLE = 2e-4, 2000
 #: Word hashes keep 48 bits, which is what is sent for each pair.
