@@ -10,14 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from wagelake.operators import components, models, quality, sketches, titles
+from wagelake.operators import components, listing_history, models, quality, sketches, titles
 from wagelake.plans import inputs
 from wagelake.sources.tables import land
 
 
 def test_level_model_beats_majority_class_on_held_out_rows(spark):
     typed = inputs.typed_history(spark, str(data_root() / "sf0.01"))
-    labelled = typed.where(F.col("experience_level").isNotNull())
+    labelled = models.with_usd_salary(typed, typed).where(F.col("experience_level").isNotNull())
     train, test = labelled.randomSplit([0.8, 0.2], seed=3)
     model = models.train_level_model(train)
     accuracy = models.level_accuracy(model, test)
@@ -37,6 +37,32 @@ def test_salary_model_beats_the_mean_on_held_out_rows(spark):
     assert rmse < baseline
 
 
+def test_level_model_beats_majority_class_on_rows_that_look_scraped(spark):
+    typed = inputs.typed_history(spark, str(data_root() / "sf0.01")).where("experience_level IS NOT NULL")
+    train, test = typed.randomSplit([0.8, 0.2], seed=5)
+    model = models.train_level_model(models.with_usd_salary(train, train))
+    accuracy = models.level_accuracy(
+        model, models.with_usd_salary(models.as_if_scraped(test, ["salary_in_usd"]), train))
+    majority = test.groupBy("experience_level").count().agg(F.max("count")).first()[0] / test.count()
+    assert accuracy > majority + 0.01
+
+
+def test_salary_model_uses_the_title_of_rows_that_look_scraped(spark):
+    # Made-up salaries that follow from title and level; the scored rows have only a title and a free-text location.
+    rows = [(t, lv, "US", int(base * f * (1 + i % 7 / 50)))
+            for t, base in (("Analyst", 60_000), ("Engineer", 120_000), ("Director", 240_000))
+            for lv, f in (("EN", 0.7), ("SE", 1.4)) for i in range(40)]
+    typed = spark.createDataFrame(rows, "job_title string, experience_level string, company_location string, salary_in_usd long")
+    typed = typed.selectExpr("*", "'FT' AS employment_type", "100 AS remote_ratio", "'M' AS company_size")
+    model = models.train_salary_model(typed)
+    scraped = models.as_if_scraped(typed, models.PREDICTORS[1:]).withColumn("company_location", F.lit("Hybrid – Berlin"))
+    spread = typed.select(F.stddev(F.log(F.col("salary_in_usd").cast("double")))).first()[0]
+    assert models.salary_model_error(model, scraped) < 0.7 * spread
+    assert models.salary_model_error(model, typed) < 0.3 * spread
+    guesses = models.predict_salary(model, scraped)
+    assert {r[0] for r in guesses.select("company_location").distinct().collect()} == {"Hybrid – Berlin"}
+
+
 def test_imputation_fills_every_missing_level_and_keeps_the_rest(spark):
     typed = inputs.typed_history(spark, str(data_root() / "sf0.001"))
     out = models.impute_experience_level(typed)
@@ -55,11 +81,12 @@ def test_title_matching_stages(spark):
         [("Data Engineer",), ("Data Engineer",), ("data engineer",), ("Data Scientist",), ("ETL Developer",)],
         "job_title string")
     listed = spark.createDataFrame(
-        [("Data Engineer",), ("DATA  ENGINEER",), ("Data Scientist (m/w/d)",), ("Senior ETL Developer",),
+        [("Data Engineer",), ("data engineer",), ("DATA  ENGINEER",), ("Data Scientist (m/w/d)",), ("Senior ETL Developer",),
          ("Data Engineer – Remote",), ("Astronaut",), (None,)], "job_title string")
     got = {r.job_title: (r.canonical_title, r.match_rule) for r in titles.match_titles(listed, history).collect()}
     assert got == {
         "Data Engineer": ("Data Engineer", "exact"),
+        "data engineer": ("Data Engineer", "norm"),
         "DATA  ENGINEER": ("Data Engineer", "norm"),
         "Data Scientist (m/w/d)": ("Data Scientist", "bare"),
         "Senior ETL Developer": ("ETL Developer", "base"),
@@ -142,6 +169,20 @@ def test_title_variants_match_python(spark):
     assert got == want
 
 
+def test_term_trends_match_python(spark):
+    # Made-up cards: repeated sightings, a full-width word, other scripts, and rows without text or URL.
+    rows = [("a", "2024-01-31 10:00:00", "Spark, SPARK & SQL"), ("a", "2024-01-31 11:00:00", "spark"),
+            ("b", "2024-01-01 00:00:00", "Ｓｐａｒｋ Straße"), ("b", "2024-02-01 00:00:00", "नमस्ते 3D"),
+            ("c", "2024-01-05 00:00:00", "..."), ("d", "2024-01-05 00:00:00", None), (None, "2024-01-05 00:00:00", "x")]
+    cards = spark.createDataFrame(rows, "url string, at string, job_description string").withColumn(
+        "fetched_at", F.to_timestamp("at"))
+    got = {(str(r.month), r.term): (r.listings, round(r.share, 4))
+           for r in listing_history.description_term_trends(cards).collect()}
+    assert got == {("2024-01-01", "spark"): (2, 0.6667), ("2024-01-01", "sql"): (1, 0.3333),
+                   ("2024-01-01", "strasse"): (1, 0.3333), ("2024-02-01", "नमस्ते"): (1, 1.0),
+                   ("2024-02-01", "3d"): (1, 1.0)}
+
+
 def test_approx_distinct_and_quantiles_within_bounds(spark):
     folder = str(data_root() / "sf0.1")
     listings = inputs.listings(spark, folder)

@@ -10,7 +10,7 @@ import pytest
 
 from tests.conftest import assert_same_bag, data_root, duck_for
 from wagelake.operators import bronze as bronze_ops
-from wagelake.operators import listings, marts, quality, sketches, summaries
+from wagelake.operators import listing_history, listings, marts, quality, sketches, summaries
 from wagelake.plans import bronze, reports, silver
 
 CASES = [
@@ -60,6 +60,9 @@ CASES = [
     ("listing_salary_changes", reports.listing_salary_changes, listings.LISTING_SALARY_CHANGES_SQL),
     ("listing_lifetimes", reports.listing_lifetimes, listings.LISTING_LIFETIMES_SQL),
     ("daily_listing_counts", reports.daily_listing_counts, listings.DAILY_LISTING_COUNTS_SQL),
+    ("listing_version_history", reports.listing_version_history, listing_history.LISTING_VERSION_HISTORY_SQL),
+    ("open_listings_by_day", reports.open_listings_by_day, listing_history.OPEN_LISTINGS_BY_DAY_SQL),
+    ("salary_load_diff", reports.salary_load_diff, quality.SALARY_LOAD_DIFF_SQL),
     ("company_rating_summary", reports.company_rating_summary, listings.COMPANY_RATING_SUMMARY_SQL),
     ("listing_salary_by_location", reports.listing_salary_by_location, listings.LISTING_SALARY_BY_LOCATION_SQL),
     ("unknown_listing_titles", reports.unknown_listing_titles, listings.UNKNOWN_LISTING_TITLES_SQL),

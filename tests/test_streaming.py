@@ -79,6 +79,9 @@ def test_upsert_equals_current_state_and_replay_is_harmless(spark):
     cols = ["url", "run_id", "fetched_at", "card_pos", "job_title", "salary_estimate", "job_description",
             "rating", "company_name", "location", "first_seen", "sightings"]
     assert_same_bag(job.current().select(*cols).collect(), want, "upsert")
+    # Readers open one version of each bucket, though four batches wrote some.
+    opened = {f.split("/listings/")[1].rsplit("/", 1)[0] for f in job.current().inputFiles()}
+    assert len(opened) == len({f.split("/")[1] for f in opened})
     # Replaying a micro-batch (here the last landed file as batch 3) leaves the table unchanged.
     files = [f.removeprefix("file:") for f in spark.read.parquet(landing).inputFiles()]
     last_file = max(files, key=os.path.getmtime)

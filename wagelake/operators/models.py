@@ -7,6 +7,9 @@ distinct values the data holds; a missing value is a category of its own,
 since scraped rows lack most columns.  The estimators optimize with
 distributed L-BFGS, one ``treeAggregate`` pass per iteration, so training
 never brings rows to the driver.
+Scraped rows carry only a title, a free-text location and a literally parsed
+salary.  So each labelled row is learned twice: as it is, and with the fields
+hidden that a scraped row lacks.
 Titles are matched after light normalization (lower case, collapsed white
 space) so that spelling variants share a category.
 """
@@ -48,9 +51,23 @@ def _hasher(columns: list[str]) -> FeatureHasher:
     return FeatureHasher(inputCols=cols, categoricalCols=cols, outputCol="_features", numFeatures=HASHED_FEATURES)
 
 
+def as_if_scraped(typed: DataFrame, hide: list[str]) -> DataFrame:
+    """The rows with the columns ``hide`` set to NULL."""
+    return typed.withColumns({c: F.lit(None).cast(typed.schema[c].dataType) for c in hide})
+
+
+def _with_hidden_copies(labelled: DataFrame, hide: list[str]) -> DataFrame:
+    return labelled.unionByName(as_if_scraped(labelled, hide))
+
+
 def salary_features(typed: DataFrame) -> DataFrame:
-    """Categorical predictors of US-dollar salary, with the title as its normalized key."""
-    return _categorical(typed.withColumn("_title", title_key("job_title")), ["_title"] + PREDICTORS[1:])
+    """Categorical predictors of US-dollar salary, with the title as its normalized key.
+
+    A location that is no country code, as scraped rows have, counts as missing.
+    """
+    country = F.when(F.col("company_location").rlike("^[A-Z]{2}$"), F.col("company_location"))
+    known = typed.withColumns({"_title": title_key("job_title"), "company_location": country})
+    return _categorical(known, ["_title"] + PREDICTORS[1:])
 
 
 def train_salary_model(typed: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
@@ -60,7 +77,7 @@ def train_salary_model(typed: DataFrame, reg_param: float = 0.01, max_iter: int
     the few huge salaries from dominating the squared loss.
     """
     cats = ["_title"] + PREDICTORS[1:]
-    labelled = salary_features(typed).where(F.col("salary_in_usd") > 0).withColumn(
+    labelled = salary_features(_with_hidden_copies(typed, PREDICTORS[1:])).where(F.col("salary_in_usd") > 0).withColumn(
         "_label", F.log(F.col("salary_in_usd").cast("double"))
     )
     stages = [
@@ -73,10 +90,9 @@ def train_salary_model(typed: DataFrame, reg_param: float = 0.01, max_iter: int
 
 def predict_salary(model: PipelineModel, typed: DataFrame) -> DataFrame:
     """The rows with ``predicted_salary_in_usd`` added."""
-    scored = model.transform(salary_features(typed))
-    return scored.withColumn("predicted_salary_in_usd", F.exp("_log_pred")).select(
-        *typed.columns, "predicted_salary_in_usd"
-    )
+    scored = model.transform(salary_features(typed.withColumn("_location", F.col("company_location"))))
+    given = [F.col("_location").alias(c) if c == "company_location" else c for c in typed.columns]
+    return scored.select(*given, F.exp("_log_pred").alias("predicted_salary_in_usd"))
 
 
 def salary_model_error(model: PipelineModel, held_out: DataFrame) -> float:
@@ -101,19 +117,38 @@ def score_unlabelled_salaries(typed: DataFrame, seed: int = 7) -> DataFrame:
 
 # Experience-level imputation.
 
-def level_features(typed: DataFrame, bands: int = 12) -> DataFrame:
-    """Title key and a log-scale salary band as categorical predictors of experience level."""
-    band = F.when(F.col("salary") > 0, F.floor(F.log10(F.col("salary").cast("double")) * F.lit(bands / 6.0)))
+#: Yearly US-dollar salaries outside these bounds come from misread text (``80``, fused ranges) and are not used.
+PLAUSIBLE_USD = (5_000, 2_000_000)
+
+
+def with_usd_salary(typed: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``usd_salary``: the US-dollar salary, else the salary at its currency's mean rate in ``history``.
+
+    NULL where neither is known or the value is no plausible yearly salary.
+    """
+    rates = history.where("salary > 0 AND salary_in_usd > 0").groupBy("salary_currency").agg(
+        (F.sum(F.col("salary_in_usd").cast("double")) / F.sum(F.col("salary").cast("double"))).alias("_rate"))
+    usd = F.coalesce(F.col("salary_in_usd").cast("double"), F.col("salary") * F.col("_rate"))
+    return typed.join(rates, "salary_currency", "left").select(
+        *typed.columns, F.when(usd.between(*PLAUSIBLE_USD), usd).alias("usd_salary"))
+
+
+def level_features(priced: DataFrame, bands: int = 12) -> DataFrame:
+    """Title key and a log-scale band of ``usd_salary`` (``bands`` per factor of ten) as predictors of the level."""
+    band = F.floor(F.log10("usd_salary") * F.lit(bands))
     return _categorical(
-        typed.withColumn("_title", title_key("job_title")).withColumn("_band", band.cast("int")),
+        priced.withColumn("_title", title_key("job_title")).withColumn("_band", band.cast("int")),
         ["_title", "_band"],
     )
 
 
-def train_level_model(typed: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
-    """Fit a multinomial logistic regression of experience level on title and salary band."""
+def train_level_model(priced: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
+    """Fit a multinomial logistic regression of experience level on title and salary band.
+
+    The rows come from ``with_usd_salary``.
+    """
     cats = ["_title", "_band"]
-    labelled = level_features(typed.where(F.col("experience_level").isNotNull()))
+    labelled = level_features(_with_hidden_copies(priced.where("experience_level IS NOT NULL"), ["usd_salary"]))
     stages = [
         StringIndexer(inputCol="experience_level", outputCol="_level_i"),
         _hasher(cats),
@@ -136,8 +171,8 @@ def level_accuracy(model: PipelineModel, held_out: DataFrame) -> float:
 
 def impute_experience_level(typed: DataFrame) -> DataFrame:
     """Every row, with a NULL experience level filled by the model and flagged as imputed."""
-    model = train_level_model(typed)
-    scored = model.transform(level_features(typed))
+    priced = with_usd_salary(typed, typed)
+    scored = train_level_model(priced).transform(level_features(priced))
     missing = F.col("experience_level").isNull()
     return scored.select(
         *[F.when(missing, F.col("_level_label")).otherwise(F.col(c)).alias(c) if c == "experience_level"

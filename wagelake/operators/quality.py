@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagelake.functions.numbers import is_bad_number
 from wagelake.functions.text import normalize_text
-from wagelake.operators.bronze import _fails_sql
+from wagelake.operators.bronze import TYPED_HISTORY_SQL, _fails_sql
 from wagelake.schema import NUMERIC_TYPES, RAW_COLUMNS
 
 
@@ -82,6 +82,19 @@ def title_variants(raw: DataFrame) -> DataFrame:
     )
 
 
+def salary_load_diff(prior: DataFrame, new: DataFrame) -> DataFrame:
+    """Observations whose number of rows differs between the standing salary fact table and a new load.
+
+    Rows are compared on the columns both loads write apart from the id, NULL
+    equal to NULL.  Both sides are counted in one aggregation.
+    """
+    same = ["work_year", "salary", "salary_currency", "employee_residence", "job_title"]
+    both = prior.select(*same, F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
+        new.select(*same, F.lit(0).alias("_old"), F.lit(1).alias("_new")))
+    counts = both.groupBy(*same).agg(F.sum("_old").alias("old_rows"), F.sum("_new").alias("new_rows"))
+    return counts.where("old_rows != new_rows")
+
+
 # Reference SQL (DuckDB) of the profile and the repeated lines, over ``salary_history``.
 _SQL_TYPES = {"work_year": "INTEGER", "salary": "BIGINT", "salary_in_usd": "BIGINT", "remote_ratio": "INTEGER"}
 
@@ -97,3 +110,11 @@ FROM salary_history"""
 
 DUPLICATE_HISTORY_ROWS_SQL = """
 SELECT *, count(*) AS copies FROM salary_history GROUP BY ALL HAVING count(*) >= 2"""
+
+SALARY_LOAD_DIFF_SQL = f"""
+SELECT work_year, salary, salary_currency, employee_residence, job_title, CAST(sum(old) AS BIGINT) AS old_rows,
+       CAST(sum(1 - old) AS BIGINT) AS new_rows
+FROM (SELECT work_year, salary, salary_currency, employee_residence, job_title, 1 AS old FROM prior_salaries
+      UNION ALL
+      SELECT work_year, salary, salary_currency, employee_residence, job_title, 0 FROM ({TYPED_HISTORY_SQL}))
+GROUP BY ALL HAVING sum(old) != sum(1 - old)"""

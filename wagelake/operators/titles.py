@@ -4,9 +4,10 @@ Titles are matched in stages, each an equality of keys, from the strictest
 to the loosest: the exact text; the normalized text (Unicode NFKC, case
 folding, collapsed white space); the normalized text without decorations
 such as ``(m/w/d)`` or a trailing `` – Remote``; and that without seniority
-words.  A stage only applies to titles no earlier stage matched.  On the
-canonical side each key keeps the title most rows carry, so every join meets
-one row per key and no title is paired with many candidates.  Both sides are
+words.  A stage only applies to titles no earlier stage matched.  Of the
+dataset's spellings of one normalized title only the most frequent is
+canonical.  Each key of a looser stage keeps the canonical title most rows
+carry, so every join meets one row per key.  Both sides are
 reduced to distinct titles first; the Unicode normalization runs once per
 distinct title.
 """
@@ -55,10 +56,13 @@ def match_titles(listings: DataFrame, history: DataFrame) -> DataFrame:
     canon = history.where(F.col("job_title").isNotNull()).groupBy("job_title").agg(
         F.count(F.lit(1)).alias("_weight")
     )
+    spellings = canon.withColumn("_norm", normalize_text(F.col("job_title"))).groupBy("_norm")
+    canon = spellings.agg(F.max_by("job_title", F.struct("_weight", "job_title")).alias("job_title"),
+                          F.sum("_weight").alias("_weight"))
     # Each side's keys feed four joins; checkpointing them runs the Unicode
     # normalization once per distinct title instead of once per join.
     shared_root(listings.sparkSession)
-    canon_keys = title_keys(canon).checkpoint()
+    canon_keys = title_keys(canon.select("job_title", "_weight")).checkpoint()
     out = title_keys(listed).checkpoint()
     for i, stage in enumerate(STAGES):
         best = canon_keys.where(F.col(stage).isNotNull() & (F.col(stage) != "")).groupBy(stage).agg(

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake.functions.urls import DEFAULT_SEARCH_TEMPLATE, search_url
-from wagelake.operators import components, listings, models, quality, sketches, summaries, titles
+from wagelake.operators import components, listing_history, listings, models, quality, sketches, summaries, titles
+from wagelake.operators.dimensions import fact_salaries
 from wagelake.plans import inputs
 from wagelake.schema import REQUIRED_LISTING_FIELDS
 from wagelake.sources.html_cards import extract_cards
@@ -182,8 +183,7 @@ def listing_current_state(spark: SparkSession, data_dir: str, root: str | None =
     stop rewrites the same table version.
     """
     cards = inputs.listings(spark, data_dir)
-    # One bucket per input split keeps buckets near the split size at any scale.
-    job = ListingUpsert(spark, root or run_folder(spark, "listings-table"), buckets=cards.rdd.getNumPartitions())
+    job = ListingUpsert(spark, root or run_folder(spark, "listings-table"))
     job.process(cards, 0)
     return job.current().select(
         "url", "run_id", "fetched_at", "card_pos", "job_title", "salary_estimate", "job_description", "rating",
@@ -201,6 +201,27 @@ def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.listing_lifetimes(inputs.listings(spark, data_dir))
 
 
+def listing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of each listing, one per stretch of equal title, company, location and salary text."""
+    return listing_history.listing_version_history(inputs.listings(spark, data_dir))
+
+
+def open_listings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings open, newly opened and last seen per UTC day."""
+    return listing_history.open_listings_by_day(inputs.listings(spark, data_dir))
+
+
+def description_term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms of the listing descriptions per month, with the share of listings that hold each."""
+    return listing_history.description_term_trends(inputs.listings(spark, data_dir))
+
+
+def salary_load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations that the next load of the salary fact table adds, loses or repeats differently."""
+    return quality.salary_load_diff(inputs.prior_salaries(spark, data_dir),
+                                    fact_salaries(inputs.typed_history(spark, data_dir)))
+
+
 def daily_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards, distinct URLs and runs per UTC day."""
     return listings.daily_listing_counts(inputs.listings(spark, data_dir))

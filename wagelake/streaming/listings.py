@@ -21,6 +21,9 @@ _PATTERN = "job_listings.parquet"
 
 # The URL memory must outlast the whole span of the data, so no URL is emitted twice.
 DEFAULT_DEDUP_HORIZON = "3650 days"
+# Buckets of a listings table.  Big buckets are written by several tasks, so the number only sets
+# how finely a micro-batch picks what it rewrites: raise it for tables of many terabytes.
+DEFAULT_BUCKETS = 32
 # Rows arrive at most 11 days behind their run; a day window closes after this delay.
 DEFAULT_LATENESS = "12 days"
 
@@ -74,18 +77,19 @@ class ListingUpsert:
     The table is split into buckets by a hash of the URL and stored as
     (batch_id, bucket) partitions; a small manifest records which buckets each
     batch rewrote, and the bucket count, which stays fixed for the life of the
-    table (by default the session's shuffle partition count when the table is
-    first written).  Batch N merges its rows only into the buckets it touches:
+    table.  Batch N merges its rows only into the buckets it touches:
     for each, it reads that bucket's latest version before N, merges, and
     writes version N of the bucket.  Untouched buckets are neither read nor
     written, so a small micro-batch costs little however large the table is.
+    Readers open only the folders of the newest versions.  Older ones stay for
+    readers that still use them; whoever owns the table may delete them.
     A replay of batch N recomputes the same versions from the same inputs,
     so the table is unchanged by it.  The merge keeps the latest sighting by
     (fetched_at, run_id, card_pos), the least first_seen and the sum of
     sightings, so a late row updates the counts but not the fields.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.table = f"{root}/listings"
         self.manifest = f"{root}/manifest"
@@ -93,18 +97,20 @@ class ListingUpsert:
         self.buckets = buckets
 
     def _bucket_count(self) -> int:
-        """The table's bucket count: as first written, else as asked, else the shuffle partition count."""
+        """The table's bucket count: as first written, else as asked."""
         stored = read_partitioned(self.spark, self.manifest, _MANIFEST).agg(F.max("buckets")).collect()[0][0]
-        if stored:
-            return int(stored)
-        return int(self.buckets or self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return int(stored or self.buckets)
 
     def _bucket(self, count: int) -> F.Column:
         return F.pmod(F.xxhash64("url"), F.lit(count)).cast("int")
 
-    def _state(self) -> DataFrame:
+    def _read(self, versions: DataFrame) -> DataFrame:
+        """The rows of the given (bucket, batch_id) versions, one per bucket, from their own folders alone."""
         schema = T.StructType(_STATE_SCHEMA.fields + [T.StructField("bucket", T.IntegerType(), True)])
-        return read_partitioned(self.spark, self.table, schema)
+        folders = [f"{self.table}/batch_id={v.batch_id}/bucket={v.bucket}" for v in versions.collect()]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.table).parquet(*folders)
 
     def _live(self, before: int | None = None) -> DataFrame:
         """(bucket, batch_id) of the newest version of each bucket, optionally before a batch."""
@@ -117,8 +123,7 @@ class ListingUpsert:
         count = self._bucket_count()
         fresh = listing_current_state(batch).withColumn("bucket", self._bucket(count))
         touched = fresh.select("bucket").distinct()
-        live = self._live(before=batch_id).join(touched, "bucket", "left_semi")
-        prev = self._state().join(live, ["bucket", "batch_id"], "left_semi").drop("batch_id")
+        prev = self._read(self._live(before=batch_id).join(touched, "bucket", "left_semi"))
         order = CURRENT_ORDER + [c for c in LISTING_COLUMNS if c not in CURRENT_ORDER and c != "url"]
 
         def latest(df: DataFrame) -> DataFrame:
@@ -137,7 +142,7 @@ class ListingUpsert:
                             "bucket")
         (
             out.select(*_STATE_SCHEMA.fieldNames(), "bucket")
-            .repartition("bucket")
+            .hint("rebalance", "bucket")
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -151,7 +156,7 @@ class ListingUpsert:
         return with_trigger(writer, once).start()
 
     def current(self) -> DataFrame:
-        return self._state().join(self._live(), ["bucket", "batch_id"], "left_semi").drop("batch_id", "bucket")
+        return self._read(self._live()).drop("bucket")
 
 
 def stream_listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
