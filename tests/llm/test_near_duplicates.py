@@ -59,6 +59,19 @@ def test_near_duplicate_texts(spark):
     assert sorted(map(tuple, kept)) == [(i, texts[i]) for i in range(len(texts)) if want[i] == i]
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(6)]
+    ids = [None, None, None, 7, 7, 3]
+    rows = [(d, t, "x") for d, t in zip(ids, texts)]
+    # Copies of the first text under an id, and of the fourth without one.
+    rows += [(9, texts[0], "x"), (8, texts[0], "x"), (None, texts[3], "x"), (None, texts[1], "x")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, number string")
+    kept = simhash.drop_near_duplicates(df.repartition(3))
+    assert kept.columns == df.columns
+    want = [(8, texts[0], "x"), *rows[1:6]]
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(want, key=repr)
+
+
 def test_tree_shards_lose_no_link(spark, monkeypatch):
     """Small blocks force many shards, visits between them and split dense ones."""
     monkeypatch.setattr(simhash, "BLOCK", 64)
@@ -102,4 +115,5 @@ def test_near_duplicate_vectors(spark, monkeypatch, block):
 
 def test_empty_tables(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    assert simhash.drop_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0

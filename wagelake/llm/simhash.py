@@ -129,25 +129,35 @@ def link_fingerprints(distinct: DataFrame, most_bits: int = 3) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, most_bits: int = 3) -> DataFrame:
-    """Per row of ``docs``: its id, ``fingerprint`` (16 hex digits) and ``component_id``.
+def group_texts(texts: DataFrame, shingle: int, most_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of each row of ``texts`` (id, text), and the component of each fingerprint.
 
-    Texts are linked if their fingerprints differ in at most ``most_bits`` bits;
-    a component's id is the smallest document id in it.  Null, empty and blank
-    texts have the fingerprint zero and are linked like any other.  Repeated
-    rows stay; rows without an id take part, and name a component only alone.
+    The first result has ``id`` and ``print``, the second ``print``, its
+    ``least`` id and the ``label`` that all fingerprints of a component share.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(t.as_py(), shingle) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], names=["id", "print"])
 
-    kind = docs.schema[id].dataType.simpleString()
-    prints = land(docs.select(f"`{id}`", f"`{text}`").mapInArrow(run, f"id {kind}, print long"), "simhash-prints")
+    kind = texts.schema["id"].dataType.simpleString()
+    prints = land(texts.select("id", "text").mapInArrow(run, f"id {kind}, print long"), "simhash-prints")
     distinct = land(prints.groupBy("print").agg(F.min("id").alias("least")), "simhash-distinct")
     links = link_fingerprints(distinct, most_bits)
     groups = connected_components(distinct.select(F.col("print").alias("node")), links)
-    named = distinct.join(groups, F.col("print") == F.col("node")).select("print", "least", "label")
+    return prints, distinct.join(groups, F.col("print") == F.col("node")).select("print", "least", "label")
+
+
+def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, most_bits: int = 3) -> DataFrame:
+    """Per row of ``docs``: its id, ``fingerprint`` (16 hex digits) and ``component_id``.
+
+    Texts are linked if their fingerprints differ in at most ``most_bits`` bits;
+    a component's id is the smallest document id in it.  Null, empty and blank
+    texts have the fingerprint zero and are linked like any other.  Repeated
+    rows stay; rows without an id take part, and name a component only alone.
+    """
+    prints, named = group_texts(
+        docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")), shingle, most_bits)
     least = named.groupBy("label").agg(F.min("least").alias("component_id"))
     return prints.join(named.join(least, "label").select("print", "component_id"), "print").select(
         F.col("id").alias(id), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
@@ -155,10 +165,16 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
 
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, most_bits: int = 3) -> DataFrame:
-    """One document of each group of near-duplicates: that of the smallest id, with all its columns.
+    """One row of each group of near-duplicates: that of the smallest id, with all its columns.
 
-    Of rows that repeat an id one stays.
+    Only texts decide what is a duplicate: different texts stay even if they
+    share an id or have none.  Rows without an id are kept only where no other
+    row of their group has one.
     """
-    found = near_duplicates(docs, id, text, shingle, most_bits)
-    first = found.where(F.col(f"`{id}`").eqNullSafe(F.col("component_id"))).select(F.col(f"`{id}`").alias("kept_id")).distinct()
-    return docs.join(first, F.col(f"`{id}`").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates([id])
+    # Written out, because row numbers may change whenever a table is computed again.
+    rows = land(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "simhash-rows")
+    own = F.col("row")[id]
+    place = F.struct(own.isNull().alias("unnamed"), own.alias("id"), "number")
+    _, named = group_texts(rows.select(place.alias("id"), F.col("row")[text].alias("text")), shingle, most_bits)
+    first = named.groupBy("label").agg(F.min("least").alias("least")).select(F.col("least")["number"].alias("number"))
+    return rows.join(first, "number", "left_semi").select("row.*")
