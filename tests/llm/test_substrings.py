@@ -60,8 +60,9 @@ def _plain(rows, window=13):
     return sorted(out, key=repr)
 
 
+@pytest.mark.parametrize("shift", [0, -90])
 @pytest.mark.parametrize("shared", [200, 3])
-def test_repeated_passages_are_removed(spark, monkeypatch, shared):
+def test_repeated_passages_are_removed(spark, monkeypatch, shared, shift):
     monkeypatch.setattr(substrings, "SHARED", shared)
     rng = random.Random(8)
     vocabulary = ["".join(rng.choice("abcdeé") for _ in range(4)) for _ in range(60)]
@@ -73,6 +74,7 @@ def test_repeated_passages_are_removed(spark, monkeypatch, shared):
             words += rng.choices(vocabulary, k=rng.randint(0, 30)) + rng.choice(passages)[rng.randint(0, 5):]
         rows.append((rng.randint(7, 170), rng.choice([" ", "\n", "\t \n"]).join(words)))
     rows += rows[20:25]
+    rows = [(i + shift, t) for i, t in rows]
     df = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, rank int")
     got = substrings.remove_repeated_passages(df.repartition(5)).collect()
     assert sorted(((r.doc_id, r.n_words, r.n_removed, WORD.findall(r.text or "")) for r in got), key=repr) == _plain(rows)

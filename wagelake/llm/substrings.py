@@ -157,11 +157,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
                 keys, owners, many = (fields.field(k).to_numpy(zero_copy_only=False) for k in range(3))
                 order = np.argsort(keys)
                 at = order[np.minimum(np.searchsorted(keys, anchors, sorter=order), len(keys) - 1)]
-                owner = np.where(keys[at] == anchors, owners[at], -1)
-                hot = many[at] & (owner >= 0)
-                cuts = np.flatnonzero((owner[1:] != owner[:-1]) | (hot[1:] != hot[:-1])) + 1
+                held = keys[at] == anchors
+                owner, hot = np.where(held, owners[at], 0), many[at] & held
+                cuts = np.flatnonzero((owner[1:] != owner[:-1]) | (hot[1:] != hot[:-1]) | (held[1:] != held[:-1])) + 1
                 for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(owner)]):
-                    if b > a and owner[a] >= 0:
+                    if b > a and held[a]:
                         words = hashes[a:b + window - 1]
                         if not hot[a]:
                             rows.append((int(owner[a]), rank, body, a, a + len(words), words.tobytes()))
