@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from wagelake.llm import substrings
-from wagelake.llm.word_hashes import hash_words
+from wagelake.llm.word_hashes import grams, hash_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -64,6 +64,9 @@ def _plain(rows, window=13):
 @pytest.mark.parametrize("shared", [200, 3])
 def test_repeated_passages_are_removed(spark, monkeypatch, shared, shift):
     monkeypatch.setattr(substrings, "SHARED", shared)
+    if shared == 3:
+        monkeypatch.setattr(substrings, "PART", 16)
+        monkeypatch.setattr(substrings, "SEEN", 50)
     rng = random.Random(8)
     vocabulary = ["".join(rng.choice("abcdeé") for _ in range(4)) for _ in range(60)]
     passages = [rng.choices(vocabulary, k=rng.randint(10, 90)) for _ in range(12)]
@@ -80,6 +83,21 @@ def test_repeated_passages_are_removed(spark, monkeypatch, shared, shift):
     assert sorted(((r.doc_id, r.n_words, r.n_removed, WORD.findall(r.text or "")) for r in got), key=repr) == _plain(rows)
 
 
+def test_no_shard_gathers_a_common_phrase_or_a_long_document(spark, monkeypatch):
+    phrases = [f"a{i} b c d e" for i in range(3000)]
+    phrase = min(phrases, key=lambda p: grams(hash_words(p.encode())[0], substrings.ANCHOR)[0])  # the anchor of its windows
+    rows = [(i, " ".join([*(f"x{i}y{k}" for k in range(12)), phrase, *(f"y{i}x{k}" for k in range(12))])) for i in range(600)]
+    rows += [(1000 + i, " ".join(f"z{k}" for k in range(5000))) for i in range(5)]
+    df, dealt = spark.createDataFrame(rows, "doc_id long, text string"), []
+    deal = type(df).repartition
+    monkeypatch.setattr(type(df), "repartition", lambda self, *by: dealt.append((self, by)) or deal(self, *by))
+    removed = {r.doc_id: r.n_removed for r in substrings.remove_repeated_passages(df).collect()}
+    assert removed == {i: 5000 if i > 1000 else 0 for i, _ in rows}
+    (passages, by), = dealt
+    sizes = passages.selectExpr(*by, "length(words) AS size").groupBy(*by).sum("size").collect()
+    assert max(r["sum(size)"] or 0 for r in sizes) < 40_000
+
+
 def test_white_space_of_kept_words_stays():
     assert substrings.cut_text(" a\n\nb  c\td e\n", [(1, 3), (2, 4)]) == (" a\n\ne\n", 3)
 

@@ -5,16 +5,20 @@ smaller id.  Every window has an anchor, the least hash among the short word
 runs inside it, so equal windows have equal anchors.  Spark counts the anchors;
 windows whose anchor stands in one document only are unique and go no further.
 
-The rest are cut into passages by the first document that holds their anchor.
-That document's passages are the reference shard of all later ones: a task
-builds a suffix automaton of the shard, streams the passages through it in the
-order of their documents, and takes the matching statistics, the length of the
-longest match that ends at each word.  Where it reaches the window's length the
+The rest are cut into passages by the first document that holds their anchor, and
+by the part of it where the anchor stands, so that long documents spread too.
+That part's passages are the reference shard of all later ones: a task builds
+a suffix automaton of the shard, streams the passages through it in the order of
+their documents, and takes the matching statistics, the length of the longest
+match that ends at each word.  Where it reaches the window's length the
 window repeats; passages that bring something new extend the automaton.
 
 Shards travel with their passages instead of being broadcast, because together
-they grow with the corpus.  Passages that very many documents share are first
-reduced within each task, like the partial sums of an aggregate.
+they grow with the corpus.  An anchor that very many documents share, such as a
+common phrase, would overfill a shard.  Its windows are dealt out one by one, by
+the hash of all their words: equal windows still meet, and only the first
+document of each needs to be known.  Before that each task drops most repeats
+itself, like the partial sums of an aggregate.
 """
 
 from __future__ import annotations
@@ -32,8 +36,12 @@ from wagelake.llm.word_hashes import grams, hash_words
 
 WINDOW = 13
 ANCHOR = 5
-#: From this many documents on, a shared passage is reduced before it is shuffled.
+#: From this many documents on, the windows of a shared anchor are compared one by one.
 SHARED = 200
+#: Windows of a document whose anchors go to one shard.
+PART = 512
+#: Windows of shared anchors that a task remembers at a time.
+SEEN = 1 << 18
 
 
 class SuffixAutomaton:
@@ -127,7 +135,8 @@ def window_anchors(hashes: np.ndarray, window: int, anchor: int) -> np.ndarray:
     return least
 
 
-PASSAGE = "owner long, rank long, body long, start long, end long, words binary"
+#: ``words`` holds the hashes of a passage, only the anchor for a single window, and null for a span known to repeat.
+PASSAGE = "shard long, rank long, body long, start long, end long, words binary"
 
 
 def _passages(rows: list[tuple]) -> pa.RecordBatch:
@@ -140,60 +149,76 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     """Spans (rank, body, start, end), in words, that repeated windows cover in ``docs`` (rank, body, text)."""
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(window_anchors(hash_words((t.as_py() or "").encode())[0], window, anchor)) for t in batch.column(1)]
-            sizes = [len(x) for x in found]
+            found = [np.unique(window_anchors(hash_words((t.as_py() or "").encode())[0], window, anchor), return_index=True)
+                     for t in batch.column(1)]
+            sizes = [len(x) for x, _ in found]
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), sizes)),
-            ], names=["anchor", "rank"])
+                pa.array(np.concatenate([x for x, _ in found]).view(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), sizes)),
+                pa.array(np.concatenate([at for _, at in found]) // PART, pa.int64()),
+            ], names=["anchor", "rank", "part"])
 
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared: dict[int, Shard] = {}
+        seen: dict[tuple[int, int], int] = {}
         for batch in batches:
             rows = []
             for rank, body, text, known in zip(*(c.to_pylist() if i != 3 else c for i, c in enumerate(batch.columns))):
                 hashes = hash_words((text or "").encode())[0]
                 anchors = window_anchors(hashes, window, anchor).view(np.int64)
+                if not len(anchors):
+                    continue
                 fields = known.values
-                keys, owners, many = (fields.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+                keys, shards, many = (fields.field(k).to_numpy(zero_copy_only=False) for k in range(3))
                 order = np.argsort(keys)
                 at = order[np.minimum(np.searchsorted(keys, anchors, sorter=order), len(keys) - 1)]
                 held = keys[at] == anchors
-                owner, hot = np.where(held, owners[at], 0), many[at] & held
-                cuts = np.flatnonzero((owner[1:] != owner[:-1]) | (hot[1:] != hot[:-1]) | (held[1:] != held[:-1])) + 1
-                for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(owner)]):
-                    if b > a and held[a]:
-                        words = hashes[a:b + window - 1]
-                        if not hot[a]:
-                            rows.append((int(owner[a]), rank, body, a, a + len(words), words.tobytes()))
-                            continue
-                        old, new = shared.setdefault(int(owner[a]), Shard(window)).take(rank, words.tolist())
-                        rows += [(rank, rank, body, a + s, a + e, None) for s, e in old]  # needs no shard any more
-                        rows += [(int(owner[a]), rank, body, a + s, a + e, words[s:e].tobytes()) for s, e in new]
+                hot = many[at] & held
+                shard = np.where(hot, grams(hashes, window).view(np.int64), np.where(held, shards[at], 0))
+                cuts = np.flatnonzero((shard[1:] != shard[:-1]) | (hot[1:] != hot[:-1]) | (held[1:] != held[:-1])) + 1
+                starts = np.concatenate([[0], cuts])
+                ends, repeats = [*cuts.tolist(), len(shard)], np.zeros(len(shard), bool)
+                for a, b, own, key, is_held, is_hot in zip(starts.tolist(), ends, *(x[starts].tolist() for x in (shard, anchors, held, hot))):
+                    if is_hot:
+                        if len(seen) >= SEEN:
+                            seen.clear()
+                        if seen.setdefault((key, own), rank) < rank:
+                            repeats[a:b] = True
+                        else:
+                            rows.append((own, rank, body, a, b + window - 1, key.to_bytes(8, "little", signed=True)))
+                    elif is_held:
+                        rows.append((own, rank, body, a, b + window - 1, hashes[a:b + window - 1].tobytes()))
+                rows += [(rank, rank, body, a, b + window - 1, None) for a, b in runs(repeats)]
             if rows:
                 yield _passages(rows)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owner, shard = None, None
+        current, shard, first = None, None, {}
         for batch in batches:
             rows = []
             for own, rank, body, start, end, words in zip(*(c.to_pylist() for c in batch.columns)):
-                if own != owner:
-                    owner, shard = own, Shard(window)
+                if own != current:
+                    current, shard, first = own, Shard(window), {}
                 if words is None:
                     rows.append((own, rank, body, start, end, None))
+                elif len(words) == 8:
+                    if first.setdefault(words, rank) < rank:
+                        rows.append((own, rank, body, start, end, None))
                 else:
                     old, _ = shard.take(rank, np.frombuffer(words, np.uint64).tolist())
                     rows += [(own, rank, body, start + s, start + e, None) for s, e in old]
             if rows:
                 yield _passages(rows)
 
-    anchors = docs.select("rank", "text").mapInArrow(find_anchors, "anchor long, rank long")
+    anchors = docs.select("rank", "text").mapInArrow(find_anchors, "anchor long, rank long, part long")
     same = Window.partitionBy("anchor")
     held = anchors.withColumns({
-        "owner": F.min("rank").over(same), "last": F.max("rank").over(same), "many": F.count("*").over(same) >= SHARED})
-    known = held.where("owner < last").groupBy("rank").agg(F.collect_list(F.struct("anchor", "owner", "many")).alias("known"))
+        "first": F.min(F.struct("rank", "part")).over(same), "last": F.max("rank").over(same),
+        "many": F.count("*").over(same) >= SHARED})
+    # Shards that share a number by chance only know more earlier passages.
+    shard = F.when(F.col("first.part") == 0, F.col("first.rank")).otherwise(F.xxhash64("first.rank", "first.part"))
+    known = held.where("first.rank < last").groupBy("rank").agg(
+        F.collect_list(F.struct("anchor", shard.alias("shard"), "many")).alias("known"))
     passages = docs.join(known, "rank").select("rank", "body", "text", "known").sortWithinPartitions("rank").mapInArrow(cut_passages, PASSAGE)
-    return passages.repartition("owner").sortWithinPartitions("owner", "rank").mapInArrow(match, PASSAGE).select("rank", "body", "start", "end")
+    return passages.repartition("shard").sortWithinPartitions("shard", "rank").mapInArrow(match, PASSAGE).select("rank", "body", "start", "end")
 
 
 def cut_text(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
