@@ -17,13 +17,12 @@ from wagelake.llm import chat, packing
 
 def test_pieces_cover_each_document_once_and_fill_the_windows(spark):
     rng = random.Random(2)
-    texts = [None, "", " ", "a b c " * 3000, "<|endoftext|>", "x" * 30_000, "é𝒳\r\n\t  ok"]
+    texts = [None, "", " ", "a b c " * 3000, "<|endoftext|>", "a  <|endoftext|> b\n<|endoftext|><|endoftext|>\n\n c<|endoftext", "x" * 30_000, "é𝒳\r\n\t  ok"]
     texts += ["word " * rng.randint(1, 700) for _ in range(800)] + ["same text"] * 50
     # The clashing columns are made up to be in the way.
     df = spark.createDataFrame([(i % 850, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, ids string, offset int")
     rows = packing.pack_documents(df.coalesce(1)).collect()
     own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    own.encode_special_tokens = True
     want = sorted((i % 850, own.encode(t or "", add_special_tokens=False).ids + [1]) for i, t in enumerate(texts))
     by_doc, by_sequence = {}, {}
     for r in rows:

@@ -24,16 +24,18 @@ WINDOW = 2048
 END_ID = 1
 #: Tokens that a task packs together; a few thousand windows, so that nearly every rest finds its fit.
 GROUP_TOKENS = 8_000_000
+#: Stands for one token wherever a text holds it; its id follows those of the vocabulary.
+TEXT_END = "<|endoftext|>"
 #: How the byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @cache
 def load_encoding(ranks_file: str) -> tiktoken.Encoding:
-    """A byte-level BPE from a file of lines ``base64-token rank``; no string in a text acts as a special token."""
+    """A byte-level BPE from a file of lines ``base64-token rank``, and the end-of-text token."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={TEXT_END: max(ranks.values()) + 1})
 
 
 class OpenWindows:
@@ -127,7 +129,7 @@ def pack_documents(docs: DataFrame, ranks_file: str | None = None, id: str = "do
         for batch in batches:
             kind = batch.column(0).type
             for doc_id, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                encoded = encoding.encode_to_numpy(body.as_py() or "", disallowed_special=())
+                encoded = encoding.encode_to_numpy(body.as_py() or "", allowed_special="all")
                 ids.append(doc_id)
                 tokens.append(np.append(encoded, np.uint32(end_id)).astype("<u4"))
                 held += len(tokens[-1])
