@@ -77,6 +77,17 @@ def test_url_rules(spark):
     assert {r.verdict for r in url_rules.judge_urls(df, []).collect()} == {"allow"}
 
 
+def test_spam_is_found_in_any_form_and_case(spark):
+    # Made-up addresses.
+    blocked = ["http://free-bets.a.com/en/1", "http://m.ads-track.a.com/", "http://a.com/Casino/1", "http://a.com/best-CASINOS",
+               "http://escorts.a.com", "http://x.adult-x.a.com/1", "http://a.com/x/ADS/1", "http://a.com/tracking", "http://a-bet.com"]
+    allowed = ["http://a.com/adult-education/", "http://a.com/order-tracking/1", "http://alphabets.com/Beta", "http://loads.com/adsorb",
+               "http://a.com/Better", "http://a.com/uploads/1"]
+    df = spark.createDataFrame([(u,) for u in blocked + allowed], "url string")
+    got = {r.url: r.verdict for r in url_rules.judge_urls(df, url_rules.DEFAULT_PATTERNS).collect()}
+    assert got == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+
+
 def test_rule_is_filed_under_its_rarest_word(spark):
     urls = ["http://example.com/de/", "http://a.example.com/en/", "http://example.com/fr/", "http://q.com/de/"]
     df = url_rules.with_host_and_path(spark.createDataFrame([(u,) for u in urls], "url string"))

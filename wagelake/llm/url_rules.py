@@ -26,7 +26,8 @@ MAX_RULES = 20_000
 class UrlRule:
     """``pattern`` is searched in the lower-cased host followed by the path.
 
-    ``words`` are tokens that every match holds as whole tokens.  Among the
+    ``words`` are tokens that every match holds as whole tokens, as the URL
+    stands or in lower case.  Among the
     matching rules the one of the highest ``rank`` decides.
     """
 
@@ -51,27 +52,41 @@ def site_rule(name: str, action: str) -> UrlRule:
     )
 
 
-#: Hosts and paths of link farms, drug and betting spam and adult sites.
-DEFAULT_PATTERNS = tuple(
-    UrlRule(word, rf"(?:^|[^a-z0-9]){word}(?:[^a-z0-9]|$)", (word,), "block")
-    for word in (
-        "spam", "pills", "viagra", "cialis", "casino", "poker", "betting", "porn", "xxx", "escort",
-        "payday", "replica", "warez", "torrent", "linkfarm", "clickbait",
-    )
+#: Words of link farms, drug and betting spam, adult sites and pirated goods, anywhere in a URL.
+SPAM_WORDS = (
+    "spam", "linkfarm", "linkfarms", "clickbait", "pill", "pills", "viagra", "cialis", "levitra",
+    "casino", "casinos", "poker", "bet", "bets", "betting", "gamble", "gambling", "jackpot", "jackpots", "roulette",
+    "porn", "porno", "xxx", "escort", "escorts", "payday", "replica", "replicas", "warez", "torrent", "torrents",
+)
+#: Words that name such a site or section, but also occur in honest titles ("adult-education", "order-tracking").
+SECTION_WORDS = ("adult", "adults", "ads", "adserver", "adservers", "tracking")
+
+#: Hosts and paths, in any case, of spam, adult sites, advertising and tracking.
+DEFAULT_PATTERNS = (
+    *(UrlRule(word, rf"(?i)(?:^|[^a-z0-9]){word}(?:[^a-z0-9]|$)", (word,), "block") for word in SPAM_WORDS),
+    *(UrlRule(word, rf"(?i)^(?:[^/]*[^a-z0-9/])?{word}(?:[^a-z0-9]|$)|/{word}(?:/|$)", (word,), "block")
+      for word in SECTION_WORDS),
 )
 
 
+def _lower(text: Column) -> Column:
+    """The text with A-Z in lower case."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def with_host_and_path(pages: DataFrame, url: str = "url") -> DataFrame:
     """Add ``host`` (A-Z lower-cased) and ``path``; both empty for a null URL or one without ``://``."""
     rest = F.regexp_extract(F.coalesce(F.col(f"`{url}`"), F.lit("")), r"(?s)^.*?://([^?#]*)", 1)
     return without(pages, "host", "path").withColumns({
-        "host": F.translate(F.regexp_extract(rest, r"^[^/]*", 0), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
+        "host": _lower(F.regexp_extract(rest, r"^[^/]*", 0)),
         "path": F.regexp_extract(rest, r"(?s)^[^/]*(/.*)$", 1),
     })
 
 
 def _tokens() -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.concat("host", "path"), F.lit(r"[a-z0-9]+"), F.lit(0)))
+    """The tokens of a URL as it stands and in lower case, since rules may heed the case of the path or not."""
+    url = F.concat("host", "path")
+    return F.array_union(*[F.regexp_extract_all(x, F.lit(r"[a-z0-9]+"), F.lit(0)) for x in (url, _lower(url))])
 
 
 def index_by_rarest(pages: DataFrame, rules: Sequence[UrlRule]) -> dict[str, list[UrlRule]]:
