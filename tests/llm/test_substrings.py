@@ -104,3 +104,20 @@ def test_white_space_of_kept_words_stays():
 
 def test_no_documents(spark):
     assert substrings.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_both_joins_read_one_shuffle_of_the_texts(spark, monkeypatch):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [(i, f"w{i} " * 20, "x") for i in range(50)]
+        cut = substrings.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, cut string"))
+        assert len(cut.collect()) == 50
+        assert "ReusedExchange" in cut._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_other_columns_keep_their_names_and_values(spark):
+    df = spark.createDataFrame([(1, "a b", 5, "x", 2.0, "s"), (2, "c", 6, "y", 3.0, "t")],
+                               "doc_id long, text string, rank int, cut string, body double, spans string")
+    assert sorted(tuple(r)[:6] for r in substrings.remove_repeated_passages(df).collect()) == sorted(tuple(r) for r in df.collect())

@@ -145,8 +145,12 @@ def _passages(rows: list[tuple]) -> pa.RecordBatch:
         [pa.array(list(x), t) for x, t in zip(zip(*rows), types)], names=[c.split()[0] for c in PASSAGE.split(", ")])
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
-    """Spans (rank, body, start, end), in words, that repeated windows cover in ``docs`` (rank, body, text)."""
+def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
+    """Spans (rank, body, start, end), in words, that repeated windows cover in ``docs`` (rank, body, row).
+
+    ``row`` is a struct that holds ``text``.  It is read whole, so that the
+    caller's own join of ``docs`` on ``rank`` can use the same shuffle.
+    """
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(window_anchors(hash_words((t.as_py() or "").encode())[0], window, anchor), return_index=True)
@@ -161,8 +165,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
         seen: dict[tuple[int, int], int] = {}
         for batch in batches:
             rows = []
-            for rank, body, text, known in zip(*(c.to_pylist() if i != 3 else c for i, c in enumerate(batch.columns))):
-                hashes = hash_words((text or "").encode())[0]
+            texts = batch.column(2).field(text)
+            for rank, body, own_text, known in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts, batch.column(3)):
+                hashes = hash_words((own_text.as_py() or "").encode())[0]
                 anchors = window_anchors(hashes, window, anchor).view(np.int64)
                 if not len(anchors):
                     continue
@@ -208,7 +213,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
             if rows:
                 yield _passages(rows)
 
-    anchors = docs.select("rank", "text").mapInArrow(find_anchors, "anchor long, rank long, part long")
+    anchors = docs.select("rank", F.col("row")[text].alias("text")).mapInArrow(find_anchors, "anchor long, rank long, part long")
     same = Window.partitionBy("anchor")
     held = anchors.withColumns({
         "first": F.min(F.struct("rank", "part")).over(same), "last": F.max("rank").over(same),
@@ -217,7 +222,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     shard = F.when(F.col("first.part") == 0, F.col("first.rank")).otherwise(F.xxhash64("first.rank", "first.part"))
     known = held.where("first.rank < last").groupBy("rank").agg(
         F.collect_list(F.struct("anchor", shard.alias("shard"), "many")).alias("known"))
-    passages = docs.join(known, "rank").select("rank", "body", "text", "known").sortWithinPartitions("rank").mapInArrow(cut_passages, PASSAGE)
+    passages = docs.join(known, "rank").select("rank", "body", "row", "known").sortWithinPartitions("rank").mapInArrow(cut_passages, PASSAGE)
     return passages.repartition("shard").sortWithinPartitions("shard", "rank").mapInArrow(match, PASSAGE).select("rank", "body", "start", "end")
 
 
@@ -251,16 +256,18 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     becomes empty, a null text stays null.  Rows of one id do not count as
     earlier than each other; rows without an id come last.
     """
-    own = without(docs, "n_words", "n_removed", "rank", "body", "spans", "cut")
-    ranked = own.withColumns({
-        "rank": F.coalesce(F.col(f"`{id}`").cast("long"), F.lit((1 << 63) - 1)), "body": F.xxhash64(F.col(f"`{text}`"))})
-    found = repeated_spans(ranked.select("rank", "body", F.col(f"`{text}`").alias("text")), window)
+    own = without(docs, "n_words", "n_removed")
+    # The struct keeps every other column, whatever its name, out of the way of the working columns.
+    ranked = own.select(
+        F.coalesce(F.col(f"`{id}`").cast("long"), F.lit((1 << 63) - 1)).alias("rank"),
+        F.xxhash64(F.col(f"`{text}`")).alias("body"), F.struct(*[F.col(f"`{c}`") for c in own.columns]).alias("row"))
+    found = repeated_spans(ranked, text, window)
     spans = found.groupBy("rank").agg(F.collect_set(F.struct("body", "start", "end")).alias("spans"))
     here = F.filter("spans", lambda s: s["body"] == F.col("body"))
     done = F.pandas_udf(_cut_texts, "text string, n_words long, n_removed long")
-    cut = ranked.join(spans, "rank", "left").withColumn("cut", done(
-        F.col(f"`{text}`"), F.transform(here, lambda s: s["start"]), F.transform(here, lambda s: s["end"])))
+    cut = ranked.join(spans, "rank", "left").select("row", done(
+        F.col("row")[text], F.transform(here, lambda s: s["start"]), F.transform(here, lambda s: s["end"])).alias("cut"))
     return cut.select(
-        *[F.col("cut")["text"].alias(c) if c == text else F.col(f"`{c}`") for c in own.columns],
+        *[(F.col("cut")["text"] if c == text else F.col("row")[c]).alias(c) for c in own.columns],
         F.col("cut")["n_words"].alias("n_words"), F.col("cut")["n_removed"].alias("n_removed"),
     )
