@@ -106,11 +106,12 @@ def test_no_documents(spark):
     assert substrings.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_both_joins_read_one_shuffle_of_the_texts(spark, monkeypatch):
+def test_both_joins_read_one_shuffle_of_the_texts(spark, tmp_path):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        rows = [(i, f"w{i} " * 20, "x") for i in range(50)]
-        cut = substrings.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, cut string"))
+        rows = [(i, f"w{i % 9} " * 20, "x") for i in range(50)]
+        spark.createDataFrame(rows, "doc_id long, text string, cut string").write.parquet(f"{tmp_path}/docs")
+        cut = substrings.remove_repeated_passages(spark.read.parquet(f"{tmp_path}/docs"))
         assert len(cut.collect()) == 50
         assert "ReusedExchange" in cut._jdf.queryExecution().toString()
     finally:

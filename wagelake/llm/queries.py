@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelake.llm import embeddings, language_model, mixing, packing, quality_model, quality_rules, simhash, substrings, url_rules
+from wagelake.llm import benchmark_overlap, embeddings, language_model, mixing, packing, quality_model, quality_rules, simhash, substrings, url_rules
 from wagelake.llm.frames import text_or_empty, words
+from wagelake.sources.tables import land
 
 #: Which sites the crawl takes: the longest fitting name decides.
 SITES = (
@@ -91,3 +92,20 @@ def rule_based_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         failed.alias("base_failed"), (F.col("kept") & ~failed).alias("kept"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and of which items."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = land(benchmark_overlap.find_passages(docs, read(spark, data_dir, "benchmark")), "benchmark-passages")
+    first = F.explode("windows").alias("first")
+    hit = found.select("key", "start", "width", first).select("key", F.explode(F.sequence(
+        F.col("start") + F.col("first"), F.col("start") + F.col("first") + F.col("width") - 1))).distinct()
+    hits = hit.groupBy("key").agg(F.count("*").alias("n_hit")).join(found.groupBy("key").agg(
+        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")), "key")
+    sized = docs.select("doc_id", benchmark_overlap.text_key(), F.size(
+        benchmark_overlap.split_words(text_or_empty())).cast("long").alias("n_words"))
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    return sized.join(hits, "key", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"))
