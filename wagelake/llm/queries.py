@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelake.llm import benchmark_overlap, embeddings, language_model, mixing, packing, quality_model, quality_rules, simhash, substrings, url_rules
+from wagelake.llm import benchmark_overlap, collocations, embeddings, language_model, mixing, packing, quality_model, quality_rules, simhash, substrings, url_rules
 from wagelake.llm.frames import text_or_empty, words
 from wagelake.sources.tables import land
 
@@ -109,3 +109,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.join(hits, "key", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.mine_collocations(read(spark, data_dir, "documents").select("lang", "text"))

@@ -10,8 +10,16 @@ _rng = np.random.default_rng(20)
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+
+
+def byte_table(characters: bytes) -> np.ndarray:
+    """For each byte value whether it is one of these ASCII characters."""
+    table = np.zeros(256, bool)
+    table[list(characters)] = True
+    return table
+
+
+_SPACE = byte_table(b" \t\n\x0b\x0c\r")
 _BASE = 0x9E3779B97F4A7C15
 _powers = {True: np.ones(1, np.uint64), False: np.ones(1, np.uint64)}
 
@@ -33,8 +41,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _hash_chunk(data: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], _SPACE[data], [True]]).view(np.int8)))
+def _hash_chunk(data: np.ndarray, lower: bool, space: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], space[data], [True]]).view(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     values = (_BYTE[_LOWER] if lower else _BYTE)[data] * _power(False, len(data))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
@@ -42,17 +50,18 @@ def _hash_chunk(data: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray,
     return mix(hashes + (ends - starts).astype(np.uint64)), starts, ends
 
 
-def hash_words(text: bytes, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(text: bytes, lower: bool = False, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte and end of each word of a UTF-8 text; words are what white space separates.
 
-    With ``lower`` the letters A-Z count as a-z.
+    With ``lower`` the letters A-Z count as a-z.  ``space`` names other
+    separating characters, see ``byte_table``.
     """
     data, parts, at = np.frombuffer(text, np.uint8), [], 0
     while at < len(data) or not parts:
         end = at + CHUNK
-        while end < len(data) and not _SPACE[data[end]]:
+        while end < len(data) and not space[data[end]]:
             end += 1
-        hashes, starts, ends = _hash_chunk(data[at:end], lower)
+        hashes, starts, ends = _hash_chunk(data[at:end], lower, space)
         parts.append((hashes, starts + at, ends + at))
         at = end
     return parts[0] if len(parts) == 1 else tuple(np.concatenate(x) for x in zip(*parts))
