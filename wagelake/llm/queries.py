@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelake.llm import benchmark_overlap, collocations, embeddings, language_model, mixing, packing, quality_model, quality_rules, simhash, substrings, url_rules
+from wagelake.llm import alignment, benchmark_overlap, collocations, embeddings, language_model, mixing, packing, quality_model, quality_rules, simhash, substrings, url_rules
 from wagelake.llm.frames import text_or_empty, words
 from wagelake.sources.tables import land
 
@@ -114,3 +114,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 strongest phrases of each language."""
     return collocations.mine_collocations(read(spark, data_dir, "documents").select("lang", "text"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers align in every document."""
+    return alignment.align(read(spark, data_dir, "documents").select("doc_id", "text"))
