@@ -41,7 +41,9 @@ PART = 64 << 10
 #: Fragments joined by one task in a round.
 FAN = 16
 #: Tokens of the documents that one block holds.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
+#: Texts that a task has as lists of words at a time.
+SPLIT = 256
 #: Words whose tokens a task remembers from one batch of texts to the next, and words tokenized together.
 REMEMBERED, LEARNED = 1 << 19, 1 << 12
 #: Both tokenizers begin a new token at a single space before a letter or digit.
@@ -218,7 +220,7 @@ def fragments(docs: DataFrame, ranks_file: str, piece_file: str, part: int = PAR
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = load_tokenizers(ranks_file, piece_file)
-        for batch in batches:
+        for batch in (b.slice(i, SPLIT) for b in batches for i in range(0, len(b), SPLIT)):
             found = [_pack(f) for f in tokenizers.fragments(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c, pa.binary()) for c in zip(*found)]], names=names)
 
@@ -235,7 +237,7 @@ def fragments(docs: DataFrame, ranks_file: str, piece_file: str, part: int = PAR
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = load_tokenizers(ranks_file, piece_file)
-        for batch in batches:
+        for batch in (b.slice(i, SPLIT) for b in batches for i in range(0, len(b), SPLIT)):
             text, begin, end = (batch.column(c).to_pylist() for c in ("text", "begin", "end"))
             found = [_pack(tokenizers.cut(*f)) for f in zip(tokenizers.fragments(text), begin, end)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "row", "part")), *[pa.array(c, pa.binary()) for c in zip(*found)]],
