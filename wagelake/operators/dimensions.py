@@ -80,3 +80,16 @@ def dim_jobs(typed: DataFrame) -> DataFrame:
 def fact_salaries(typed: DataFrame) -> DataFrame:
     """Salary fact table: every observation with its own id; no employee or job id."""
     return fact(typed, SALARY_COLUMNS, SALARY_ID)
+
+
+def with_dimension_id(rows: DataFrame, dim: DataFrame, columns: list[str], id_col: str) -> DataFrame:
+    """Add the id of each row's tuple of ``columns`` in a stored dimension; NULL equals NULL.
+
+    Rows without their tuple in the dimension get a NULL id.  A hot tuple, such
+    as one title's usual profile, makes a skewed join; adaptive execution splits it.
+    """
+    keys = dim.select(F.col(id_col), *[F.col(c).alias(f"_{c}") for c in columns])
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return rows.join(keys, same, "left").select(*rows.columns, id_col)

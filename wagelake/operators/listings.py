@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelake.functions.numbers import PLAIN_DECIMAL
+from wagelake.functions.pay_text import pay_offer
 from wagelake.functions.salary_text import first_number
 from wagelake.functions.timeparts import utc_date, utc_year
 from wagelake.schema import LISTING_COLUMNS, RAW_COLUMNS, REQUIRED_LISTING_FIELDS, TYPED_SCHEMA
@@ -109,48 +110,50 @@ def run_quota_listings(listings: DataFrame, n: int = 10) -> DataFrame:
     return run_quota(firsts, n=n).select("run_id", "url", "card_pos", F.col("rank").cast("int"))
 
 
-def conform_cards(cards: DataFrame, run: str, pos: str, as_of: Column, n: int = 10) -> DataFrame:
+def conform_cards(cards: DataFrame, run: str, pos: str, as_of: Column, n: int = 10, keep_run: bool = False) -> DataFrame:
     """Turn cards into salary-dataset rows, as the scraper did for each run.
 
     Keeps complete cards, the first card per URL within a run, then the first
     ``n`` cards of the run; renames location to company_location; stamps
     ``work_year`` from ``as_of`` (evaluated per run over all of its rows) and
     the currency ``EUR``; parses the salary text literally and drops cards
-    whose salary does not parse.  The six columns a card lacks are NULL.
+    whose salary does not parse.  The six columns a card lacks are NULL.  Cards
+    of one position rank by URL, title, location and salary text, so the choice
+    never depends on the order of rows.  ``keep_run`` adds the run's id in front.
     """
-    # Parse and check before anything is shuffled: long descriptions and salary
-    # text never leave the scan's task.
+    # Check before anything is shuffled: long descriptions never leave the scan's task.
     slim = cards.select(
         run, "url", pos, "fetched_at", "job_title", "location",
-        first_number(F.col("salary_estimate")).alias("_salary"),
+        F.col("salary_estimate").isNull().alias("_unpriced"), F.col("salary_estimate").alias("_text"),
         has_required_fields().alias("_complete"),
     )
     stamped = slim.withColumn("_as_of", as_of)
     complete = stamped.where(F.col("_complete"))
     firsts = first_per_key(
-        complete.select(run, "url", pos, "_as_of", "job_title", "location", "_salary"),
+        complete.select(run, "url", pos, "_as_of", "job_title", "location", "_unpriced", "_text"),
         [run, "url"],
-        [pos],
+        [pos, "job_title", "location", "_unpriced", "_text"],
     )
     kept = run_quota(firsts, run=run, pos=pos, n=n)
     typed = {f.name: f.dataType for f in TYPED_SCHEMA.fields}
     values = {
         "work_year": F.col("_as_of"),
         "job_title": F.col("job_title"),
-        "salary": F.col("_salary"),
+        "salary": first_number(F.col("_text")),
         "salary_currency": F.lit("EUR"),
         "company_location": F.col("location"),
     }
     out = kept.select(
+        *([run] if keep_run else []),
         *[(values[c] if c in values else F.lit(None)).cast(typed[c]).alias(c) for c in RAW_COLUMNS]
     )
     return out.where(F.col("salary").isNotNull())
 
 
-def listing_batch_conform(listings: DataFrame, n: int = 10) -> DataFrame:
+def listing_batch_conform(listings: DataFrame, n: int = 10, keep_run: bool = False) -> DataFrame:
     """Dataset rows from scraper runs; ``work_year`` is the UTC year of the run's last fetch."""
     run_last = F.max("fetched_at").over(Window.partitionBy("run_id"))
-    return conform_cards(listings, "run_id", "card_pos", utc_year(run_last), n)
+    return conform_cards(listings, "run_id", "card_pos", utc_year(run_last), n, keep_run)
 
 
 def drop_seen_urls(batch: DataFrame, seen: DataFrame) -> DataFrame:
@@ -171,6 +174,12 @@ def clean_salary_text(listings: DataFrame) -> DataFrame:
     )
 
 
+def listing_salary_offers(listings: DataFrame) -> DataFrame:
+    """Each distinct salary text with the pay range, currency and period it states, and its row count."""
+    texts = listings.where(F.col("salary_estimate").isNotNull()).groupBy("salary_estimate").agg(F.count(F.lit(1)).alias("rows"))
+    return texts.withColumn("offer", pay_offer(F.col("salary_estimate"))).select("salary_estimate", "offer.*", "rows")
+
+
 def unseen_listings(listings: DataFrame) -> DataFrame:
     """Each URL under the first run that shows it, with its smallest card_pos in that run.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake.functions.urls import DEFAULT_SEARCH_TEMPLATE, search_url
-from wagelake.operators import components, listing_history, listings, models, quality, sketches, summaries, titles
+from wagelake.operators import components, listing_history, listings, market, models, quality, sketches, summaries, titles
 from wagelake.operators.dimensions import fact_salaries
 from wagelake.plans import inputs
 from wagelake.schema import REQUIRED_LISTING_FIELDS
@@ -168,6 +168,11 @@ def clean_salary_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.clean_salary_text(inputs.listings(spark, data_dir))
 
 
+def listing_salary_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct salary text with the pay range, currency and period it states."""
+    return listings.listing_salary_offers(inputs.listings(spark, data_dir))
+
+
 def unseen_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each URL under the first run that shows it."""
     return listings.unseen_listings(inputs.listings(spark, data_dir))
@@ -262,6 +267,11 @@ def listing_title_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.match_titles(inputs.listings(spark, data_dir), inputs.raw_history(spark, data_dir))
 
 
+def listing_pay_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pay that each current listing offers next to the dataset's US-dollar salaries for its title."""
+    return market.pay_vs_market(inputs.listings(spark, data_dir), inputs.typed_history(spark, data_dir))
+
+
 # Models over the typed dataset.
 
 def salary_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:

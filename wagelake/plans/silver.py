@@ -12,37 +12,49 @@ typed copy instead of re-parsing the raw text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagelake.operators.bronze import TYPED_HISTORY_SQL
-from wagelake.operators.dimensions import dim_employees, dim_jobs, fact_salaries
+from wagelake.operators.dimensions import dim_employees, dim_jobs, fact_salaries, with_dimension_id, with_surrogate_id
 from wagelake.operators.marts import build_mart, build_marts, salary_rollup, sort_mart
 from wagelake.plans import inputs
 from wagelake.plans.bronze import land_bronze
-from wagelake.schema import MART_NAMES, SILVER_NAMES
+from wagelake.schema import (
+    EMPLOYEE_COLUMNS,
+    EMPLOYEE_ID,
+    JOB_COLUMNS,
+    JOB_ID,
+    MART_NAMES,
+    RAW_COLUMNS,
+    SALARY_ID,
+    SILVER_NAMES,
+)
 from wagelake.sources.tables import (
     audit_tables,
     catalog_database,
     land,
     overwrite_table,
     publish_table,
+    publish_tables,
     run_folder,
-    run_together,
+    snapshot,
 )
 
 
+# Columns of the dataset that belong to neither dimension.
+MEASURES = ["work_year", "salary", "salary_currency", "salary_in_usd"]
+
+
 def normalize(typed: DataFrame, database: str | None = None) -> str:
     """Replace the rows of the standing tables employees, jobs and salaries; returns their catalog database.
 
-    Each version goes to a folder of its own before the name points to it, so a
-    failed write leaves the old table as it was.  Columns that the old table
-    has and the write lacks are kept as NULL, new ones are added, and a type
-    change is refused before anything is written.
+    The three move together: if one write is refused or fails, all old tables
+    stay.  Columns that an old table has and the write lacks are kept as NULL,
+    new ones are added, and a type change is refused before anything is written.
     """
     db = database or catalog_database(typed.sparkSession)
-    tables = {"employees": dim_employees(typed), "jobs": dim_jobs(typed), "salaries": fact_salaries(typed)}
-    run_together({
-        name: (lambda df=df, name=name: publish_table(df, name, db, merge_schema=True)) for name, df in tables.items()
-    })
+    publish_tables({"employees": dim_employees(typed), "jobs": dim_jobs(typed), "salaries": fact_salaries(typed)},
+                   db, merge_schema=True)
     return db
 
 
@@ -54,14 +66,13 @@ def normalize_silver(spark: SparkSession, data_dir: str, database: str | None =
 def publish(spark: SparkSession, db: str) -> None:
     """Analyze job: the silver tables of a catalog database to the five marts, each stored under its name there.
 
-    Each silver table is opened once, so all marts read the version that its
-    name points to now; a later run writes elsewhere.  The facts are scanned
-    once into a roll-up of salary sums and counts per (title, residence, year),
-    and all five marts are computed from it and the two dimensions.
+    All marts read one snapshot of the three silver tables, whatever another
+    run publishes meanwhile.  The facts are scanned once into a roll-up of
+    salary sums and counts per (title, residence, year), and all five marts are
+    computed from it and the two dimensions.
     """
-    employees, jobs, salaries = (spark.table(f"`{db}`.`{name}`") for name in ("employees", "jobs", "salaries"))
-    marts = build_marts(land(salary_rollup(salaries), "salary-rollup"), jobs, employees)
-    run_together({name: (lambda name=name: publish_table(marts[name], name, db)) for name in MART_NAMES})
+    silver = snapshot(spark, SILVER_NAMES, db)
+    publish_tables(build_marts(land(salary_rollup(silver["salaries"]), "salary-rollup"), silver["jobs"], silver["employees"]), db)
 
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +153,32 @@ def avg_salary_by_remote_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish_one(spark, data_dir, "avg_salary_by_remote_ratio")
 
 
+class LostRowsError(ValueError):
+    """Some rows of a fact table do not find exactly one row in each dimension."""
+
+
+def keyed_star_schema(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Normalize without loss: a fact table with employee and job ids, returned joined to both dimensions.
+
+    ``fact_salaries`` keeps only a title and a residence, so its joins multiply
+    salaries.  Here each row carries the ids of its own profiles, and joining
+    gives back every input row once.  The three tables live in a catalog
+    database of their own and move together, after a check that each fact row
+    finds exactly one row in each dimension.
+    """
+    db = database or catalog_database(spark, "wagelake_star")
+    typed = land(inputs.typed_history(spark, data_dir), "typed-history")
+    employees, jobs = land(dim_employees(typed), "employees"), land(dim_jobs(typed), "jobs")
+    keyed = with_dimension_id(with_dimension_id(typed, employees, EMPLOYEE_COLUMNS, EMPLOYEE_ID), jobs, JOB_COLUMNS, JOB_ID)
+    facts = land(with_surrogate_id(keyed.select(EMPLOYEE_ID, JOB_ID, *MEASURES), SALARY_ID), "keyed-salaries")
+    found = facts.agg(F.count("*"), F.count(EMPLOYEE_ID), F.count(JOB_ID)).first()
+    if set(found) != {typed.count()}:
+        raise LostRowsError(f"{typed.count()} input rows, {found[0]} facts, {found[1]} with an employee, {found[2]} with a job")
+    stored = publish_tables({"employees": employees, "jobs": jobs, "salaries": facts}, db)
+    joined = stored["salaries"].join(stored["employees"], EMPLOYEE_ID).join(stored["jobs"], JOB_ID)
+    return joined.select(*RAW_COLUMNS, SALARY_ID, EMPLOYEE_ID, JOB_ID)
+
+
 def overwrite_with_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite a copy of the older salary fact table with new fact rows, merging schemas.
 

@@ -10,6 +10,7 @@ from wagelake.sources.tables import (
     load_snapshot,
     overwrite_table,
     publish_table,
+    publish_tables,
     read_csv_inferred,
     read_csv_text,
     read_optional_csv,
@@ -18,6 +19,7 @@ from wagelake.sources.tables import (
     register_table,
     run_folder,
     shared_root,
+    snapshot,
     write_csv,
 )
 
@@ -32,6 +34,7 @@ __all__ = [
     "load_snapshot",
     "overwrite_table",
     "publish_table",
+    "publish_tables",
     "read_csv_inferred",
     "read_csv_text",
     "read_optional_csv",
@@ -40,5 +43,6 @@ __all__ = [
     "register_table",
     "run_folder",
     "shared_root",
+    "snapshot",
     "write_csv",
 ]

@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from pyspark.sql import types as T
 
 # Marker that no field holds, so that only empty unquoted fields read as NULL.
 NO_NULL_TEXT = "\u0000"
+# The view that holds the SQL behind every published name of its database.
+VERSIONS = "table_versions"
+_naming = Lock()
 
 
 class SelfOverwriteError(ValueError):
@@ -255,24 +259,75 @@ def catalog_database(spark: SparkSession, name: str = "wagelake") -> str:
     return name
 
 
-def publish_table(df: DataFrame, name: str, database: str | None = None, merge_schema: bool = False) -> DataFrame:
-    """Store a result as a catalog table under ``name``, replacing an earlier version.
+def stored_rows(path: str, fmt: str = "parquet") -> str:
+    """SQL for all rows of the table stored at ``path``."""
+    return f"SELECT * FROM {fmt}.`{path.replace('`', '``')}`"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _versions(spark: SparkSession, db: str) -> dict[str, str]:
+    """The SQL behind every published name, read in one step."""
+    if not spark.catalog.tableExists(f"{db}.{VERSIONS}"):
+        return {}
+    return {r[0]: r[1] for r in spark.table(f"`{db}`.`{VERSIONS}`").collect()}
+
 
-    With ``merge_schema`` the columns of that version are kept, see ``merged_with``.
+def name_tables(spark: SparkSession, rows: dict[str, str], database: str | None = None) -> None:
+    """Point catalog names at stored rows, given as SQL; no data is copied or removed.
 
-    The rows go to a new folder of their own, and the catalog name is then
-    pointed at it.  A reader holding the earlier version keeps reading intact
-    files, and the published version never changes once written.  Returns
-    the stored rows.
+    Each name is a view that is replaced in one catalog step, so a reader finds
+    it at all times.  Before that the view ``VERSIONS`` takes all the names at
+    once: ``snapshot`` reads it and never meets a mix of old and new tables.
+    Jobs of one application take turns; one application publishes to a database at a time.
     """
-    spark = df.sparkSession
     db = database or catalog_database(spark)
-    path = run_folder(spark, f"table-{db}-{name}")
-    if merge_schema and spark.catalog.tableExists(f"{db}.{name}"):
-        df = merged_with(df, spark.table(f"`{db}`.`{name}`").schema, name)
-    df.write.format("parquet").save(path)
-    register_table(spark, path, name, "parquet", db)
-    return spark.read.parquet(path)
+    with _naming:
+        known = ", ".join(f"({_text(name)}, {_text(sql)})" for name, sql in {**_versions(spark, db), **rows}.items())
+        spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{VERSIONS}` AS SELECT * FROM VALUES {known} AS t(name, `rows`)")
+        for name, sql in rows.items():
+            if spark.catalog.tableExists(f"{db}.{name}") and spark.catalog.getTable(f"{db}.{name}").tableType != "VIEW":
+                spark.sql(f"DROP TABLE `{db}`.`{name}`")
+            spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{name}` AS {sql}")
+
+
+def snapshot(spark: SparkSession, names: Iterable[str], database: str | None = None) -> dict[str, DataFrame]:
+    """Open several published tables as they stood together at one moment.
+
+    A later publish writes elsewhere, so it changes none of them.
+    """
+    found = _versions(spark, database or catalog_database(spark))
+    return {name: spark.sql(found[name]) for name in names}
+
+
+def publish_tables(tables: dict[str, DataFrame], database: str | None = None,
+                   merge_schema: bool = False) -> dict[str, DataFrame]:
+    """Store results as catalog tables under their names, replacing earlier versions, all or none.
+
+    With ``merge_schema`` the columns of those versions are kept, see
+    ``merged_with``.  All schemas are checked before anything is written, and all
+    rows are written, each table to a new folder of its own, before any name
+    moves.  So a refused or failed write leaves every old table in place, and a
+    reader of an earlier version keeps reading intact files.  Returns the stored rows.
+    """
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    db = database or catalog_database(spark)
+    if merge_schema:
+        tables = {name: merged_with(df, spark.table(f"`{db}`.`{name}`").schema, name)
+                  if spark.catalog.tableExists(f"{db}.{name}") else df for name, df in tables.items()}
+    paths = {name: run_folder(spark, f"table-{db}-{name}") for name in tables}
+    run_together({name: (lambda df=df, name=name: df.write.parquet(paths[name])) for name, df in tables.items()})
+    name_tables(spark, {name: stored_rows(path) for name, path in paths.items()}, db)
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+
+def publish_table(df: DataFrame, name: str, database: str | None = None, merge_schema: bool = False) -> DataFrame:
+    """Store one result as a catalog table, see ``publish_tables``."""
+    return publish_tables({name: df}, database, merge_schema)[name]
 
 
 def load_snapshot(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
@@ -283,17 +338,10 @@ def load_snapshot(spark: SparkSession, path: str, name: str, fmt: str = "parquet
 
 def register_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                    database: str | None = None) -> DataFrame:
-    """Name the table stored at ``path`` in the catalog, replacing an earlier definition; no data is copied.
-
-    The catalog entry is external: dropping or replacing it never deletes
-    files.  Pointed at a folder that one run wrote and no later run
-    rewrites, it is a snapshot of that run without the cost of a copy.
-    """
+    """Name the table stored at ``path`` in the catalog, see ``name_tables``."""
     db = database or catalog_database(spark)
-    qualified = f"`{db}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(f"{db}.{name}", path=path, source=fmt)
-    return spark.table(qualified)
+    name_tables(spark, {name: stored_rows(path, fmt)}, db)
+    return spark.table(f"`{db}`.`{name}`")
 
 
 def audit_tables(spark: SparkSession, names: Iterable[str], database: str | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from wagelake.operators.bronze import type_history
 from wagelake.operators.dimensions import dimension, with_dense_ids
 from wagelake.operators.marts import ROLLUP_COUNT, ROLLUP_SUM, build_marts, order_by_key_asc, salary_rollup
-from wagelake.plans.silver import normalize, publish
 from wagelake.schema import (
     EMPLOYEE_COLUMNS,
     EMPLOYEE_ID,
@@ -21,7 +20,16 @@ from wagelake.schema import (
     SALARY_ID,
     TYPED_SCHEMA,
 )
-from wagelake.sources.tables import audit_tables, catalog_database, publish_table, run_folder, run_together
+from wagelake.sources.tables import (
+    audit_tables,
+    catalog_database,
+    catalog_table,
+    merged_with,
+    name_tables,
+    publish_tables,
+    run_folder,
+    stored_rows,
+)
 from wagelake.streaming.common import (
     landed_files,
     latest_version,
@@ -63,6 +71,7 @@ class IncrementalRefresh:
     * the roll-up of salary sums and counts per (title, residence, year) is
       rewritten as version N: version N-1 plus the batch's roll-up, since sums
       and counts add up;
+    * the standing names ``employees``, ``jobs`` and ``salaries`` move to these versions;
     * the five marts are recomputed in full from roll-up N and dimensions N
       and published.  Recomputing them, not adding groups, keeps the
       re-weighting by newly seen job profiles right.
@@ -115,8 +124,22 @@ class IncrementalRefresh:
             latest_version(spark, self._path("jobs"), _JOBS),
             latest_version(spark, self._path("employees"), _EMPLOYEES),
         )
-        run_together({name: (lambda name=name: publish_table(marts[name], name, self.database))
-                      for name in MART_NAMES})
+        if base + rows:
+            name_tables(spark, self._standing(batch_id), self.database)
+        publish_tables(marts, self.database)
+
+    def _standing(self, batch_id: int) -> dict[str, str]:
+        """SQL for the silver tables as of a micro-batch; columns that an older table had are kept as NULL."""
+        out = {}
+        for name, df in self.silver().items():
+            kept = df
+            if self.spark.catalog.tableExists(f"{self.database}.{name}"):
+                kept = merged_with(df, catalog_table(self.spark, name, self.database).schema, name)
+            columns = [f"`{f.name}`" if f.name in df.columns else f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                       for f in kept.schema]
+            rows = stored_rows(self._path(name)).replace("*", ", ".join(columns), 1)
+            out[name] = f"{rows} WHERE batch_id {'<=' if name == 'salaries' else '='} {batch_id}"
+        return out
 
     def start(self, raw: DataFrame, once: bool = True):
         writer = raw.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
