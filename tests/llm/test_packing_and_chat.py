@@ -103,3 +103,22 @@ def test_records_from_turns(spark, rows):
     df = chat.format_chats(chat.records_from_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")))
     want = sorted(((r[2] or "", r[3] or "") for r in rows), key=lambda x: x[1])
     assert [t for r in df.collect() for t in chat.read_turns(r.chat.formatted)] == want
+
+
+def test_very_long_white_space_is_packed(spark):
+    # Made up: the fast tokenizer gives up on it.
+    text = "a" + " " * 1_000_100 + "b"
+    got = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("start").collect()
+    slow = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert np.concatenate([np.frombuffer(r.ids, "<u4") for r in got]).tolist() == [*slow.encode(text, add_special_tokens=False).ids, 1]
+
+
+@pytest.mark.parametrize("messages, turns", [
+    ([{"role": "user", "content": [{"type": "text", "text": "h"}, "i"]}], [("user", "hi")]),
+    ([{"role": "user", "content": 5}], None), ([{"role": "user", "content": {"a": 1}}], None), ([{"role": 3, "content": "x"}], None),
+    (["a"], None), ([None], None), ("abc", None), ([{"role": "user", "content": [{"type": "image", "url": "x"}]}], None),
+])
+def test_records_of_other_values_have_no_layout(messages, turns):
+    # Made-up records.
+    layout, formatted, _, _ = chat._format(json.dumps({"messages": messages}))
+    assert (None if layout is None else chat.read_turns(formatted)) == turns

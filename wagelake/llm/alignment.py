@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelake.llm.packing import load_encoding
+from wagelake.llm.packing import load_encoding, token_ids
 from wagelake.sources.tables import land
 
 #: Bytes of a text from which its parts are tokenized apart, and of each part.
@@ -106,9 +106,9 @@ class Tokenizers:
     """
 
     def __init__(self, ranks_file: str, piece_file: str):
-        self.bytes_bpe = load_encoding(ranks_file)
+        self.ranks_file, bytes_bpe = ranks_file, load_encoding(ranks_file)
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
-        self.a_sizes = np.array([len(self.bytes_bpe.decode_single_token_bytes(i)) for i in range(self.bytes_bpe.n_vocab)])
+        self.a_sizes = np.array([len(bytes_bpe.decode_single_token_bytes(i)) for i in range(bytes_bpe.n_vocab)])
         found = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.b_bytes = [bytes([int(m[1], 16)]) if (m := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in found]
         self.b_sizes = np.array([len(x) for x in self.b_bytes])
@@ -130,7 +130,7 @@ class Tokenizers:
             self._learn(words[:len(words) // 2])
             self._learn(words[len(words) // 2:])
             return
-        a = np.array([] if lost else self.bytes_bpe.encode_ordinary(" " + text), np.int32)
+        a = (b[:0] if lost else token_ids(" " + text, self.ranks_file, special=False)).astype(np.int32)
         b = b[:0] if lost else b
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         found = grouped(a, a_ends, b, b_ends)
@@ -345,7 +345,7 @@ def align(docs: DataFrame, id: str = "doc_id", text: str = "text", ranks_file: s
                  *[pa.array([x], pa.binary()) for x in blobs]],
                 names=["block", "ids", *numbers, "groups_sha256", "pairs", "docs", "owner", "link", "times"])
 
-        for batch in batches:
+        for batch in (b.slice(i, SPLIT) for b in batches for i in range(0, len(b), SPLIT)):
             for i, values in enumerate(zip(*(batch.column(c).to_pylist() for c in range(1, 5)))):
                 held.append(_unpack(list(values)))
                 ids.append(batch.column(0).slice(i, 1))

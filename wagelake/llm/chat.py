@@ -30,6 +30,18 @@ TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END) + "\n",
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
 
+def written(value: object) -> str:
+    """The text of a field: a string, or a list of strings and text parts; null is empty.
+
+    Anything else, such as a number or a picture part, raises ValueError.
+    """
+    if isinstance(value, list):
+        return "".join(written(part.get("text", part) if isinstance(part, dict) else part) for part in value)
+    if value is not None and not isinstance(value, str):
+        raise ValueError(f"no text: {type(value).__name__}")
+    return value or ""
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where a record keeps its turns: a list of messages, or one field per turn with its role."""
@@ -52,11 +64,17 @@ class Layout:
             yield frozenset(needed | set(some))
 
     def turns(self, record: dict) -> list[tuple[str, str]]:
-        """The turns in order; a missing role or text is empty, an absent optional field no turn."""
+        """The turns in order; a missing role or text is empty, an absent optional field no turn.
+
+        Raises ValueError where a message is no object or a value no text.
+        """
         if self.messages:
-            return [(ROLE_NAMES.get(m.get(self.role), m.get(self.role) or ""), m.get(self.text) or "")
-                    for m in record[self.messages] or []]
-        return [(role, record[f] or "") for f, role in self.fields if f in record and (record[f] or f not in self.optional)]
+            messages = record[self.messages] or []
+            if not isinstance(messages, list) or not all(isinstance(m, dict) for m in messages):
+                raise ValueError("messages are no list of objects")
+            roles = [written(m.get(self.role)) for m in messages]
+            return [(ROLE_NAMES.get(role, role), written(m.get(self.text))) for role, m in zip(roles, messages)]
+        return [(role, written(record[f])) for f, role in self.fields if f in record and (record[f] or f not in self.optional)]
 
 
 LAYOUTS = (
@@ -126,7 +144,10 @@ def _format(record: str | None) -> tuple:
     except ValueError:
         parsed = None
     layout = layout_of(parsed)
-    return (layout.name, *render(layout.turns(parsed))) if layout else (None, None, None, None)
+    try:
+        return (layout.name, *render(layout.turns(parsed))) if layout else (None, None, None, None)
+    except ValueError:
+        return None, None, None, None
 
 
 def _formatted(records: pd.Series) -> pd.DataFrame:
@@ -138,8 +159,9 @@ def format_chats(records: DataFrame, record: str = "record") -> DataFrame:
 
     ``chat.layout`` names the layout found, ``chat.formatted`` is the marked
     text, and characters from ``loss_starts`` to ``loss_ends`` are what a model
-    learns to write.  All are null for text that is no JSON or of no known
-    layout, so such records stay and can be counted.  An existing ``chat``
+    learns to write.  All are null for text that is no JSON, of no known layout,
+    or with other values than texts, so such records stay and can be counted.
+    A text may be a list of text parts, which are joined.  An existing ``chat``
     column is replaced.
     """
     convert = F.pandas_udf(_formatted, "layout string, formatted string, loss_starts array<int>, loss_ends array<int>")

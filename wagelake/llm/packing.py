@@ -19,6 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 WINDOW = 2048
 END_ID = 1
@@ -38,6 +39,23 @@ def load_encoding(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={TEXT_END: max(ranks.values()) + 1})
 
 
+@cache
+def _patient_tokenizer(ranks_file: str) -> Tokenizer:
+    """The same vocabulary for the slower library, from the ``.json`` file beside the ranks."""
+    return Tokenizer.from_file(f"{os.path.splitext(ranks_file)[0]}.json")
+
+
+def token_ids(text: str, ranks_file: str, special: bool = True) -> np.ndarray:
+    """The ids of a text; without ``special``, ``TEXT_END`` is ordinary text."""
+    try:
+        return load_encoding(ranks_file).encode_to_numpy(text, allowed_special={TEXT_END} if special else set(), disallowed_special=())
+    except ValueError:
+        # The fast library gives up on white space of about a million characters.
+        patient = _patient_tokenizer(ranks_file)
+        patient.encode_special_tokens = not special
+        return np.array(patient.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class OpenWindows:
     """Windows with room left: a segment tree over remaining capacities says where one is open."""
 
@@ -122,14 +140,13 @@ def pack_documents(docs: DataFrame, ranks_file: str | None = None, id: str = "do
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_file)
         number = TaskContext.get().partitionId() << 40
         ids, tokens, held = [], [], 0
         kind = None
         for batch in batches:
             kind = batch.column(0).type
             for doc_id, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                encoded = encoding.encode_to_numpy(body.as_py() or "", allowed_special="all")
+                encoded = token_ids(body.as_py() or "", ranks_file)
                 ids.append(doc_id)
                 tokens.append(np.append(encoded, np.uint32(end_id)).astype("<u4"))
                 held += len(tokens[-1])
