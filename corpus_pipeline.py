@@ -7,6 +7,7 @@ columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagelake.llm import mixing, packing, quality_model, queries, simhash, substrings
 from wagelake.sources.tables import land
@@ -24,8 +25,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that an earlier document holds; a document left empty stays as an empty text."""
-    return substrings.remove_repeated_passages(docs).select(docs.columns)
+    """Remove passages that an earlier document holds; a document left empty stays as an empty text.
+
+    ``n_chars`` is that of the text that is left.
+    """
+    cut = substrings.remove_repeated_passages(docs)
+    shorter = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return cut.withColumn("n_chars", shorter.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
