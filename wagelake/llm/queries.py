@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake.llm import alignment, benchmark_overlap, collocations, embeddings, language_model, mixing, packing, quality_model, quality_rules, simhash, substrings, url_rules
-from wagelake.llm.frames import text_or_empty, words
+from wagelake.llm.frames import ship_package, text_or_empty, words
 from wagelake.sources.tables import land
 
 #: Which sites the crawl takes: the longest fitting name decides.
@@ -22,6 +22,8 @@ KEEP_FROM = 0.7
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of the folder; also makes sure that Python workers have the code which the operators run there."""
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
