@@ -29,6 +29,7 @@ def _discounts(counts):
 def test_probabilities_match_plain_python(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(language_model, "SHARD_BYTES", shard_bytes)
     monkeypatch.setattr(language_model, "GROUP_TOKENS", 500)
+    monkeypatch.setattr(language_model, "FAN", 2)
     rng = random.Random(6)
     vocabulary = [f"W{int(rng.paretovariate(0.6))}é" for _ in range(900)]
     texts = [" ".join(rng.choices(vocabulary, k=rng.randint(0, 60))) for _ in range(150)] + [None, "", "w1é", "w1é"]

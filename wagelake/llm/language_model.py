@@ -1,9 +1,10 @@
 """Scoring texts with an interpolated modified Kneser-Ney model of word pairs.
 
-Spark counts the pairs of a training corpus in shards by the hash of their first
-word (very frequent first words are spread by the second).  Each shard becomes
-a sorted array of pair hashes with its counts in the shared folder, and so does
-each part of the vocabulary.  Workers map these files into memory and look up
+Spark counts the pairs of a training corpus in shards by the hash of both words,
+so that no frequent word fills a shard.  Each shard becomes a sorted array of
+pair hashes with its counts in the shared folder, and so does each part of the
+vocabulary, whose numbers are added up over the shards in steps of a bounded
+fan-out.  Workers map these files into memory and look up
 the sorted hashes of many tokens at once, so they hold only the pages they touch
 and the model may exceed their memory.
 
@@ -15,10 +16,9 @@ to a uniform share for each known word and one for all unknown ones.
 from __future__ import annotations
 
 import io
-import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -28,6 +28,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagelake.llm.frames import store_of
 from wagelake.llm.word_hashes import hash_words, mix
 from wagelake.sources.tables import run_folder
 
@@ -35,8 +36,8 @@ from wagelake.sources.tables import run_folder
 SHARD_BYTES = 24_000_000
 #: Tokens counted or scored together.
 GROUP_TOKENS = 700_000
-#: First words above this share of all tokens are spread over the shards; a sample of about so many documents finds them.
-FREQUENT, FREQUENT_SAMPLE = 2e-4, 2000
+#: Rows that a shard sends on at most, however many parts the vocabulary has.
+FAN = 64
 #: Word hashes keep 48 bits, which is what is sent for each pair.
 BITS = np.uint64(0xFFFFFFFFFFFF)
 END = np.uint64(1)
@@ -60,13 +61,18 @@ def unpack(data: list[bytes]) -> np.ndarray:
     return np.pad(short, ((0, 0), (0, 2))).view("<u8").ravel()
 
 
-def _local(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", uri))
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """In the fewest bytes that hold the largest of them."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max()))).tobytes()
+
+
+def unpack_numbers(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(data, f"<u{len(data) // size}").astype(np.int64)
 
 
 def save_array(folder: str, name: str, array: np.ndarray) -> None:
     """Write an array to the shared folder; a repeated task replaces the file in one step."""
-    store, path = _local(folder)
+    store, path = store_of(folder)
     store.create_dir(path)
     data = io.BytesIO()
     np.save(data, array)
@@ -82,7 +88,7 @@ def map_array(folder: str, name: str) -> np.ndarray:
 
     From a remote store it is first copied to a local file that goes once it is mapped.
     """
-    store, path = _local(folder)
+    store, path = store_of(folder)
     if store.get_file_info(f"{path}/{name}.npy").type == fs.FileType.NotFound:
         return np.zeros(0, np.uint64)
     if isinstance(store, fs.LocalFileSystem):
@@ -102,6 +108,13 @@ def totals_by(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray,
     return keys[starts], [np.add.reduceat(c[order], starts) if len(keys) else c for c in columns]
 
 
+def by_number(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each number that occurs, with its places in order."""
+    order = np.argsort(numbers, kind="stable")
+    found, starts = np.unique(numbers[order], return_index=True)
+    return zip(found.tolist(), np.split(order, starts[1:]))
+
+
 def count_pairs(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs ordered by first word, with their summed counts."""
     order = np.lexsort((second, first))
@@ -145,7 +158,6 @@ class LanguageModel:
 
     folder: str
     shards: int
-    frequent: np.ndarray
     n_tokens: int
     n_words: int
     n_pairs: int
@@ -172,7 +184,8 @@ class LanguageModel:
         words, place = np.unique(np.concatenate([first, second]), return_inverse=True)
         stats = self._find("words", part_of(words, self.shards), words, 5)
         before, after = stats[place[:len(first)]], stats[place[len(first):]]
-        pairs = self._find("pairs", shard_of(first, second, self.shards, self.frequent), pair_hash(first, second), 1)[:, 0]
+        both = pair_hash(first, second)
+        pairs = self._find("pairs", part_of(both, self.shards), both, 1)[:, 0]
         spare = self.word_discounts @ self.word_levels / self.n_pairs if self.n_pairs else 1.0
         follows = after[:, 4]
         general = (follows - self.word_discounts[np.minimum(follows, 3).astype(int)]) / max(1, self.n_pairs) + spare / (self.n_words + 1)
@@ -183,18 +196,12 @@ class LanguageModel:
         return np.log10(p), base, after[:, 0] > 0
 
 
-def part_of(words: np.ndarray, shards: int) -> np.ndarray:
-    return (mix(words) % np.uint64(shards)).astype(np.int64)
-
-
-def shard_of(first: np.ndarray, second: np.ndarray, shards: int, frequent: np.ndarray) -> np.ndarray:
-    """A pair's shard: by its first word, or by both if very many pairs begin with it."""
-    spread = np.isin(first, frequent)
-    return np.where(spread, part_of(pair_hash(first, second), shards), part_of(first, shards))
+def part_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return (mix(hashes) % np.uint64(shards)).astype(np.int64)
 
 
 PAIR_BLOCK = "shard int, firsts binary, sizes binary, seconds binary, counts binary"
-WORD_BLOCK = "part int, words binary, numbers binary, levels array<long>"
+WORD_BLOCK = "part int, origin int, words binary, numbers binary, levels array<long>"
 TOTALS = ["n_tokens", "n_words", "n_pairs", *[f"pairs_{k}" for k in range(1, 5)], *[f"words_{k}" for k in range(1, 5)]]
 
 
@@ -202,34 +209,40 @@ def learn(docs: DataFrame, text: str = "text", folder: str | None = None) -> Lan
     """Train on every text of ``docs`` (null: empty) and store the model in ``folder`` or a new shared one."""
     folder = folder or run_folder(docs.sparkSession, "language-model")
     own = docs.select(F.lit(0).alias("none"), F.col(f"`{text}`").alias("text"))
-    size, rows = own.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    shards = max(1, -(-(size or 0) // SHARD_BYTES))
-    sample = own.where(F.pmod(F.xxhash64("text"), F.lit(max(1, rows // FREQUENT_SAMPLE))) == 0)
+    shards = max(1, -(-(own.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in _groups(batches, 1):
             first, second, counts = count_pairs(*_before(found), np.ones(sum(map(len, found)), np.int64))
-            shard = shard_of(first, second, shards, frequent)
-            for s in np.unique(shard).tolist():
-                mine = shard == s
+            for shard, mine in by_number(part_of(pair_hash(first, second), shards)):
                 words, sizes = np.unique(first[mine], return_counts=True)
                 yield pa.RecordBatch.from_pylist([{
-                    "shard": s, "firsts": pack(words), "sizes": sizes.astype("<u4").tobytes(),
-                    "seconds": pack(second[mine]), "counts": counts[mine].astype("<u4").tobytes(),
+                    "shard": shard, "firsts": pack(words), "sizes": pack_numbers(sizes),
+                    "seconds": pack(second[mine]), "counts": pack_numbers(counts[mine]),
                 }], pa.schema([("shard", pa.int32()), *[(c, pa.binary()) for c in ("firsts", "sizes", "seconds", "counts")]]))
 
-    def frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, found in _groups(batches, 1):
-            words, counts = np.unique(np.concatenate(found), return_counts=True)
-            often = counts >= max(2, FREQUENT / 4 * counts.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(words[often].view(np.int64)), pa.array(counts[often])], names=["word", "n"])
+    def deal_words(words: np.ndarray, numbers: np.ndarray, levels: list[int], origin: int, width: int) -> pa.Table:
+        """One row for every ``width`` parts of the vocabulary that hold any of the words."""
+        rows = [{"part": part, "origin": origin, "words": pack(words[mine]), "numbers": pack_numbers(numbers[mine]),
+                 "levels": [0] * 4} for part, mine in by_number(part_of(words, shards) // width)]
+        rows[0]["levels"] = levels
+        return pa.Table.from_pylist(rows, pa.schema([
+            ("part", pa.int32()), ("origin", pa.int32()), ("words", pa.binary()), ("numbers", pa.binary()),
+            ("levels", pa.list_(pa.int64()))]))
+
+    def add_up(group: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
+        """The words of all rows with the sums of their numbers."""
+        words = group["words"].to_pylist()
+        numbers = [unpack_numbers(x, 5 * len(w) // 6).reshape(-1, 5) for x, w in zip(group["numbers"].to_pylist(), words)]
+        words, sums = totals_by(unpack(words), list(np.concatenate(numbers).T))
+        return words, np.stack(sums, axis=1), np.array(group["levels"].to_pylist()).sum(0).tolist()
 
     def merge_pairs(group: pa.Table) -> pa.Table:
-        def read(column: str) -> np.ndarray:
-            return np.frombuffer(b"".join(group[column].to_pylist()), "<u4").astype(np.int64)
+        def read(column: str, of: str) -> np.ndarray:
+            return np.concatenate([unpack_numbers(x, len(w) // 6) for x, w in zip(group[column].to_pylist(), group[of].to_pylist())])
 
-        first = np.repeat(unpack(group["firsts"].to_pylist()), read("sizes"))
-        first, second, counts = count_pairs(first, unpack(group["seconds"].to_pylist()), read("counts"))
+        first = np.repeat(unpack(group["firsts"].to_pylist()), read("sizes", "firsts"))
+        first, second, counts = count_pairs(first, unpack(group["seconds"].to_pylist()), read("counts", "seconds"))
         shard, keys = group["shard"][0].as_py(), pair_hash(first, second)
         order = np.argsort(keys)
         save_array(folder, f"pairs-keys-{shard}", keys[order])
@@ -237,36 +250,33 @@ def learn(docs: DataFrame, text: str = "text", folder: str | None = None) -> Lan
         one, none = np.ones(len(first), np.int64), np.zeros(len(first), np.int64)
         words, numbers = totals_by(np.concatenate([first, second]), [np.concatenate(x) for x in (
             (counts, none), (counts == 1, none), (counts == 2, none), (counts > 2, none), (none, one))])
-        part, numbers = part_of(words, shards), np.stack(numbers).astype("<u4")
         levels = [int((counts == k).sum()) for k in range(1, 5)]
-        rows = [{"part": p, "words": pack(words[part == p]), "numbers": numbers[:, part == p].tobytes(), "levels": [0] * 4}
-                for p in range(shards)]
-        rows[shard]["levels"] = levels
-        return pa.Table.from_pylist(rows, pa.schema([
-            ("part", pa.int32()), ("words", pa.binary()), ("numbers", pa.binary()), ("levels", pa.list_(pa.int64()))]))
+        return deal_words(words, np.stack(numbers, axis=1), levels, shard // FAN, widths[0])
+
+    def split_into(width: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda group: deal_words(*add_up(group), group["origin"][0].as_py() // FAN, width)
 
     def merge_words(group: pa.Table) -> pa.Table:
-        numbers = [np.frombuffer(x, "<u4").reshape(5, -1) for x in group["numbers"].to_pylist()]
-        words, sums = totals_by(unpack(group["words"].to_pylist()), list(np.concatenate(numbers, axis=1).astype(np.int64)))
-        part, table = group["part"][0].as_py(), np.stack(sums, axis=1)
+        words, table, levels = add_up(group)
+        part = group["part"][0].as_py()
         save_array(folder, f"words-keys-{part}", words)
         save_array(folder, f"words-counts-{part}", table.astype("<u4" if table.max(initial=0) < 1 << 32 else "<u8"))
-        levels = np.array(group["levels"].to_pylist()).sum(0).tolist()
         follows = table[:, 4]
         values = [int(table[:, 0].sum()), len(words), int(follows.sum()), *levels, *[int((follows == k).sum()) for k in range(1, 5)]]
         return pa.table({name: pa.array([v]) for name, v in zip(TOTALS, values)})
 
-    often = sample.mapInArrow(frequent_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    drawn = sample.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
-    frequent = often["word"].to_numpy(np.int64)[often["n"].to_numpy() >= FREQUENT * max(1, drawn)].view(np.uint64)
-    blocks = own.mapInArrow(count, PAIR_BLOCK)
-    stats = blocks.groupBy("shard").applyInArrow(merge_pairs, WORD_BLOCK)
+    widths = [1]
+    while widths[0] * FAN < shards:
+        widths.insert(0, widths[0] * FAN)
+    stats = own.mapInArrow(count, PAIR_BLOCK).groupBy("shard").applyInArrow(merge_pairs, WORD_BLOCK)
+    for width in widths[1:]:
+        stats = stats.groupBy("part", "origin").applyInArrow(split_into(width), WORD_BLOCK)
     totals = stats.groupBy("part").applyInArrow(merge_words, ", ".join(f"{c} long" for c in TOTALS))
     found = np.array([x or 0 for x in totals.agg(*[F.sum(c) for c in TOTALS]).first()], np.int64)
     n_tokens, n_words, n_pairs = found[:3].tolist()
     words = found[7:]
     levels = np.array([0, words[0], words[1], n_words - words[0] - words[1]])
-    return LanguageModel(folder, shards, frequent, n_tokens, n_words, n_pairs, discounts(found[3:7]), discounts(words), levels)
+    return LanguageModel(folder, shards, n_tokens, n_words, n_pairs, discounts(found[3:7]), discounts(words), levels)
 
 
 def score(docs: DataFrame, model: LanguageModel, id: str = "doc_id", text: str = "text") -> DataFrame:
