@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from wagelake.llm import embeddings, simhash
+from wagelake.llm import embeddings, range_join, simhash
 
 
 def _groups(n, linked):
@@ -91,6 +91,22 @@ def test_tree_shards_lose_no_link(spark, monkeypatch):
     assert [counts.get(v, 0) for v in values.view(np.int64).tolist()] == (near.sum(1) - 1).tolist()
 
 
+def test_copies_of_a_fingerprint_grow_slower_than_their_number(monkeypatch):
+    """Random fingerprints, which no tree separates well, are the worst case."""
+    monkeypatch.setattr(simhash, "BLOCK", 16)
+
+    def copies(n):
+        values = np.random.default_rng(n).integers(0, 1 << 63, n, dtype=np.uint64)
+        tree, shares = simhash.build_tree(values[:4096], n, 3)
+        blocks = range_join.Blocks(shares, range_join.block_size(n, simhash.BLOCK, simhash.MOST))
+        keys = np.arange(n, dtype=np.uint64)
+        return sum(len(rows) for cell, own, home in simhash.shards_of(tree, values, 3)
+                   for _, rows, _ in blocks.spread(cell, own, home, keys)) / n
+
+    few, many = copies(2000), copies(20_000)
+    assert many <= 3 * few
+
+
 @pytest.mark.parametrize("block", [8192, 50])
 def test_near_duplicate_vectors(spark, monkeypatch, block):
     monkeypatch.setattr(embeddings, "BLOCK", block)

@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelake.llm.range_join import Blocks, links_within
+from wagelake.llm.range_join import Blocks, block_size, links_within
 from wagelake.operators.components import connected_components
 from wagelake.sources.tables import land
 
 #: Vectors that choose the pivots and say how full their cells are; the driver never sees more.
 PIVOT_SAMPLE = 4096
-#: Vectors that a task keeps at a time.
-BLOCK = 8192
+#: Vectors that a task keeps at a time: so many if there are few, and never more than fill so many bytes.
+BLOCK, MOST_BYTES = 8192, 1 << 27
 MOST_PIVOTS = 512
 
 
@@ -55,11 +55,12 @@ def link_vectors(vectors: DataFrame, least_cosine: float) -> DataFrame:
     every = max(1, total // PIVOT_SAMPLE)
     sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).orderBy("id").select("value").toArrow()
     units = read_units(sample.column(0).combine_chunks())
-    pivots = units[:min(MOST_PIVOTS, -(-total // BLOCK))]
+    block = block_size(total, BLOCK, max(BLOCK, MOST_BYTES // (8 * units.shape[1])))
+    pivots = units[:min(MOST_PIVOTS, -(-total // block))]
     expected = np.bincount((units @ pivots.T).argmax(1), minlength=len(pivots)) * total / len(units)
     radius = np.sqrt(2 - 2 * least_cosine)
     return links_within(
-        vectors, lambda values: cells_of(pivots, values, radius), Blocks(expected.tolist(), BLOCK),
+        vectors, lambda values: cells_of(pivots, values, radius), Blocks(expected.tolist(), block),
         lambda some, home: some @ home.T >= least_cosine, read_units,
     )
 

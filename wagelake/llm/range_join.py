@@ -23,6 +23,17 @@ TILE = 1 << 21
 Placer = Callable[[np.ndarray], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 
 
+def block_size(total: int, least: int, most: int) -> int:
+    """Home values to a block: ``least`` for few values, and from there growing with their number up to ``most``.
+
+    A value visits most blocks of its cell, so blocks of a fixed size would
+    let the copies of each value grow as fast as the number of values.  Here
+    ten times the values make two and a half times the copies, and the blocks
+    still grow in number, so that more tasks share the work.
+    """
+    return int(min(most, least * max(1.0, total / (64 * least)) ** 0.6))
+
+
 class Blocks:
     """Numbers the blocks of cells, given how many home values each cell expects."""
 

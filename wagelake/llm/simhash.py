@@ -19,14 +19,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelake.llm.range_join import Blocks, links_within
+from wagelake.llm.range_join import Blocks, block_size, links_within
 from wagelake.operators.components import connected_components
 from wagelake.sources.tables import land
 
 #: Fingerprints that shape the tree; the driver never sees more.
 TREE_SAMPLE = 16_384
-#: Fingerprints that a task keeps at a time.
-BLOCK = 4096
+#: Fingerprints that a task keeps at a time: so many if there are few, and never more than the second number.
+BLOCK, MOST = 4096, 1 << 20
 
 
 def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
@@ -72,12 +72,12 @@ def build_tree(sample: np.ndarray, total: int, most_bits: int, seed: int = 7) ->
     fewest pairs to compare, and stops where shards are small or no split helps,
     as inside a dense group.
     """
-    rng, shares = np.random.default_rng(seed), []
+    rng, shares, block = np.random.default_rng(seed), [], block_size(total, BLOCK, MOST)
 
     def grow(own: np.ndarray) -> Split | int:
         expected = len(own) * total / max(1, len(sample))
         best = (0.95, None, 0)
-        if expected > BLOCK and len(own) >= 32:
+        if expected > block and len(own) >= 32:
             for vantage in rng.choice(own, 8):
                 within = np.cumsum(np.bincount(distance(own, vantage), minlength=64 + most_bits + 1)) / len(own)
                 cost = within[most_bits:] ** 2 + (1 - within[:len(within) - most_bits]) ** 2
@@ -124,7 +124,7 @@ def link_fingerprints(distinct: DataFrame, most_bits: int = 3) -> DataFrame:
     tree, shares = build_tree(sample.to_numpy(np.int64).view(np.uint64), total, most_bits)
     return links_within(
         distinct.select(F.col("print").alias("id"), F.lit(1).alias("copies"), F.col("print").alias("value")),
-        lambda values: shards_of(tree, values, most_bits), Blocks(shares, BLOCK),
+        lambda values: shards_of(tree, values, most_bits), Blocks(shares, block_size(total, BLOCK, MOST)),
         lambda some, home: distance(some[:, None], home[None, :]) <= most_bits, _as_unsigned,
     )
 
