@@ -97,8 +97,10 @@ def test_rule_is_filed_under_its_rarest_word(spark):
 def test_mix_keeps_every_document_and_the_repetition_limit(spark):
     # Four made-up sources, one far larger than the rest, and documents without a source.
     rows = [(i, "w " * (1 + i % 9), "big" if i % 10 else ["a", "b", None][i // 10 % 3], "x") for i in range(6000)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, source string, weight string")
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, weight string").selectExpr(
+        "*", "doc_id AS mixed", "doc_id AS block", "doc_id AS `row`", "doc_id AS `a.b`")
     mixed = mixing.mix_sources(df, max_repeats=2.5).cache()
+    assert mixed.where("mixed != doc_id OR block != doc_id OR `row` != doc_id OR `a.b` != doc_id").count() == 0
     copies = Counter(r.doc_id for r in mixed.select("doc_id").collect())
     assert set(copies) == set(range(6000)) and max(copies.values()) <= 3
     tokens, out = Counter(), Counter()

@@ -79,13 +79,14 @@ def mix_sources(docs: DataFrame, source: str = "source", id: str = "doc_id", tex
     document at least once.  A null source is a source of its own; an empty
     table gives an empty mix.  Equal rows are mixed alike.
     """
-    own = without(docs, "epoch", "n_tokens", "weight", "place", "block_copies")
-    sized = own.withColumns({
-        "n_tokens": (F.size(words(text_or_empty(text))) + 1).cast("long"),
-        "place": F.pmod(F.xxhash64(F.col(f"`{id}`"), F.lit(seed)), F.lit(BLOCKS)),
-    })
+    # The struct keeps the columns of ``docs`` out of the way of the working columns.
+    sized = docs.select(
+        F.struct(*[f"`{c}`" for c in without(docs, "epoch", "n_tokens", "weight", "place").columns]).alias("row"),
+        F.col(f"`{source}`").alias("of"), (F.size(words(text_or_empty(text))) + 1).cast("long").alias("n_tokens"),
+        F.pmod(F.xxhash64(F.col(f"`{id}`"), F.lit(seed)), F.lit(BLOCKS)).alias("place"),
+    )
     blocks = land(
-        sized.groupBy(F.col(f"`{source}`").alias("mixed"), F.col("place").alias("block"))
+        sized.groupBy(F.col("of").alias("mixed"), F.col("place").alias("block"))
         .agg(F.sum("n_tokens").alias("tokens")), "mix-blocks",
     )
     totals = blocks.groupBy("mixed").agg(F.sum("tokens").alias("tokens"))
@@ -108,11 +109,9 @@ def mix_sources(docs: DataFrame, source: str = "source", id: str = "doc_id", tex
             F.map_from_entries(F.collect_list(F.struct("block", "copies"))).alias("block_copies"),
         ), "mix-plan",
     )
-    taken = sized.join(plan, F.col(f"`{source}`").eqNullSafe(F.col("mixed")))
+    taken = sized.join(plan, F.col("of").eqNullSafe(F.col("mixed")))
     copies = F.element_at("block_copies", F.col("place"))
     epochs = F.when(copies > 0, F.sequence(F.lit(0).cast("long"), copies - 1)).otherwise(F.array().cast("array<long>"))
     return taken.withColumn("epoch", F.explode(epochs)).withColumn(
         "place", F.xxhash64(F.col("mixed"), "place", "epoch", F.lit(seed))
-    ).select(*[f"`{c}`" for c in own.columns], "epoch", "n_tokens", "weight", "place")
-
-
+    ).select("row.*", "epoch", "n_tokens", "weight", "place")
