@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept.  All but the last return the
-columns of ``documents``.
+columns of ``documents``; extra columns stay as they are, whatever their names.
+Rows without an id, source or text take part: a missing text counts as empty,
+and a missing source is a source of its own.  Repeated rows are near-duplicates
+of each other, so one stays.  Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from wagelake.sources.tables import land
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality_model.learn_quality(docs, queries.read(spark, sf_dir, "labels"))
-    return quality_model.score_quality(docs, model).where(f"score >= {queries.KEEP_FROM}").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return quality_model.score_quality(rows, model).where(f"score >= {queries.KEEP_FROM}").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,14 +33,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` is that of the text that is left.
     """
-    cut = substrings.remove_repeated_passages(docs)
-    shorter = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", shorter.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    rest = F.struct(*[f"`{c}`" for c in docs.columns if c not in ("doc_id", "text")])
+    cut = substrings.remove_repeated_passages(docs.select("doc_id", "text", rest.alias("rest")))
+    own = {c: F.col("rest")[c] for c in docs.columns} | {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    shorter = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(own["n_chars"])
+    own["n_chars"] = shorter.cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[value.alias(c) for c, value in own.items()])
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat the documents of small sources, none more than twice."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    return mixing.mix_sources(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")).select("row.*")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
