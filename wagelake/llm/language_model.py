@@ -38,6 +38,7 @@ SHARD_BYTES = 24_000_000
 GROUP_TOKENS = 700_000
 #: Rows that a shard sends on at most, however many parts the vocabulary has.
 FAN = 64
+MOST_TASKS = 10_000
 #: Word hashes keep 48 bits, which is what is sent for each pair.
 BITS = np.uint64(0xFFFFFFFFFFFF)
 END = np.uint64(1)
@@ -268,10 +269,11 @@ def learn(docs: DataFrame, text: str = "text", folder: str | None = None) -> Lan
     widths = [1]
     while widths[0] * FAN < shards:
         widths.insert(0, widths[0] * FAN)
-    stats = own.mapInArrow(count, PAIR_BLOCK).groupBy("shard").applyInArrow(merge_pairs, WORD_BLOCK)
+    tasks = min(shards, MOST_TASKS)  # Each merges its own shards; by hash some would get several and others none.
+    stats = own.mapInArrow(count, PAIR_BLOCK).repartitionById(tasks, "shard").groupBy("shard").applyInArrow(merge_pairs, WORD_BLOCK)
     for width in widths[1:]:
         stats = stats.groupBy("part", "origin").applyInArrow(split_into(width), WORD_BLOCK)
-    totals = stats.groupBy("part").applyInArrow(merge_words, ", ".join(f"{c} long" for c in TOTALS))
+    totals = stats.repartitionById(tasks, "part").groupBy("part").applyInArrow(merge_words, ", ".join(f"{c} long" for c in TOTALS))
     found = np.array([x or 0 for x in totals.agg(*[F.sum(c) for c in TOTALS]).first()], np.int64)
     n_tokens, n_words, n_pairs = found[:3].tolist()
     words = found[7:]
