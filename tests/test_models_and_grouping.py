@@ -71,6 +71,19 @@ def test_imputation_fills_every_missing_level_and_keeps_the_rest(spark):
     assert out.where("experience_level_imputed").count() == typed.where("experience_level IS NULL").count()
 
 
+def test_models_learn_rows_with_equal_predictors_as_one(spark, monkeypatch):
+    learned, fit = [], models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, df: learned.append(df.count()) or fit(self, df))
+    typed = spark.range(2000).selectExpr(
+        "if(id % 4 = 0, 'Analyst', 'Engineer') AS job_title", "if(id % 4 = 0, 'EN', 'SE') AS experience_level", "'FT' AS employment_type",
+        "100 AS remote_ratio", "'M' AS company_size", "'US' AS company_location", "'USD' AS salary_currency",
+        "if(id % 4 = 0, 60000, 120000) + id AS salary", "if(id % 4 = 0, 60000, 120000) + id AS salary_in_usd")
+    assert models.salary_model_error(models.train_salary_model(typed), typed) < 0.05
+    assert models.level_accuracy(models.train_level_model(models.with_usd_salary(typed, typed)), typed.withColumn("usd_salary", F.col("salary"))) == 1
+    # Two titles, each as it is and with fields hidden; two points a group of salaries, and two bands of salary at most.
+    assert learned[0] == 8 and learned[1] <= 8
+
+
 def _norm(t: str) -> str:
     return re.sub(r"\s+", " ", unicodedata.normalize("NFKC", t).casefold()).strip()
 

@@ -7,6 +7,9 @@ distinct values the data holds; a missing value is a category of its own,
 since scraped rows lack most columns.  The estimators optimize with
 distributed L-BFGS, one ``treeAggregate`` pass per iteration, so training
 never brings rows to the driver.
+Many rows share their predictors.  They are grouped first, and each group is
+learned with its number of rows as weight and scored once, so the passes of
+the optimizer read groups instead of rows.
 Scraped rows carry only a title, a free-text location and a literally parsed
 salary.  So each labelled row is learned twice: as it is, and with the fields
 hidden that a scraped row lacks.
@@ -25,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelake.functions.text import collapse_whitespace
+from wagelake.sources.tables import land
 
 PREDICTORS = ["job_title", "experience_level", "employment_type", "remote_ratio", "company_size",
               "company_location"]
@@ -35,10 +39,14 @@ def title_key(c: Column | str) -> Column:
     return F.lower(collapse_whitespace(c))
 
 
+#: Category of a missing value.
+MISSING = "<missing>"
+
+
 def _categorical(df: DataFrame, columns: list[str]) -> DataFrame:
     out = df
     for c in columns:
-        out = out.withColumn(f"_{c}", F.coalesce(F.col(c).cast("string"), F.lit("<missing>")))
+        out = out.withColumn(f"_{c}", F.coalesce(F.col(c).cast("string"), F.lit(MISSING)))
     return out
 
 
@@ -46,8 +54,12 @@ def _categorical(df: DataFrame, columns: list[str]) -> DataFrame:
 HASHED_FEATURES = 1 << 18
 
 
+def _category_columns(columns: list[str]) -> list[str]:
+    return [f"_{c}" for c in columns]
+
+
 def _hasher(columns: list[str]) -> FeatureHasher:
-    cols = [f"_{c}" for c in columns]
+    cols = _category_columns(columns)
     return FeatureHasher(inputCols=cols, categoricalCols=cols, outputCol="_features", numFeatures=HASHED_FEATURES)
 
 
@@ -56,8 +68,18 @@ def as_if_scraped(typed: DataFrame, hide: list[str]) -> DataFrame:
     return typed.withColumns({c: F.lit(None).cast(typed.schema[c].dataType) for c in hide})
 
 
-def _with_hidden_copies(labelled: DataFrame, hide: list[str]) -> DataFrame:
-    return labelled.unionByName(as_if_scraped(labelled, hide))
+def _with_hidden_copies(groups: DataFrame, hide: list[str]) -> DataFrame:
+    return groups.unionByName(groups.withColumns({c: F.lit(MISSING) for c in _category_columns(hide)}))
+
+
+def _score(model: PipelineModel, features: DataFrame, columns: list[str], output: str, where: Column | None = None) -> DataFrame:
+    """``features`` with the model's ``output``, worked out once for all rows that are equal in ``columns``.
+
+    Predictors that only rows outside ``where`` have may stay without output.
+    """
+    wanted = features if where is None else features.where(where)
+    scored = land(model.transform(wanted.select(*columns).distinct()).select(*columns, output), "model-scores")
+    return features.join(scored, columns, "left")
 
 
 def salary_features(typed: DataFrame) -> DataFrame:
@@ -74,23 +96,30 @@ def train_salary_model(typed: DataFrame, reg_param: float = 0.01, max_iter: int
     """Fit a ridge regression of log US-dollar salary on the one-hot predictors.
 
     Trained on rows with a positive ``salary_in_usd``; the log target keeps
-    the few huge salaries from dominating the squared loss.
+    the few huge salaries from dominating the squared loss.  Rows with equal
+    predictors are learned as two points that keep their number, mean and
+    variance, which are all that the squared loss takes from them.
     """
     cats = ["_title"] + PREDICTORS[1:]
-    labelled = salary_features(_with_hidden_copies(typed, PREDICTORS[1:])).where(F.col("salary_in_usd") > 0).withColumn(
+    labelled = salary_features(typed).where(F.col("salary_in_usd") > 0).withColumn(
         "_label", F.log(F.col("salary_in_usd").cast("double"))
     )
+    groups = labelled.groupBy(*_category_columns(cats)).agg(
+        F.count("_label").alias("_rows"), F.avg("_label").alias("_mean"), F.stddev_pop("_label").alias("_spread"))
+    points = groups.select(*_category_columns(cats), (F.col("_rows") / 2).alias("_weight"), F.explode(
+        F.array(F.col("_mean") - F.col("_spread"), F.col("_mean") + F.col("_spread"))).alias("_label"))
     stages = [
         _hasher(cats),
-        LinearRegression(featuresCol="_features", labelCol="_label", predictionCol="_log_pred",
+        LinearRegression(featuresCol="_features", labelCol="_label", predictionCol="_log_pred", weightCol="_weight",
                          regParam=reg_param, elasticNetParam=0.0, maxIter=max_iter),
     ]
-    return Pipeline(stages=stages).fit(labelled)
+    return Pipeline(stages=stages).fit(_with_hidden_copies(land(points, "salary-groups"), PREDICTORS[1:]))
 
 
 def predict_salary(model: PipelineModel, typed: DataFrame) -> DataFrame:
     """The rows with ``predicted_salary_in_usd`` added."""
-    scored = model.transform(salary_features(typed.withColumn("_location", F.col("company_location"))))
+    features = salary_features(typed.withColumn("_location", F.col("company_location")))
+    scored = _score(model, features, _category_columns(["_title"] + PREDICTORS[1:]), "_log_pred")
     given = [F.col("_location").alias(c) if c == "company_location" else c for c in typed.columns]
     return scored.select(*given, F.exp("_log_pred").alias("predicted_salary_in_usd"))
 
@@ -129,7 +158,8 @@ def with_usd_salary(typed: DataFrame, history: DataFrame) -> DataFrame:
     rates = history.where("salary > 0 AND salary_in_usd > 0").groupBy("salary_currency").agg(
         (F.sum(F.col("salary_in_usd").cast("double")) / F.sum(F.col("salary").cast("double"))).alias("_rate"))
     usd = F.coalesce(F.col("salary_in_usd").cast("double"), F.col("salary") * F.col("_rate"))
-    return typed.join(rates, "salary_currency", "left").select(
+    # One row per currency: joined without moving the rows, most of which share a few currencies.
+    return typed.join(F.broadcast(rates), "salary_currency", "left").select(
         *typed.columns, F.when(usd.between(*PLAUSIBLE_USD), usd).alias("usd_salary"))
 
 
@@ -145,17 +175,19 @@ def level_features(priced: DataFrame, bands: int = 12) -> DataFrame:
 def train_level_model(priced: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
     """Fit a multinomial logistic regression of experience level on title and salary band.
 
-    The rows come from ``with_usd_salary``.
+    The rows come from ``with_usd_salary``.  Those with equal predictors and
+    level are learned as one, weighted by their number.
     """
     cats = ["_title", "_band"]
-    labelled = level_features(_with_hidden_copies(priced.where("experience_level IS NOT NULL"), ["usd_salary"]))
+    labelled = level_features(priced.where("experience_level IS NOT NULL"))
+    groups = labelled.groupBy("experience_level", *_category_columns(cats)).agg(F.count("*").alias("_weight"))
     stages = [
-        StringIndexer(inputCol="experience_level", outputCol="_level_i"),
+        StringIndexer(inputCol="experience_level", outputCol="_level_i", stringOrderType="alphabetAsc"),
         _hasher(cats),
         LogisticRegression(featuresCol="_features", labelCol="_level_i", predictionCol="_level_p",
-                           family="multinomial", regParam=reg_param, maxIter=max_iter),
+                           weightCol="_weight", family="multinomial", regParam=reg_param, maxIter=max_iter),
     ]
-    model = Pipeline(stages=stages).fit(labelled)
+    model = Pipeline(stages=stages).fit(_with_hidden_copies(land(groups, "level-groups"), ["_band"]))
     labels = model.stages[0].labels
     return PipelineModel(stages=model.stages + [
         IndexToString(inputCol="_level_p", outputCol="_level_label", labels=labels)
@@ -172,8 +204,9 @@ def level_accuracy(model: PipelineModel, held_out: DataFrame) -> float:
 def impute_experience_level(typed: DataFrame) -> DataFrame:
     """Every row, with a NULL experience level filled by the model and flagged as imputed."""
     priced = with_usd_salary(typed, typed)
-    scored = train_level_model(priced).transform(level_features(priced))
+    indexer, *learned = train_level_model(priced).stages
     missing = F.col("experience_level").isNull()
+    scored = _score(PipelineModel(stages=learned), level_features(priced), _category_columns(["_title", "_band"]), "_level_label", missing)
     return scored.select(
         *[F.when(missing, F.col("_level_label")).otherwise(F.col(c)).alias(c) if c == "experience_level"
           else F.col(c) for c in typed.columns],
