@@ -21,7 +21,7 @@ import hashlib
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import islice
 from typing import NamedTuple
@@ -213,17 +213,14 @@ def _batch(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.
     return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows), types)], names=names)
 
 
-def fragments(docs: DataFrame, ranks_file: str, piece_file: str, part: int = PART) -> DataFrame:
-    """One fragment per row of ``docs`` (id, text); null for texts that the pieces do not give back, and for empty ones."""
+def long_fragments(docs: DataFrame, ranks_file: str, piece_file: str, part: int = PART) -> DataFrame | None:
+    """One fragment per row of ``docs`` (id, text), tokenized in parts; null for texts that the pieces do not give back.
+
+    None if ``docs`` has no rows.
+    """
     kind = docs.schema["id"].dataType.simpleString()
     names = ["id", *[c.split()[0] for c in FRAGMENT.split(", ")]]
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = load_tokenizers(ranks_file, piece_file)
-        for batch in (b.slice(i, SPLIT) for b in batches for i in range(0, len(b), SPLIT)):
-            found = [_pack(f) for f in tokenizers.fragments(batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c, pa.binary()) for c in zip(*found)]], names=names)
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
@@ -251,18 +248,17 @@ def fragments(docs: DataFrame, ranks_file: str, piece_file: str, part: int = PAR
         return pa.table([first.column("id"), first.column("row"), pa.array([first.column("part")[0].as_py() // FAN]),
                          *[pa.array([x], pa.binary()) for x in _pack(joined)]], names=["id", "row", "part", *names[1:]])
 
-    is_long = F.octet_length("text") > part
-    short = docs.where(~F.coalesce(is_long, F.lit(False))).mapInArrow(whole, f"id {kind}, {FRAGMENT}")
-    parts = land(docs.where(is_long).mapInArrow(cut, f"id {kind}, row long, part long, text string, begin long, end long"), "text-parts")
+    parts = land(docs.mapInArrow(cut, f"id {kind}, row long, part long, text string, begin long, end long"), "text-parts")
     most = parts.agg(F.max("part")).first()[0]
     if most is None:
-        return short
+        return None
     schema = f"id {kind}, row long, part long, {FRAGMENT}"
     long = parts.repartition("row", "part").mapInArrow(tokenize, schema)
     while most > 0:
         long = long.groupBy("row", F.floor(F.col("part") / FAN)).applyInArrow(join, schema)
         most //= FAN
-    return short.unionAll(long.select("id", *names[1:]))
+    # Landed, so that later steps don't keep the workers of this one in memory beside their own.
+    return land(long.select("id", *names[1:]), "long-texts")
 
 
 class Block:
@@ -324,12 +320,20 @@ def align(docs: DataFrame, id: str = "doc_id", text: str = "text", ranks_file: s
     ranks_file = ranks_file or os.path.join(folder, "byte_bpe_50k.tiktoken")
     piece_file = piece_file or os.path.join(folder, "piece_bpe_32k.model")
     kind = docs.schema[id].dataType.simpleString()
-    found = fragments(docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")), ranks_file, piece_file, part)
+    texts = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    is_long = F.coalesce(F.octet_length("text") > part, F.lit(False))
     numbers = ["n_a", "n_b", "n_groups", "n_links"]
     schema = (f"block long, ids array<{kind}>, {', '.join(f'{c} array<long>' for c in numbers)}, groups_sha256 array<string>, "
               "pairs array<long>, docs array<long>, owner binary, link binary, times binary")
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # One worker tokenizes texts and gathers them, so that no second one holds the tokenizers beside it.
+    def gather_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return gather(batches, lambda batch: load_tokenizers(ranks_file, piece_file).fragments(batch.column(1).to_pylist()))
+
+    def gather_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return gather(batches, lambda batch: [_unpack(list(v)) for v in zip(*(batch.column(c).to_pylist() for c in range(1, 5)))])
+
+    def gather(batches: Iterator[pa.RecordBatch], read: Callable[[pa.RecordBatch], list[Fragment | None]]) -> Iterator[pa.RecordBatch]:
         tokenizers = load_tokenizers(ranks_file, piece_file)
         number = TaskContext.get().partitionId() << 33
         ids, held, size = [], [], 0
@@ -346,8 +350,8 @@ def align(docs: DataFrame, id: str = "doc_id", text: str = "text", ranks_file: s
                 names=["block", "ids", *numbers, "groups_sha256", "pairs", "docs", "owner", "link", "times"])
 
         for batch in (b.slice(i, SPLIT) for b in batches for i in range(0, len(b), SPLIT)):
-            for i, values in enumerate(zip(*(batch.column(c).to_pylist() for c in range(1, 5)))):
-                held.append(_unpack(list(values)))
+            for i, fragment in enumerate(read(batch)):
+                held.append(fragment)
                 ids.append(batch.column(0).slice(i, 1))
                 size += 1 if held[-1] is None else len(held[-1].a) + len(held[-1].b)
                 if size >= block:
@@ -356,7 +360,11 @@ def align(docs: DataFrame, id: str = "doc_id", text: str = "text", ranks_file: s
         if held:
             yield row()
 
-    blocks = land(found.mapInArrow(gather, schema), "aligned-blocks")
+    found = texts.where(~is_long).mapInArrow(gather_texts, schema)
+    long = long_fragments(texts.where(is_long), ranks_file, piece_file, part)
+    if long is not None:
+        found = found.unionAll(long.mapInArrow(gather_fragments, schema))
+    blocks = land(found, "aligned-blocks")
     asked = blocks.select("block", F.explode(F.arrays_zip("pairs", "docs")).alias("p")).select("block", F.col("p.pairs").alias("pair"), F.col("p.docs").alias("docs"))
     counts = land(asked.groupBy("pair").agg(F.sum("docs").alias("count")), "pair-counts")
     first = F.shiftright("pair", 32)
