@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from wagelake.operators import components, listing_history, models, quality, sketches, titles
 from wagelake.plans import inputs
+from wagelake.schema import RAW_COLUMNS, RAW_TEXT_SCHEMA
 from wagelake.sources.tables import land
 
 
@@ -169,6 +170,15 @@ def test_long_chain_needs_few_rounds(spark, monkeypatch, shuffled):
     assert landed.count("picks") < 20
 
 
+def test_repeated_lines_are_counted_in_tasks_of_bounded_size(spark):
+    lines = [[f"{c}{i}" for c in RAW_COLUMNS] for i in range(1000)]
+    lines += [lines[7], lines[7], lines[500], [None] * 11, [None] * 11]
+    raw = spark.createDataFrame(lines, RAW_TEXT_SCHEMA)
+    counted = quality.duplicate_history_rows(raw, lines_per_task=50)
+    assert counted.rdd.getNumPartitions() == 21
+    assert {r.job_title: r.copies for r in counted.collect()} == {"job_title7": 3, "job_title500": 2, None: 2}
+
+
 def test_title_variants_match_python(spark):
     raw = inputs.raw_history(spark, str(data_root() / "odd"))
     got = {r.normalized_title: (tuple(r.variants), r.rows) for r in quality.title_variants(raw).collect()}

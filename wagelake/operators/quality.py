@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from wagelake.functions.text import normalize_text
 from wagelake.operators.bronze import TYPED_HISTORY_SQL, _fails_sql
 from wagelake.schema import NUMERIC_TYPES, RAW_COLUMNS
 
+# Different lines whose counts one task keeps in memory.
+LINES_PER_TASK = 1 << 20
+
 
 def history_profile(raw: DataFrame) -> DataFrame:
     """One row per raw column: NULLs, blank values, distinct values and unparseable numbers.
@@ -49,10 +54,18 @@ def history_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_history_rows(raw: DataFrame) -> DataFrame:
-    """Raw lines occurring more than once (all eleven fields equal, NULL equal NULL), with copies."""
+def duplicate_history_rows(raw: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
+    """Raw lines occurring more than once (all eleven fields equal, NULL equal NULL), with copies.
+
+    Most lines occur once, so counting them before the shuffle would only fill
+    the memory of the tasks that read them.  Copies are brought together first,
+    in as many partitions as the number of lines asks for; each task then
+    keeps about ``lines_per_task`` lines, however long the table is.
+    """
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, math.ceil(raw.count() / lines_per_task))
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        raw.repartition(tasks, *RAW_COLUMNS)
+        .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
