@@ -179,6 +179,21 @@ def test_repeated_lines_are_counted_in_tasks_of_bounded_size(spark):
     assert {r.job_title: r.copies for r in counted.collect()} == {"job_title7": 3, "job_title500": 2, None: 2}
 
 
+def test_repeated_lines_travel_as_one_text_and_keep_every_character(spark):
+    # Made-up texts that a careless text form of a line would change or mix up.
+    odd = [None, "", "null", "NULL", " ", "a", "A", "a ", 'say "hi"', "back\\slash", "\\u0041", "x,y", "x\ny", "x\r\ny", "\t\x00\x1f", "[1]", "é", "e\u0301", "😀", "\u2028"]
+    lines = [[text] * i + ["x"] * (11 - i) for text in odd for i in (1, 11)]
+    lines += [["x", "", *[None] * 9], ["x", None, "", *[None] * 8]]
+    repeated = spark.createDataFrame(lines + lines + lines[:1] + [["once"] * 11], RAW_TEXT_SCHEMA)
+    counted = quality.duplicate_history_rows(repeated)
+    assert counted.schema.names == [*RAW_COLUMNS, "copies"]
+    want = {tuple(line): 2 for line in lines} | {tuple(lines[0]): 3}
+    got = counted.collect()
+    assert len(got) == len(want) and {tuple(r[:11]): r.copies for r in got} == want
+    assert "hashpartitioning(line" in counted._jdf.queryExecution().toString()
+    assert quality.duplicate_history_rows(repeated.limit(0)).collect() == []
+
+
 def test_title_variants_match_python(spark):
     raw = inputs.raw_history(spark, str(data_root() / "odd"))
     got = {r.normalized_title: (tuple(r.variants), r.rows) for r in quality.title_variants(raw).collect()}

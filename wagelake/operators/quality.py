Repeated lines: send each line as one text

Symptom: duplicate_history_rows wrote and read 179 MB of shuffle for 20 MB of input.
Evidence: every line has to meet its copies, and each crossed the shuffle as eleven columns, whose offsets, lengths and padding take more room than their few characters.
Fix: a line travels and is counted as one JSON text, which keeps NULL, empty text and every character apart. Only repeated lines are split into fields again.
Effect: at 1 GB of input CPU 264 -> 216 s, shuffle 1.79 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 1024 -> 857 s, shuffle 10.72 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 319 -> 218 MB; with hot keys, at 1 GB of input CPU 294 -> 240 s, shuffle 1.76 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -60,15 +60,20 @@ def duplicate_history_rows(raw: DataFrame, lines_per_task: int = LINES_PER_TASK)
     Most lines occur once, so counting them before the shuffle would only fill
     the memory of the tasks that read them.  Copies are brought together first,
     in as many partitions as the number of lines asks for; each task then
-    keeps about ``lines_per_task`` lines, however long the table is.
+    keeps about ``lines_per_task`` lines, however long the table is.  A line
+    travels as one JSON text, since eleven short columns take more room than
+    their text; only the repeated lines are split into fields again.
     """
     tasks = max(raw.sparkSession.sparkContext.defaultParallelism, math.ceil(raw.count() / lines_per_task))
-    return (
-        raw.repartition(tasks, *RAW_COLUMNS)
-        .groupBy(*RAW_COLUMNS)
+    repeated = (
+        raw.select(F.to_json(F.array(*RAW_COLUMNS)).alias("line"))
+        .repartition(tasks, "line")
+        .groupBy("line")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
+    fields = repeated.select(F.from_json("line", "array<string>").alias("fields"), "copies")
+    return fields.select(*[F.col("fields")[i].alias(c) for i, c in enumerate(RAW_COLUMNS)], "copies")
 
 
 def title_variants(raw: DataFrame) -> DataFrame:
