@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
 import random
 import re
 import unicodedata
@@ -9,8 +11,9 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import data_root
+from tests.conftest import assert_same_bag, data_root
 from wagelake.operators import components, listing_history, models, quality, sketches, titles
+from wagelake.operators.listings import CURRENT_ORDER
 from wagelake.plans import inputs
 from wagelake.schema import RAW_COLUMNS, RAW_TEXT_SCHEMA
 from wagelake.sources.tables import land
@@ -207,6 +210,37 @@ def test_title_variants_match_python(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("frequent_urls", [0, 1, 100])
+def test_versions_are_the_same_however_many_urls_are_ordered_by_day(spark, frequent_urls):
+    rng = random.Random(5)
+    # Made-up cards: few times and states, so that rows tie, repeat and return to earlier states; NULLs everywhere.
+    times = [None, *[dt.datetime(2024, 1, day, hour) for day in (1, 2, 3, 9) for hour in (0, 23)]]
+    rows = [(rng.choice([None, "a", "b", "b", "b", "c", ""]), rng.choice(times), rng.choice([None, 1, 2]), rng.choice([None, 0, 1]),
+             rng.choice([None, "x", "X"]), "co", rng.choice([None, "", "y"]), None) for _ in range(300)]
+    rows += rows[:40] + [("single", None, 1, 0, None, None, None, None)]
+    cards = spark.createDataFrame(rows, "url string, fetched_at timestamp, run_id long, card_pos int, job_title string, "
+                                        "company_name string, location string, salary_estimate string")
+    want, by_url = [], {}
+    for row in rows:
+        by_url.setdefault(row[0], []).append(row)
+    by_url.pop(None)
+    for url, seen in by_url.items():
+        seen.sort(key=lambda r: [(v is not None, v) if v is not None else (False,) for v in r[1:]])
+        stretches = [list(same) for _, same in itertools.groupby(seen, key=lambda r: r[4:])]
+        ends = [s[0][1] for s in stretches[1:]] + [None]
+        want += [(url, i, *s[0][4:], s[0][1], end, len(s)) for i, (s, end) in enumerate(zip(stretches, ends), 1)]
+    got = listing_history.listing_version_history(cards, frequent_urls).collect()
+    assert_same_bag(got, want, f"{frequent_urls} by day")
+    assert listing_history.listing_version_history(cards.limit(0), frequent_urls).collect() == []
+
+
+def test_rows_of_an_ordinary_url_are_shuffled_once(spark):
+    cards = inputs.listings(spark, str(data_root() / "odd"))
+    rows = cards.select("url", *CURRENT_ORDER, F.struct(*listing_history.TRACKED).alias("_state"))
+    plan = listing_history._versions_by_url(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_term_trends_match_python(spark):
     # Made-up cards: repeated sightings, a full-width word, other scripts, and rows without text or URL.
     rows = [("a", "2024-01-31 10:00:00", "Spark, SPARK & SQL"), ("a", "2024-01-31 11:00:00", "spark"),

Listing versions: order ordinary URLs in a single shuffle

Symptom: listing_version_history wrote 73 MB of shuffle and read 112 MB for 20 MB of input.
Evidence: to keep a URL with very many rows out of one task, every URL was ordered day by day. That read the shuffled rows three times and shuffled days and versions again, while most URLs have only a few rows.
Fix: only the 1000 URLs with the most rows are ordered day by day. Their names are all that is broadcast for this, at any table size. Any other URL holds less than a thousandth of the rows and is ordered as a whole.
Effect: at 1 GB of input CPU 300 -> 189 s, shuffle 0.80 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.11 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 180 -> 151 MB; at 6 GB of input CPU 748 -> 485 s, shuffle 4.58 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.64 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 570 -> 705 MB; with hot keys, at 1 GB of input CPU 318 -> 234 s, shuffle 0.87 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 189 -> 151 MB.

@@ -11,19 +11,50 @@ from wagelake.operators.listings import CURRENT_ORDER
 
 #: The fields whose changes make a new version of a listing.
 TRACKED = ["job_title", "company_name", "location", "salary_estimate"]
+#: Number of URLs, those with the most rows, whose rows are not ordered in one task.
+FREQUENT_URLS = 1000
 
 
-def listing_version_history(listings: DataFrame) -> DataFrame:
+def listing_version_history(listings: DataFrame, frequent_urls: int = FREQUENT_URLS) -> DataFrame:
     """Dated versions of each URL: a new one whenever a tracked field changes, also back to an earlier state.
 
     A URL seen in a large share of all rows must not be ordered in one task.
-    So rows are ordered within a URL's day, where equal neighbours form
-    pieces; only the first and last state of each day are then compared
-    across days, which numbers the pieces.
+    So the ``frequent_urls`` URLs with the most rows are ordered day by day.
+    Any other URL holds less than one in ``frequent_urls`` of all rows and is
+    ordered as a whole, which takes a single shuffle.
     """
-    rows = listings.where("url IS NOT NULL").select(
-        "url", utc_date("fetched_at").alias("_day"), *CURRENT_ORDER, F.struct(*TRACKED).alias("_state")
+    rows = listings.where("url IS NOT NULL").select("url", *CURRENT_ORDER, F.struct(*TRACKED).alias("_state"))
+    # Ties are broken by URL, so that both joins see the same URLs.
+    most_seen = rows.groupBy("url").count().orderBy(F.desc("count"), "url").limit(frequent_urls).select("url")
+    whole = _versions_by_url(rows.join(F.broadcast(most_seen), "url", "left_anti"))
+    return whole.unionByName(_versions_by_day(rows.join(F.broadcast(most_seen), "url", "left_semi")))
+
+
+def _versions_by_url(rows: DataFrame) -> DataFrame:
+    """Versions of URLs whose rows fit in one task."""
+    in_url = Window.partitionBy("url").orderBy(*CURRENT_ORDER, "_state")
+    versions = (
+        rows.withColumn("_new", (~F.lag("_state").over(in_url).eqNullSafe(F.col("_state"))).cast("long"))
+        .withColumn("version", F.sum("_new").over(in_url.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("url", "version")
+        .agg(F.first("_state").alias("_state"), F.min(F.struct("fetched_at")).alias("_from"),
+             F.count(F.lit(1)).alias("sightings"))
     )
+    following = F.lead("_from").over(Window.partitionBy("url").orderBy("version"))
+    return versions.withColumn("_to", following).select(
+        "url", "version", "_state.*", F.col("_from.fetched_at").alias("valid_from"),
+        F.col("_to.fetched_at").alias("valid_to"), "sightings"
+    )
+
+
+def _versions_by_day(rows: DataFrame) -> DataFrame:
+    """Versions of URLs with any number of rows.
+
+    Rows are ordered within a URL's day, where equal neighbours form pieces;
+    only the first and last state of each day are then compared across days,
+    which numbers the pieces.
+    """
+    rows = rows.withColumn("_day", utc_date("fetched_at"))
     in_day = Window.partitionBy("url", "_day").orderBy(*CURRENT_ORDER, "_state")
     before = F.lag("_state").over(in_day)
     pieces = (
